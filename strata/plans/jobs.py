@@ -19,7 +19,7 @@ from strata.operators.clean import Order, conform, decode_labels_from_table, ded
 from strata.operators.features import (add_interactions, add_record_id, add_total, one_hot, percentile_ranks,
                                        standardize, standardize_within)
 from strata.operators.ranking import join_small, top_k_per_group
-from strata.plans.layers import bronze, gold_features, silver_schema, silver_steps
+from strata.plans.layers import bronze, gold_features, gold_summary, silver_schema, silver_steps
 from strata.sources import csv_files
 from strata.sources.paths import read_source
 from strata.spec import DEFAULT_RUN_AT, DEFAULT_SPEC as SPEC, MEASURES
@@ -49,6 +49,11 @@ def silver_rows(spark: SparkSession, folder: str, at: datetime = DEFAULT_RUN_AT)
     return silver_steps(bronze_rows(spark, folder, at), at).silver
 
 
+def species_summary(spark: SparkSession, folder: str, at: datetime = DEFAULT_RUN_AT) -> DataFrame:
+    """The gold species summary computed from the raw readings, without writing any table."""
+    return gold_summary(silver_rows(spark, folder, at), at)
+
+
 # ---------------------------------------------------------------- cleaning steps
 
 def decode_species_labels(spark: SparkSession, folder: str) -> DataFrame:
