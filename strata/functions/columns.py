@@ -38,15 +38,24 @@ def decode(code: str | Column, mapping: Iterable[tuple[int, str]]) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+# Leading or trailing white space of any kind, including no-break spaces.
+EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+
+
+def trim_space(c: str | Column) -> Column:
+    """Trim white space of any kind (spaces, tabs, no-break spaces) from both ends."""
+    return F.regexp_replace(col(c), EDGE_SPACE, "")
+
+
 def site_key(c: str | Column = "site_code") -> Column:
     """Site codes arrive in any case and with stray spaces; this is their clean form."""
-    return F.upper(F.trim(col(c)))
+    return F.upper(trim_space(c))
 
 
 def species_label_key(c: str | Column) -> Column:
     """Normalise a typed species label: trim, lower-case, drop a leading 'i. ', trim again."""
-    lowered = F.lower(F.trim(col(c)))
-    return F.trim(F.regexp_replace(lowered, r"^i\. ", ""))
+    lowered = F.lower(trim_space(c))
+    return trim_space(F.regexp_replace(lowered, r"^i\. ", ""))
 
 
 def utc_date(ts: str | Column) -> Column:

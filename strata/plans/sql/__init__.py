@@ -9,10 +9,29 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Shared common-table-expression blocks, spliced where a statement names them as {{block}}.
+BLOCKS = ("silver_long", "silver", "bronze")
+
+
+def _read(name: str) -> str:
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text().strip()
+
+
 def reference_sql(name: str) -> str:
-    """The SQL of the job `name` (the file `<name>.sql` next to this module)."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    """The SQL of the job `name` (the file `<name>.sql` next to this module), with shared blocks spliced in."""
+    text = _read(name)
+    for block in BLOCKS:
+        marker = "{{" + block + "}}"
+        if marker in text:
+            text = text.replace(marker, _read(f"_{block}"))
+    for block in BLOCKS:
+        marker = "{{" + block + "}}"
+        if marker in text:
+            text = text.replace(marker, _read(f"_{block}"))
+    return text
 
 
 def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+    """Names of the jobs that have reference SQL."""
+    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()
+                  if p.name.endswith(".sql") and not p.name.startswith("_"))
