@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import flag, round_half_up, safe_divide
-from strata.operators.ranking import join_small, key_positions
+from strata.operators.ranking import counted_key_positions, join_small
 
 
 def fit_column_stats(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
@@ -88,8 +88,9 @@ def add_record_id(df: DataFrame, order_by: Sequence[str], name: str = "record_id
     on the distinct keys by `key_positions`, so it does not depend on partitioning and
     never funnels all rows into one task.
     """
-    pos = key_positions(df, order_by).select(*order_by, (F.col("_before") + 1).alias(name))
-    return join_small(df, pos, list(order_by))
+    pos, n_keys = counted_key_positions(df, order_by)
+    ids = pos.select(*order_by, (F.col("_before") + 1).alias(name))
+    return join_small(df, ids, list(order_by), small_rows=n_keys)
 
 
 def percentile_ranks(df: DataFrame, by: str, cols: Sequence[str], names: Sequence[str] | None = None,
@@ -97,15 +98,19 @@ def percentile_ranks(df: DataFrame, by: str, cols: Sequence[str], names: Sequenc
     """Add (rank - 1) / (n - 1) of each column ascending within `by`, rounded.
 
     Ties share the lowest rank, NaN ranks above all numbers and a one-row group gets
-    0.0.  Each column is ranked on its distinct (group, value) pairs, which are far
-    fewer than rows when values repeat, and joined back.
+    0.0.  All columns are ranked together on one table of distinct (group, column,
+    value) keys, which are far fewer than rows when values repeat, built in a single
+    pass; each column's ranks are then joined back.
     """
     names = list(names) if names is not None else [f"{c}_percentile" for c in cols]
+    long = df.select(F.col(by), F.explode(F.array(*[F.struct(F.lit(c).alias("__m"), F.col(c).alias("__v"))
+                                                   for c in cols])).alias("__e")).select(by, "__e.__m", "__e.__v")
+    pos, n_keys = counted_key_positions(long, ["__v"], [by, "__m"])
+    pct = (F.when(F.col("_group_rows") > 1, F.col("_before") / (F.col("_group_rows") - 1))
+           .otherwise(F.lit(0.0)))
+    ranked = pos.select(by, "__m", "__v", round_half_up(pct, scale).alias("__pct"))
     out = df
     for c, name in zip(cols, names):
-        pos = key_positions(df, [c], [by])
-        pct = (F.when(F.col("_group_rows") > 1, F.col("_before") / (F.col("_group_rows") - 1))
-               .otherwise(F.lit(0.0)))
-        ranked = pos.select(by, c, round_half_up(pct, scale).alias(name))
-        out = join_small(out, ranked, [by, c])
+        side = ranked.filter(F.col("__m") == F.lit(c)).select(by, F.col("__v").alias(c), F.col("__pct").alias(name))
+        out = join_small(out, side, [by, c], small_rows=n_keys)
     return out

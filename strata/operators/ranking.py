@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.sources.paths import materialize
+
 # A side table up to this many rows is broadcast; above it a shuffle join is used.
 BROADCAST_ROWS = 2_000_000
 # Distinct keys per sorted range when the key table is split across tasks.
@@ -24,17 +26,18 @@ KEYS_PER_RANGE = 4_000_000
 
 def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "left",
                small_rows: int | None = None, max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join a side table on `keys` (NULL matching NULL), broadcasting it only when its row count is small.
+    """Join a side table on `keys`, NULL matching NULL.
 
-    `small_rows` is the side's row count if already known; otherwise it is counted.
-    Above the limit the join is a shuffle join, whose skewed partitions AQE splits.
+    The side is broadcast outright only when the caller knows its row count
+    (`small_rows`) and it is within `max_broadcast_rows`.  Otherwise the choice is
+    Spark's: a broadcast when the side's measured size (file statistics, or the
+    shuffle output AQE sees at run time) is under the broadcast threshold, else a
+    shuffle join whose skewed partitions AQE splits.
     """
     tmp = [f"__j{i}" for i in range(len(keys))]
     side = small.select(*[F.col(k).alias(t) for k, t in zip(keys, tmp)],
                         *[c for c in small.columns if c not in keys])
-    if small_rows is None:
-        small_rows = small.count()
-    if small_rows <= max_broadcast_rows:
+    if small_rows is not None and small_rows <= max_broadcast_rows:
         side = F.broadcast(side)
     cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(t)) for k, t in zip(keys, tmp)])
     return big.join(side, cond, how).drop(*tmp)
@@ -42,29 +45,38 @@ def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str =
 
 def key_positions(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),
                   keys_per_range: int = KEYS_PER_RANGE) -> DataFrame:
+    """`counted_key_positions` without the key count."""
+    return counted_key_positions(df, order_cols, group_cols, keys_per_range)[0]
+
+
+def counted_key_positions(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),
+                          keys_per_range: int = KEYS_PER_RANGE) -> tuple[DataFrame, int]:
     """One row per distinct (group_cols, order_cols) with its place in ascending order.
 
     Columns added: `_rows` (input rows with that key), `_before` (rows of the same
     group strictly before the key; NULL sorts first and NaN after all numbers) and
     `_group_rows` (rows in the group).  Tied rows share one key, hence one `_before`.
 
-    A small key table is ranked with windows directly.  A large one is range
-    partitioned on the full key, checkpointed so that every branch sees the same
-    ranges, numbered within each range and shifted by the rows of earlier ranges.
+    The key table is materialized (a checkpoint) and counted.  Up to `keys_per_range`
+    keys it is ranked with windows directly.  A larger one is range partitioned on
+    the full key, materialized again so that every branch sees the same ranges,
+    numbered within each range and shifted by the rows of earlier ranges.  The result
+    is materialized too, so the callers' joins read it rather than recompute it.
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
     keys = df.groupBy(*group_cols, *order_cols).agg(F.count(F.lit(1)).alias("_rows"))
-    n_keys = keys.count()
     upto_here = Window.unboundedPreceding, Window.currentRow
+    within = Window.partitionBy(*group_cols).orderBy(*order_cols).rowsBetween(*upto_here)
+    keys = materialize(keys)
+    n_keys = keys.count()
     if n_keys <= keys_per_range:
-        within = Window.partitionBy(*group_cols).orderBy(*order_cols).rowsBetween(*upto_here)
-        return (keys.withColumn("_before", F.sum("_rows").over(within) - F.col("_rows"))
-                .withColumn("_group_rows", F.sum("_rows").over(Window.partitionBy(*group_cols))))
+        ranked = (keys.withColumn("_before", F.sum("_rows").over(within) - F.col("_rows"))
+                  .withColumn("_group_rows", F.sum("_rows").over(Window.partitionBy(*group_cols))))
+        return materialize(ranked), n_keys
 
     ranges = math.ceil(n_keys / keys_per_range)
-    tagged = (keys.repartitionByRange(ranges, *group_cols, *order_cols)
-              .withColumn("_range", F.spark_partition_id())
-              .checkpoint(eager=True))
+    tagged = materialize(keys.repartitionByRange(ranges, *group_cols, *order_cols)
+                         .withColumn("_range", F.spark_partition_id()))
     range_rows = tagged.groupBy("_range").agg(F.sum("_rows").alias("_range_rows"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = range_rows.select("_range", F.coalesce(F.sum("_range_rows").over(earlier), F.lit(0)).alias("_offset"))
@@ -75,12 +87,13 @@ def key_positions(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence
               .drop("_run", "_offset", "_range"))
     if not group_cols:
         total = int(range_rows.agg(F.sum("_range_rows")).first()[0])
-        return placed.withColumnRenamed("_global_before", "_before").withColumn("_group_rows", F.lit(total))
+        return materialize(placed.withColumnRenamed("_global_before", "_before")
+                           .withColumn("_group_rows", F.lit(total))), n_keys
     starts = placed.groupBy(*group_cols).agg(F.min("_global_before").alias("_start"),
                                              F.sum("_rows").alias("_group_rows"))
-    return (join_small(placed, starts, group_cols, how="inner")
-            .withColumn("_before", F.col("_global_before") - F.col("_start"))
-            .drop("_global_before", "_start"))
+    return materialize(join_small(placed, starts, group_cols, how="inner")
+                       .withColumn("_before", F.col("_global_before") - F.col("_start"))
+                       .drop("_global_before", "_start")), n_keys
 
 
 def order_statistics(df: DataFrame, value: str, group_cols: Sequence[str],

@@ -17,6 +17,7 @@ from strata.operators.clean import Order, conform, decode_labels, deduplicate, d
 from strata.operators.features import (add_interactions, add_products, add_ratios, add_record_id, add_total,
                                        fit_column_stats, one_hot, percentile_ranks, standardize)
 from strata.operators.stats import group_summary
+from strata.sources.paths import materialize
 from strata.spec import DEFAULT_SPEC, QUALITY_SCORE, ReadingSpec
 
 
@@ -65,13 +66,18 @@ class SilverSteps:
 
 
 def silver_steps(bronze_df: DataFrame, at: datetime, spec: ReadingSpec = DEFAULT_SPEC,
-                 stats: dict | None = None, observations: dict | None = None) -> SilverSteps:
+                 stats: dict | None = None, observations: dict | None = None,
+                 materialized: bool = True) -> SilverSteps:
     """Deduplicate on measures and species, drop incomplete rows, derive z-scores, areas and ratios.
 
     Statistics are fitted after deduplication and the NULL filter, over all species
     together (one aggregate, returned as numbers).  `observations` may hold Spark
     `Observation`s named "deduplicated" and "complete"; they receive the row counts of
     those stages from the first action that runs through them.
+
+    With `materialized` the clean rows are computed once (a checkpoint) before the
+    statistics are fitted, so the deduplication shuffle runs once for both the
+    statistics and the rows.
     """
     deduped = deduplicate(bronze_df, spec.dedup_key, SILVER_SURVIVOR)
     if observations and "deduplicated" in observations:
@@ -79,6 +85,8 @@ def silver_steps(bronze_df: DataFrame, at: datetime, spec: ReadingSpec = DEFAULT
     complete = drop_incomplete(deduped, spec.dedup_key)
     if observations and "complete" in observations:
         complete = complete.observe(observations["complete"], F.count(F.lit(1)).alias("rows"))
+    if materialized:
+        complete = materialize(complete)
     stats = stats if stats is not None else fit_column_stats(complete, spec.measures)
     derived = standardize(complete, spec.measures, stats, spec.z_suffix)
     derived = add_products(derived, spec.products)

@@ -18,6 +18,21 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into durable storage and continue from there, cutting its lineage.
+
+    Uses Spark's reliable checkpoint (files in `spark.checkpoint.dir`, which survive
+    the loss of an executor); without a checkpoint folder the rows are written as
+    Parquet under the shared folder and read back.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None):
+        return df.checkpoint(eager=True)
+    path = new_folder(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table `name` stored in `folder`."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
