@@ -16,7 +16,7 @@ TIE_DEPENDENT = {"corrections_merge", "reading_version_history"}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-@pytest.mark.parametrize("scale", ["small", "odd"])
+@pytest.mark.parametrize("scale", ["small", "medium", "odd"])
 def test_matches_reference_sql(spark, request, scale, name):
     if scale == "odd" and name in TIE_DEPENDENT:
         pytest.skip("the result among rows tied on time is any one of them")
