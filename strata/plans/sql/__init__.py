@@ -10,7 +10,7 @@ from importlib import resources
 
 
 # Shared common-table-expression blocks, spliced where a statement names them as {{block}}.
-BLOCKS = ("silver_long", "silver", "bronze")
+BLOCKS = ("uploaded", "silver_long", "silver", "bronze")
 
 
 def _read(name: str) -> str:

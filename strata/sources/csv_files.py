@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.columns import decode
+from strata.functions.columns import decode, trim_space
 from strata.operators.ranking import join_small
 from strata.spec import MEASURES, SPECIES_BY_CODE
 
@@ -45,8 +45,8 @@ def split_by_header(files: DataFrame) -> DataFrame:
     """
     lines = files.withColumn("line", strip_cr("line"))
     headers = (lines.filter(F.col("line_no") == 1)
-               .select("file_name", F.transform(F.split("line", ",", -1), lambda x: F.lower(F.trim(x))).alias("header")))
-    data = lines.filter((F.col("line_no") > 1) & (F.trim("line") != ""))
+               .select("file_name", F.transform(F.split("line", ",", -1), lambda x: F.lower(trim_space(x))).alias("header")))
+    data = lines.filter((F.col("line_no") > 1) & (trim_space("line") != ""))
     joined = join_small(data, headers, ["file_name"], how="inner")
     return joined.withColumn("fields", F.split("line", ",", -1))
 
@@ -69,7 +69,7 @@ def parse_time(t: Column) -> Column:
 
 def typed_fields(df: DataFrame) -> DataFrame:
     """Add parsed values and the first failing reason (`reason`, NULL for a valid line)."""
-    t = {name: F.trim(field(name)) for name, _ in FIELD_TYPES}
+    t = {name: trim_space(field(name)) for name, _ in FIELD_TYPES}
     rid_ok = t["reading_id"].rlike(INTEGER_TEXT) & t["reading_id"].try_cast("bigint").isNotNull()
     na = {m: _blank(t[m]) | (F.upper(t[m]) == "NA") for m in MEASURES}
     num_ok = F.lit(True)
@@ -82,11 +82,11 @@ def typed_fields(df: DataFrame) -> DataFrame:
               .when(~num_ok, F.lit("bad_number"))
               .when(~code_ok, F.lit("bad_target"))
               .when(~time_ok, F.lit("bad_time")))
-    species_text = F.lower(F.trim(field("species")))
+    species_text = F.lower(trim_space(field("species")))
     return df.withColumns({
         "reason": reason,
         "reading_id_value": t["reading_id"].try_cast("bigint"),
-        "site_code_value": F.trim(field("site_code")),
+        "site_code_value": trim_space(field("site_code")),
         **{f"{m}_value": F.when(~na[m], t[m].try_cast("double")) for m in MEASURES},
         "target_value": F.when(~_blank(t["target"]), t["target"].try_cast("bigint")),
         "measured_at_value": F.when(~_blank(t["measured_at"]), parse_time(t["measured_at"])),
@@ -131,7 +131,7 @@ def validate_types(files: DataFrame, field_types: Sequence[tuple[str, str]] = FI
     lines = split_by_header(files).filter(F.size("fields") == F.size("header"))
     aggs = []
     for i, (name, dtype) in enumerate(field_types):
-        t = F.trim(field(name))
+        t = trim_space(field(name))
         present = t.isNotNull() & (t != "")
         aggs += [F.count_if(present).alias(f"__c{i}"), F.count_if(present & _invalid(name, dtype, t)).alias(f"__i{i}")]
     one = lines.agg(*aggs)
@@ -148,7 +148,7 @@ def header_layouts(files: DataFrame) -> DataFrame:
     """
     per_file = files.groupBy("file_name").agg(
         F.max(F.when(F.col("line_no") == 1, strip_cr("line"))).alias("header"),
-        F.count_if((F.col("line_no") > 1) & (F.trim(strip_cr("line")) != "")).alias("__data"),
+        F.count_if((F.col("line_no") > 1) & (trim_space(strip_cr("line")) != "")).alias("__data"),
         F.min("received_at").alias("__received"))
     return (per_file.filter(F.col("header").isNotNull())
             .groupBy("header").agg(F.count(F.lit(1)).cast("bigint").alias("files"),
