@@ -21,10 +21,16 @@ def decode_labels_from_table(df: DataFrame, code: str, codes: DataFrame, code_co
                              out: str) -> DataFrame:
     """Like `decode_labels`, with the mapping held in a code table (one row per code).
 
-    The code table is a small dimension: it is broadcast, and a left join keeps every row.
+    A left join keeps every row; the code table is broadcast when its measured size
+    is under Spark's broadcast threshold, as a small dimension is.
     """
     dim = codes.select(F.col(code_col).alias("__code"), F.col(name_col).alias(out))
-    return (df.join(F.broadcast(dim), F.col(code) == F.col("__code"), "left").drop("__code"))
+    return df.join(dim, F.col(code) == F.col("__code"), "left").drop("__code")
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort ascending by `keys` (NULL first, NaN last): a range-partitioned global sort."""
+    return df.orderBy(*keys)
 
 
 def stamp_lineage(df: DataFrame, **constants) -> DataFrame:
@@ -94,7 +100,7 @@ def conform(df: DataFrame, schema: Sequence[tuple[str, str]]) -> DataFrame:
     return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in schema])
 
 
-def select_columns(df: DataFrame, groups: Sequence[Sequence[str]] | Mapping[str, Sequence[str]]) -> DataFrame:
-    """Select columns group by group, in order, dropping the rest."""
+def select_features(df: DataFrame, groups: Sequence[Sequence[str]] | Mapping[str, Sequence[str]]) -> DataFrame:
+    """Select columns feature group by feature group, in order, dropping the rest (upstream lineage included)."""
     seq = groups.values() if isinstance(groups, Mapping) else groups
     return df.select(*[name for group in seq for name in group])

@@ -36,6 +36,24 @@ def stage_counts(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     return out
 
 
+def validate_types(df: DataFrame, schema: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per column: non-NULL values checked and how many cannot be cast to the target type.
+
+    One aggregate; a value counts as invalid when it is present but its `try_cast`
+    is NULL, so the same values would make a plain cast fail under ANSI mode.
+    Output: (column_name, target_type, checked, invalid).
+    """
+    aggs = []
+    for i, (c, t) in enumerate(schema):
+        aggs += [F.count(c).alias(f"__c{i}"), F.count_if(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull())
+                 .alias(f"__i{i}")]
+    one = df.agg(*aggs)
+    structs = [F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("target_type"),
+                        F.col(f"__c{i}").cast("bigint").alias("checked"), F.col(f"__i{i}").cast("bigint").alias("invalid"))
+               for i, (c, t) in enumerate(schema)]
+    return one.select(F.explode(F.array(*structs)).alias("__r")).select("__r.*")
+
+
 def quality_score(df: DataFrame, checks: Mapping[str, Column], keep: Sequence[str],
                   passed: str = "checks_passed", score: str = "quality_score") -> DataFrame:
     """Score each row by the fraction of checks it passes; a NULL check result is a failure."""

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import safe_divide
-from strata.operators.clean import Order, conform, decode_labels, deduplicate, drop_incomplete, stamp_lineage
+from strata.operators.clean import (Order, conform, decode_labels, deduplicate, drop_incomplete, select_features,
+                                   sort_rows, stamp_lineage)
 from strata.operators.features import (add_interactions, add_products, add_ratios, add_record_id, add_total,
                                        fit_column_stats, one_hot, percentile_ranks, standardize)
 from strata.operators.stats import group_summary
@@ -114,15 +115,26 @@ def gold_summary(silver_df: DataFrame, at: datetime, spec: ReadingSpec = DEFAULT
     summary = group_summary(silver_df, [spec.label, spec.code], spec.measures,
                             extra_means=[*spec.product_names, *spec.ratio_names])
     stamped = stamp_lineage(summary, _gold_processed_timestamp=at, _aggregation_version=spec.aggregation_version)
-    return stamped.select(*summary_columns(spec)).orderBy(spec.code)
+    return sort_rows(stamped.select(*summary_columns(spec)), [spec.code])
+
+
+def feature_groups(spec: ReadingSpec = DEFAULT_SPEC) -> dict[str, list[str]]:
+    """The feature table's columns by group, in output order."""
+    return {
+        "identity": ["record_id", spec.label, spec.code],
+        "measures": list(spec.measures),
+        "standardized": spec.z_names,
+        "areas": [*spec.product_names, spec.total_name],
+        "ratios": spec.ratio_names,
+        "interactions": [i[0] for i in spec.interactions],
+        "ranks": list(spec.percentile_names),
+        "flags": [f"is_{s}" for s in spec.species],
+        "lineage": ["_gold_processed_timestamp", "_feature_engineering_version", "_is_ml_ready"],
+    }
 
 
 def feature_columns(spec: ReadingSpec = DEFAULT_SPEC) -> list[str]:
-    products = spec.product_names
-    return ["record_id", spec.label, spec.code, *spec.measures, *spec.z_names, *products, spec.total_name,
-            *spec.ratio_names, *[i[0] for i in spec.interactions], *spec.percentile_names,
-            *[f"is_{s}" for s in spec.species],
-            "_gold_processed_timestamp", "_feature_engineering_version", "_is_ml_ready"]
+    return [c for group in feature_groups(spec).values() for c in group]
 
 
 def gold_features(silver_df: DataFrame, at: datetime, spec: ReadingSpec = DEFAULT_SPEC) -> DataFrame:
@@ -137,7 +149,7 @@ def gold_features(silver_df: DataFrame, at: datetime, spec: ReadingSpec = DEFAUL
     df = add_total(df, spec.product_names, spec.total_name)
     df = stamp_lineage(df, _gold_processed_timestamp=at, _feature_engineering_version=spec.feature_version,
                        _is_ml_ready=True)
-    return df.select(*feature_columns(spec))
+    return select_features(df, feature_groups(spec))
 
 
 def areas_and_ratios(df: DataFrame, spec: ReadingSpec = DEFAULT_SPEC) -> DataFrame:

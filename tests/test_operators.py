@@ -144,3 +144,20 @@ def test_approx_distinct_is_exact_for_small_groups(spark):
     out = {r["__g"]: r for r in approx_distinct(df, F.col("site"), "rid").collect()}
     assert out["s1"]["distinct_readings"] == 37 and out["s1"]["rows"] == 500
     assert abs(out["s2"]["distinct_readings"] - 5000) <= 250
+
+
+def test_validate_types_counts_values_a_cast_would_reject(spark):
+    from strata.operators.quality import validate_types
+
+    # Text values made up for the test: numbers, junk and blanks.
+    df = spark.createDataFrame([("1.5", "7"), ("abc", "x"), ("", None), (None, "12")], "a string, b string")
+    out = {r["column_name"]: (r["checked"], r["invalid"]) for r in validate_types(df, [("a", "double"), ("b", "int")]).collect()}
+    assert out == {"a": (3, 2), "b": (3, 1)}
+
+
+def test_sort_rows_puts_null_first_and_nan_last(spark):
+    from strata.operators.clean import sort_rows
+
+    df = spark.createDataFrame([(float("nan"),), (1.0,), (None,), (-2.0,)], "v double")
+    got = [r["v"] for r in sort_rows(df, ["v"]).collect()]
+    assert got[0] is None and got[1:3] == [-2.0, 1.0] and math.isnan(got[3])
