@@ -86,11 +86,17 @@ def add_record_id(df: DataFrame, order_by: Sequence[str], name: str = "record_id
 
     The order key must be unique for the ids to be unique.  The numbering is computed
     on the distinct keys by `key_positions`, so it does not depend on partitioning and
-    never funnels all rows into one task.
+    never funnels all rows into one task.  The other columns ride along with the keys;
+    when every key is unique (one row each) the ranked keys are the rows, and no join
+    back is needed.
     """
-    pos, n_keys = counted_key_positions(df, order_by)
-    ids = pos.select(*order_by, (F.col("_before") + 1).alias(name))
-    return join_small(df, ids, list(order_by), small_rows=n_keys)
+    order_by = list(order_by)
+    carry = [c for c in df.columns if c not in order_by]
+    pos, n_keys = counted_key_positions(df, order_by, carry=carry)
+    record_id = (F.col("_before") + 1).alias(name)
+    if carry and pos.agg(F.max("_rows")).first()[0] in (None, 1):
+        return pos.select(*[F.col("_carry")[c].alias(c) if c in carry else F.col(c) for c in df.columns], record_id)
+    return join_small(df, pos.select(*order_by, record_id), order_by, small_rows=n_keys)
 
 
 def percentile_ranks(df: DataFrame, by: str, cols: Sequence[str], names: Sequence[str] | None = None,

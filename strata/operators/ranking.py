@@ -44,18 +44,21 @@ def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str =
 
 
 def key_positions(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),
-                  keys_per_range: int = KEYS_PER_RANGE) -> DataFrame:
+                  keys_per_range: int | None = None) -> DataFrame:
     """`counted_key_positions` without the key count."""
     return counted_key_positions(df, order_cols, group_cols, keys_per_range)[0]
 
 
 def counted_key_positions(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),
-                          keys_per_range: int = KEYS_PER_RANGE) -> tuple[DataFrame, int]:
+                          keys_per_range: int | None = None, carry: Sequence[str] = ()
+                          ) -> tuple[DataFrame, int]:
     """One row per distinct (group_cols, order_cols) with its place in ascending order.
 
     Columns added: `_rows` (input rows with that key), `_before` (rows of the same
     group strictly before the key; NULL sorts first and NaN after all numbers) and
     `_group_rows` (rows in the group).  Tied rows share one key, hence one `_before`.
+    `carry` columns travel along in a struct `_carry`, taken from one row of each key
+    (all of them when the key is unique).
 
     The key table is materialized (a checkpoint) and counted.  Up to `keys_per_range`
     keys it is ranked with windows directly.  A larger one is range partitioned on
@@ -64,7 +67,9 @@ def counted_key_positions(df: DataFrame, order_cols: Sequence[str], group_cols:
     is materialized too, so the callers' joins read it rather than recompute it.
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
-    keys = df.groupBy(*group_cols, *order_cols).agg(F.count(F.lit(1)).alias("_rows"))
+    keys_per_range = keys_per_range or KEYS_PER_RANGE
+    payload = [F.first(F.struct(*[F.col(c) for c in carry])).alias("_carry")] if carry else []
+    keys = df.groupBy(*group_cols, *order_cols).agg(F.count(F.lit(1)).alias("_rows"), *payload)
     upto_here = Window.unboundedPreceding, Window.currentRow
     within = Window.partitionBy(*group_cols).orderBy(*order_cols).rowsBetween(*upto_here)
     keys = materialize(keys)

@@ -55,12 +55,10 @@ def test_key_positions_match_brute_force(spark, keys_per_range):
 
 @pytest.mark.parametrize("keys_per_range", [1_000_000, 11])
 def test_record_ids_are_gap_free_and_ordered(spark, keys_per_range, monkeypatch):
-    import strata.operators.features as features
+    import strata.operators.ranking as ranking
     df, rows = frame(spark)
     unique = df.dropDuplicates(["x", "y", "g", "id"])
-    original = features.counted_key_positions
-    monkeypatch.setattr(features, "counted_key_positions",
-                        lambda d, o, g=(): original(d, o, g, keys_per_range=keys_per_range))
+    monkeypatch.setattr(ranking, "KEYS_PER_RANGE", keys_per_range)
     out = add_record_id(unique, ["x", "id"]).collect()
     ids = sorted(r["record_id"] for r in out)
     assert ids == list(range(1, len(rows) + 1))
@@ -76,6 +74,14 @@ def test_record_ids_do_not_depend_on_partitioning(spark):
     assert a == b
 
 
+def test_record_ids_with_repeated_keys_join_back_every_row(spark):
+    df, rows = frame(spark)
+    out = add_record_id(df, ["g"]).collect()
+    assert len(out) == len(rows)
+    # Rows sharing a key share its id; every row is still returned.
+    assert len({r["record_id"] for r in out}) == len({r[1] for r in rows})
+
+
 def test_percentile_ranks_brute_force(spark):
     df, rows = frame(spark)
     clean = df.filter(F.col("g").isNotNull())
