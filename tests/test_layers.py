@@ -149,3 +149,28 @@ def test_rounding_is_half_up(spark):
     steps = silver_steps(bronze(raw_frame(spark, rows), AT), AT)
     summary = gold_summary(steps.silver, AT).first()
     assert summary["avg_sepal_length_cm"] == 0.501
+
+
+def test_layers_follow_the_column_roles_of_a_spec(spark):
+    from dataclasses import replace
+
+    from strata.spec import DEFAULT_SPEC
+
+    names = ("m_a", "m_b", "m_c", "m_d")
+    spec = replace(DEFAULT_SPEC, measures=names, code="class_code", label="class_name",
+                   mapping=((0, "alpha"), (1, "beta")),
+                   products=(("area_ab", "m_a", "m_b"), ("area_cd", "m_c", "m_d")),
+                   ratios=(("ratio_ac", "m_a", "m_c"), ("ratio_bd", "m_b", "m_d")),
+                   interactions=(("ac", "m_a", "m_c"), ("bd", "m_b", "m_d")),
+                   percentile_names=("pa", "pb", "pc", "pd"))
+    renamed = raw_frame(spark, GOLDEN).withColumnsRenamed(
+        {**dict(zip(MEASURES, names)), "target": "class_code"})
+    steps = silver_steps(bronze(renamed, AT, spec), AT, spec)
+    assert steps.silver.count() == 5
+    assert "m_a_standardized" in steps.silver.columns and "ratio_bd" in steps.silver.columns
+    summary = gold_summary(steps.silver, AT, spec)
+    assert [r["class_name"] for r in summary.collect()] == ["alpha", "beta"]
+    features = gold_features(steps.silver, AT, spec)
+    assert features.columns[:3] == ["record_id", "class_name", "class_code"]
+    assert {"is_alpha", "is_beta", "pa", "ac"} <= set(features.columns)
+    assert sorted(r["record_id"] for r in features.collect()) == [1, 2, 3, 4, 5]
