@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import flag, round_half_up, safe_divide
 from strata.operators.ranking import counted_key_positions, join_small
+from strata.sources.paths import materialize
 
 
 def fit_column_stats(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
@@ -81,22 +82,31 @@ def round_columns(df: DataFrame, cols: Sequence[str], scale: int = 3) -> DataFra
     return df.withColumns({c: round_half_up(c, scale) for c in cols})
 
 
-def add_record_id(df: DataFrame, order_by: Sequence[str], name: str = "record_id") -> DataFrame:
+def add_record_id(df: DataFrame, order_by: Sequence[str], name: str = "record_id",
+                  ranges: int | None = None) -> DataFrame:
     """Number rows 1..N without gaps, ascending in `order_by` (NULL first, NaN last).
 
-    The order key must be unique for the ids to be unique.  The numbering is computed
-    on the distinct keys by `key_positions`, so it does not depend on partitioning and
-    never funnels all rows into one task.  The other columns ride along with the keys;
-    when every key is unique (one row each) the ranked keys are the rows, and no join
-    back is needed.
+    The rows are range partitioned on the order key (sampled boundaries, so the
+    ranges hold similar row counts when the key is unique), sorted within each range
+    and tagged with their position in it, and materialized so that every later read
+    sees the same ranges.  The ids are the position plus the rows of all earlier
+    ranges, an offset table of one row per range.  One shuffle of the rows, no window
+    over them and no join back.  With a unique key the numbering does not depend on
+    how the input is partitioned; rows tied on the key get consecutive ids in any
+    order.  `ranges` defaults to the session's shuffle partition count.
     """
+    spark = df.sparkSession
     order_by = list(order_by)
-    carry = [c for c in df.columns if c not in order_by]
-    pos, n_keys = counted_key_positions(df, order_by, carry=carry)
-    record_id = (F.col("_before") + 1).alias(name)
-    if carry and pos.agg(F.max("_rows")).first()[0] in (None, 1):
-        return pos.select(*[F.col("_carry")[c].alias(c) if c in carry else F.col(c) for c in df.columns], record_id)
-    return join_small(df, pos.select(*order_by, record_id), order_by, small_rows=n_keys)
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = materialize(df.repartitionByRange(ranges, *order_by).sortWithinPartitions(*order_by)
+                         .withColumn("__pos", F.monotonically_increasing_id()))
+    part = F.shiftright(F.col("__pos"), 33)
+    sizes = tagged.groupBy(part.alias("__range")).agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__range", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
+    numbered = tagged.join(F.broadcast(offsets), part == F.col("__range"))
+    local = F.col("__pos").bitwiseAND(F.lit((1 << 33) - 1))
+    return numbered.select(*df.columns, (F.col("__offset") + local + 1).cast("bigint").alias(name))
 
 
 def percentile_ranks(df: DataFrame, by: str, cols: Sequence[str], names: Sequence[str] | None = None,

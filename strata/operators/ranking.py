@@ -1,10 +1,10 @@
 """Distributed ranking: positions of sort keys, order statistics, top-k per group.
 
 Spark's ranking windows put a whole window partition into one task.  Grouped by
-species (three values) that caps the parallelism at three, and a global numbering
-(no partition) at one.  The helpers here rank the *distinct* keys instead and
-split the key table into sorted ranges when it is large, so that no task ever
-holds more than one range, whatever the skew of the groups.
+species (three values) that caps the parallelism at three.  The helpers here rank
+the *distinct* keys instead and split the key table into sorted ranges when it is
+large, so that no task ever holds more than one range, whatever the skew of the
+groups.
 """
 
 from __future__ import annotations
@@ -50,15 +50,12 @@ def key_positions(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence
 
 
 def counted_key_positions(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),
-                          keys_per_range: int | None = None, carry: Sequence[str] = ()
-                          ) -> tuple[DataFrame, int]:
+                          keys_per_range: int | None = None) -> tuple[DataFrame, int]:
     """One row per distinct (group_cols, order_cols) with its place in ascending order.
 
     Columns added: `_rows` (input rows with that key), `_before` (rows of the same
     group strictly before the key; NULL sorts first and NaN after all numbers) and
     `_group_rows` (rows in the group).  Tied rows share one key, hence one `_before`.
-    `carry` columns travel along in a struct `_carry`, taken from one row of each key
-    (all of them when the key is unique).
 
     The key table is materialized (a checkpoint) and counted.  Up to `keys_per_range`
     keys it is ranked with windows directly.  A larger one is range partitioned on
@@ -68,8 +65,7 @@ def counted_key_positions(df: DataFrame, order_cols: Sequence[str], group_cols:
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
     keys_per_range = keys_per_range or KEYS_PER_RANGE
-    payload = [F.first(F.struct(*[F.col(c) for c in carry])).alias("_carry")] if carry else []
-    keys = df.groupBy(*group_cols, *order_cols).agg(F.count(F.lit(1)).alias("_rows"), *payload)
+    keys = df.groupBy(*group_cols, *order_cols).agg(F.count(F.lit(1)).alias("_rows"))
     upto_here = Window.unboundedPreceding, Window.currentRow
     within = Window.partitionBy(*group_cols).orderBy(*order_cols).rowsBetween(*upto_here)
     keys = materialize(keys)

@@ -53,13 +53,10 @@ def test_key_positions_match_brute_force(spark, keys_per_range):
             assert got[(g, v)] == (before, vals.count(v), len(vals))
 
 
-@pytest.mark.parametrize("keys_per_range", [1_000_000, 11])
-def test_record_ids_are_gap_free_and_ordered(spark, keys_per_range, monkeypatch):
-    import strata.operators.ranking as ranking
+@pytest.mark.parametrize("ranges", [1, 5, 64])
+def test_record_ids_are_gap_free_and_ordered(spark, ranges):
     df, rows = frame(spark)
-    unique = df.dropDuplicates(["x", "y", "g", "id"])
-    monkeypatch.setattr(ranking, "KEYS_PER_RANGE", keys_per_range)
-    out = add_record_id(unique, ["x", "id"]).collect()
+    out = add_record_id(df, ["x", "id"], ranges=ranges).collect()
     ids = sorted(r["record_id"] for r in out)
     assert ids == list(range(1, len(rows) + 1))
     ordered = sorted(out, key=lambda r: r["record_id"])
@@ -74,12 +71,13 @@ def test_record_ids_do_not_depend_on_partitioning(spark):
     assert a == b
 
 
-def test_record_ids_with_repeated_keys_join_back_every_row(spark):
+def test_record_ids_with_repeated_keys_stay_gap_free(spark):
     df, rows = frame(spark)
     out = add_record_id(df, ["g"]).collect()
-    assert len(out) == len(rows)
-    # Rows sharing a key share its id; every row is still returned.
-    assert len({r["record_id"] for r in out}) == len({r[1] for r in rows})
+    assert sorted(r["record_id"] for r in out) == list(range(1, len(rows) + 1))
+    ordered = [r["g"] for r in sorted(out, key=lambda r: r["record_id"])]
+    keyed = [(0, "") if g is None else (1, g) for g in ordered]
+    assert keyed == sorted(keyed)
 
 
 def test_percentile_ranks_brute_force(spark):
