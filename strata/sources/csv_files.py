@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import decode, trim_space
 from strata.operators.ranking import join_small
+from strata.sources.paths import materialize
 from strata.spec import MEASURES, SPECIES_BY_CODE
 
 # Typed columns of an uploaded reading file and their types.
@@ -35,6 +36,21 @@ def strip_cr(c: str | Column = "line") -> Column:
     return F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"\r$", "")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's shuffle partitions when the scan yields fewer tasks.
+
+    Parsing and validating text is CPU work per line; a source held in one file and
+    one row group would otherwise parse in a single task.  A scan of many files
+    already has enough tasks and is left as it is.
+    """
+    target = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if current < target else df
+
+
 def split_by_header(files: DataFrame) -> DataFrame:
     """Data lines of each file with their fields and the file's header.
 
@@ -46,7 +62,7 @@ def split_by_header(files: DataFrame) -> DataFrame:
     lines = files.withColumn("line", strip_cr("line"))
     headers = (lines.filter(F.col("line_no") == 1)
                .select("file_name", F.transform(F.split("line", ",", -1), lambda x: F.lower(trim_space(x))).alias("header")))
-    data = lines.filter((F.col("line_no") > 1) & (trim_space("line") != ""))
+    data = spread(lines.filter((F.col("line_no") > 1) & (trim_space("line") != "")))
     joined = join_small(data, headers, ["file_name"], how="inner")
     return joined.withColumn("fields", F.split("line", ",", -1))
 
@@ -67,9 +83,22 @@ def parse_time(t: Column) -> Column:
     return F.when(t.rlike(TIME_TEXT), iso.try_cast("timestamp"))
 
 
+TEXT_FIELDS = tuple(name for name, _ in FIELD_TYPES) + ("site_code", "species")
+
+
+def trimmed_fields(df: DataFrame) -> DataFrame:
+    """Add `__t_<name>`: each named field's text, trimmed, computed once per line."""
+    return df.withColumns({f"__t_{name}": trim_space(field(name)) for name in TEXT_FIELDS})
+
+
 def typed_fields(df: DataFrame) -> DataFrame:
-    """Add parsed values and the first failing reason (`reason`, NULL for a valid line)."""
-    t = {name: trim_space(field(name)) for name, _ in FIELD_TYPES}
+    """Add parsed values and the first failing reason (`reason`, NULL for a valid line).
+
+    The trimmed texts are columns of their own, so each is computed once per line and
+    the checks below only read them.
+    """
+    df = trimmed_fields(df)
+    t = {name: F.col(f"__t_{name}") for name in TEXT_FIELDS}
     rid_ok = t["reading_id"].rlike(INTEGER_TEXT) & t["reading_id"].try_cast("bigint").isNotNull()
     na = {m: _blank(t[m]) | (F.upper(t[m]) == "NA") for m in MEASURES}
     num_ok = F.lit(True)
@@ -82,11 +111,11 @@ def typed_fields(df: DataFrame) -> DataFrame:
               .when(~num_ok, F.lit("bad_number"))
               .when(~code_ok, F.lit("bad_target"))
               .when(~time_ok, F.lit("bad_time")))
-    species_text = F.lower(trim_space(field("species")))
+    species_text = F.lower(t["species"])
     return df.withColumns({
         "reason": reason,
         "reading_id_value": t["reading_id"].try_cast("bigint"),
-        "site_code_value": trim_space(field("site_code")),
+        "site_code_value": t["site_code"],
         **{f"{m}_value": F.when(~na[m], t[m].try_cast("double")) for m in MEASURES},
         "target_value": F.when(~_blank(t["target"]), t["target"].try_cast("bigint")),
         "measured_at_value": F.when(~_blank(t["measured_at"]), parse_time(t["measured_at"])),
@@ -97,9 +126,11 @@ def typed_fields(df: DataFrame) -> DataFrame:
 def file_bronze_rows(files: DataFrame, at: datetime, source: str = "csv_upload") -> tuple[DataFrame, DataFrame]:
     """Split uploaded lines into (valid bronze rows, quarantined lines with their reason).
 
-    Every data line lands in exactly one of the two frames.
+    Every data line lands in exactly one of the two frames.  The checked lines are
+    materialized once, so the two outputs are filters over the same parse rather than
+    two parses, and the filters are not folded back into the parsing expressions.
     """
-    checked = typed_fields(split_by_header(files))
+    checked = materialize(typed_fields(split_by_header(files)))
     valid = checked.filter(F.col("reason").isNull()).select(
         "file_name", "line_no", F.col("reading_id_value").alias("reading_id"),
         F.col("site_code_value").alias("site_code"), *[F.col(f"{m}_value").alias(m) for m in MEASURES],
@@ -128,10 +159,10 @@ def validate_types(files: DataFrame, field_types: Sequence[tuple[str, str]] = FI
     Lines whose field count differs from their header are skipped.  One aggregate
     over all lines, then unpivoted to (column_name, target_type, checked, invalid).
     """
-    lines = split_by_header(files).filter(F.size("fields") == F.size("header"))
+    lines = trimmed_fields(split_by_header(files).filter(F.size("fields") == F.size("header")))
     aggs = []
     for i, (name, dtype) in enumerate(field_types):
-        t = trim_space(field(name))
+        t = F.col(f"__t_{name}")
         present = t.isNotNull() & (t != "")
         aggs += [F.count_if(present).alias(f"__c{i}"), F.count_if(present & _invalid(name, dtype, t)).alias(f"__i{i}")]
     one = lines.agg(*aggs)
