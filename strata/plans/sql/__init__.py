@@ -17,7 +17,7 @@ def _read(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text().strip()
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The SQL of the job `name` (the file `<name>.sql` next to this module), with shared blocks spliced in."""
     text = _read(name)
     for block in BLOCKS:
@@ -32,6 +32,6 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+    """Names of the jobs that have expected-result SQL."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()
                   if p.name.endswith(".sql") and not p.name.startswith("_"))

@@ -1,11 +1,11 @@
-"""Every job with reference SQL returns the rows that the SQL states, at two sample scales."""
+"""Every job with expected-result SQL returns the rows that the SQL states, at two sample scales."""
 
 from __future__ import annotations
 
 import pytest
 
 from strata.plans import catalog_jobs, jobs
-from strata.plans.sql import available, reference_sql
+from strata.plans.sql import available, expected_sql
 from tests.oracle import assert_same_rows, duckdb_rows
 
 JOBS = {name: getattr(jobs, name, None) or getattr(catalog_jobs, name, None) for name in available()}
@@ -18,11 +18,11 @@ TIE_DEPENDENT = {"corrections_merge", "reading_version_history", "latest_reading
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("scale", ["small", "odd"])
-def test_matches_reference_sql(spark, request, scale, name):
+def test_matches_expected_sql(spark, request, scale, name):
     if scale == "odd" and name in TIE_DEPENDENT:
         pytest.skip("the result among rows tied on time is any one of them")
     folder = request.getfixturevalue(scale)
     df = JOBS[name](spark, folder)
-    cols, expected = duckdb_rows(folder, reference_sql(name))
+    cols, expected = duckdb_rows(folder, expected_sql(name))
     assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
     assert_same_rows(df.collect(), expected, cols)
