@@ -62,13 +62,15 @@ def last_corrections(corrections: DataFrame, key: str, time_col: str = "changed_
 
 def apply_corrections(base: DataFrame, corrections: DataFrame, key: str, value_cols: Sequence[str],
                       base_time: str = "ingested_at", op: str = "op", time_col: str = "changed_at",
-                      id_col: str = "correction_id", applied_name: str = "last_correction_id") -> DataFrame:
+                      id_col: str = "correction_id", applied_name: str = "last_correction_id",
+                      keep_deleted: str | None = None) -> DataFrame:
     """Merge a correction feed into one-row-per-key base rows.
 
     The key's last correction counts when it was made at or after the base row's time:
     an upsert replaces the value columns (NULLs included), a delete removes the row.
     Corrections of keys absent from the base are ignored.  Applying the same feed again
-    gives the same result, since only each key's last correction is used.
+    gives the same result, since only each key's last correction is used.  With
+    `keep_deleted` a deleted row is kept, flagged true in that column (a tombstone).
     """
     last = last_corrections(corrections, key, time_col, id_col)
     side = last.select(F.col(key), F.col(op).alias("__op"), F.col(time_col).alias("__at"),
@@ -76,10 +78,13 @@ def apply_corrections(base: DataFrame, corrections: DataFrame, key: str, value_c
     merged = join_small(base, side, [key])
     applied = F.col("__at").isNotNull() & (F.col("__at") >= F.col(base_time))
     upsert = applied & (F.col("__op") == F.lit("upsert"))
-    kept = merged.filter(~(applied & (F.col("__op") == F.lit("delete"))))
+    deleted = applied & (F.col("__op") == F.lit("delete"))
     out_cols = [F.when(upsert, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) if c in value_cols else F.col(c)
                 for c in base.columns]
-    return kept.select(*out_cols, F.when(applied, F.col("__id")).alias(applied_name))
+    out_cols.append(F.when(applied, F.col("__id")).alias(applied_name))
+    if keep_deleted:
+        return merged.select(*out_cols, F.coalesce(deleted, F.lit(False)).alias(keep_deleted))
+    return merged.filter(~F.coalesce(deleted, F.lit(False))).select(*out_cols)
 
 
 def version_history(deliveries: DataFrame, corrections: DataFrame, key: str, value_cols: Sequence[str],
