@@ -37,18 +37,14 @@ def strip_cr(c: str | Column = "line") -> Column:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's shuffle partitions when the scan yields fewer tasks.
+    """Spread rows over the session's shuffle partitions when they come from fewer files.
 
-    Parsing and validating text is CPU work per line; a source held in one file and
-    one row group would otherwise parse in a single task.  A scan of many files
-    already has enough tasks and is left as it is.
+    Parsing and validating text is CPU work per line; a source held in a few files
+    would otherwise parse in a few tasks.  A scan of many files already has enough
+    tasks and is left as it is.
     """
     target = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(target) if current < target else df
+    return df.repartition(target) if len(df.inputFiles()) < target else df
 
 
 def split_by_header(files: DataFrame) -> DataFrame:
