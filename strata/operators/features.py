@@ -12,14 +12,22 @@ from strata.operators.ranking import counted_key_positions, join_small
 from strata.sources.paths import materialize
 
 
+def column_stat_exprs(cols: Sequence[str]) -> list:
+    """Mean and sample standard deviation of each column, as aggregate expressions."""
+    return [agg for c in cols for agg in (F.avg(c).alias(f"m_{c}"), F.stddev_samp(c).alias(f"s_{c}"))]
+
+
+def stats_from_row(row, cols: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
+    return {c: (row[f"m_{c}"], row[f"s_{c}"]) for c in cols}
+
+
 def fit_column_stats(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
     """Whole-table mean and sample standard deviation of each column, in one aggregate.
 
     The result is a handful of numbers (two per column), returned to the caller so
     that the scoring step can use them as literals.
     """
-    row = df.agg(*[agg for c in cols for agg in (F.avg(c).alias(f"m_{c}"), F.stddev_samp(c).alias(f"s_{c}"))]).first()
-    return {c: (row[f"m_{c}"], row[f"s_{c}"]) for c in cols}
+    return stats_from_row(df.agg(*column_stat_exprs(cols)).first(), cols)
 
 
 def _z(c: str, mean: float | None, sd: float | None):
