@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.columns import any_null, decode, flag, site_key, species_label_key
+from strata.functions.columns import all_not_null, any_null, decode, flag, site_key, species_label_key
 
 
 def null_profile(df: DataFrame, cols: Sequence[str], total_name: str = "total_rows") -> DataFrame:
@@ -152,3 +152,22 @@ def version_comparison(df: DataFrame, measures: Sequence[str], width: str, keys:
         F.count_if(any_null(measures)).alias("null_measure_rows"),
         F.avg(F.when(finite, F.col(width))).alias(f"avg_{width}"),
         F.count_if(F.col(width) == 0).alias(f"zero_{width.replace('_cm', '')}"))
+
+
+def cleaning_losses(df: DataFrame, keys: Sequence[str], survivor: Column, survivor_name: str) -> DataFrame:
+    """Per distinct key of the cleaning step, the rows it drops and why.
+
+    A key with a NULL part loses all its rows ('incomplete'); any other key keeps one
+    survivor and loses its other rows ('duplicate').  One aggregate per key, combined
+    map-side; keys that lose nothing are left out.  `survivor` is an ordering struct
+    whose minimum is the surviving row, and `survivor_name` is the field of it that
+    names the survivor.
+    """
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.min(survivor).alias("__s"))
+    complete = all_not_null(keys)
+    return (per_key
+            .select(*keys, F.col("rows").cast("bigint"),
+                    F.when(complete, F.col("__s")[survivor_name]).alias(f"kept_{survivor_name}"),
+                    F.when(complete, F.col("rows") - 1).otherwise(F.col("rows")).cast("bigint").alias("dropped_rows"),
+                    F.when(complete, F.lit("duplicate")).otherwise(F.lit("incomplete")).alias("reason"))
+            .filter(F.col("dropped_rows") > 0))

@@ -94,6 +94,15 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
                                  ("features_written", features)])
 
 
+def silver_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows the silver refresh drops, per (measures, species) key: duplicates beyond the survivor,
+    or every row of a key with a missing part, with the surviving reading id."""
+    b = bronze_rows(spark, folder)
+    order = F.struct(F.col("reading_id"), F.col("measured_at").isNull(), F.col("measured_at"), F.col("site_code"))
+    survivor = F.struct(order.alias("__o"), F.col("reading_id").alias("reading_id"))
+    return quality.cleaning_losses(b, SPEC.dedup_key, survivor, "reading_id")
+
+
 def row_quality_score(spark: SparkSession, folder: str) -> DataFrame:
     checks = quality.reading_checks(SPEC.measures)
     return quality.quality_score(decoded_readings(spark, folder), checks, ["reading_id"])

@@ -174,3 +174,12 @@ def test_layers_follow_the_column_roles_of_a_spec(spark):
     assert features.columns[:3] == ["record_id", "class_name", "class_code"]
     assert {"is_alpha", "is_beta", "pa", "ac"} <= set(features.columns)
     assert sorted(r["record_id"] for r in features.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_silver_losses_account_for_every_dropped_row(spark, medium):
+    from strata.plans import jobs
+
+    losses = jobs.silver_losses(spark, medium)
+    dropped = losses.agg(F.sum("dropped_rows")).first()[0]
+    assert dropped == jobs.bronze_rows(spark, medium).count() - jobs.silver_rows(spark, medium).count()
+    assert losses.filter(F.col("reason") == "duplicate").filter(F.col("kept_reading_id").isNull()).count() == 0
