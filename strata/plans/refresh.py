@@ -14,7 +14,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.quality import null_profile
 from strata.plans import descriptions as D
 from strata.plans.layers import bronze, gold_features, gold_summary, silver_steps
 from strata.sources.paths import new_folder
@@ -57,13 +56,16 @@ def write_bronze(spark: SparkSession, raw: DataFrame, run: Refinery) -> str:
 
 
 def write_silver(spark: SparkSession, run: Refinery) -> str:
-    """Clean bronze into silver.  Logs the NULL profile before cleaning and the row counts after
-    deduplication and after the NULL filter (observed while the statistics are fitted)."""
-    source = read_table(spark, run.table("bronze"))
-    profile = null_profile(source, run.spec.dedup_key).collect()
-    log.info("null profile of %s: %s", run.table("bronze"), [tuple(r) for r in profile])
+    """Clean bronze into silver.  Logs the NULL profile of bronze before cleaning and the row counts
+    after deduplication and after the NULL filter; all three are observed while the clean rows are
+    computed, so they cost no extra pass."""
+    profile = Observation("null_profile")
+    cols = run.spec.dedup_key
+    source = read_table(spark, run.table("bronze")).observe(
+        profile, F.count(F.lit(1)).alias("total_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
     obs = {"deduplicated": Observation("deduplicated"), "complete": Observation("complete")}
     steps = silver_steps(source, run.at, run.spec, observations=obs)
+    log.info("null profile of %s before cleaning: %s", run.table("bronze"), profile.get)
     name = overwrite_table(steps.silver, run.table("silver"), run.format, comment=D.SILVER_COMMENT,
                            column_comments=D.SILVER_COLUMN_COMMENTS, strict_comments=False)
     log.info("rows after deduplication: %s, after the NULL filter: %s",
