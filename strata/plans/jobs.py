@@ -18,7 +18,7 @@ from strata.operators import models, quality, reports, stats, versions
 from strata.operators.clean import Order, conform, decode_labels_from_table, deduplicate, drop_incomplete
 from strata.operators.features import (add_interactions, add_record_id, add_total, one_hot, percentile_ranks,
                                        standardize, standardize_within)
-from strata.operators.ranking import join_small, top_k_per_group
+from strata.operators.ranking import top_k_per_group
 from strata.plans.layers import bronze, gold_features, gold_summary, silver_schema, silver_steps
 from strata.sources import csv_files
 from strata.sources.paths import read_source
