@@ -31,6 +31,7 @@ REFINERY_NAMESPACE = "spark_catalog.strata_refinery"
 
 
 def refinery(spark: SparkSession, at: datetime = DEFAULT_RUN_AT, format: str = "parquet") -> Refinery:
+    """The refinery's namespace, created in a fresh shared folder when missing."""
     run = Refinery(REFINERY_NAMESPACE, at, format)
     prepare_namespace(spark, run.namespace)
     return run
@@ -50,6 +51,7 @@ def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _through_silver(spark: SparkSession, folder: str) -> Refinery:
+    """Refresh bronze and silver; returns the run."""
     run = refinery(spark)
     write_bronze(spark, readings(spark, folder), run)
     write_silver(spark, run)
@@ -57,11 +59,13 @@ def _through_silver(spark: SparkSession, folder: str) -> Refinery:
 
 
 def gold_species_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh bronze and silver, write the species summary; returns it read back."""
     run = _through_silver(spark, folder)
     return read_table(spark, write_summary(spark, run)).orderBy(SPEC.code)
 
 
 def gold_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh bronze and silver, write the feature table; returns it read back."""
     run = _through_silver(spark, folder)
     return read_table(spark, write_features(spark, run))
 
@@ -100,6 +104,7 @@ EXAMPLE_PROPERTIES = {"steward": "flower lab", "note": "it's \"checked\" daily",
 
 
 def table_properties(spark: SparkSession, folder: str) -> DataFrame:
+    """Write bronze, set properties with quotes and non-ASCII text, and read them back."""
     run = refinery(spark)
     name = write_bronze(spark, readings(spark, folder), run)
     set_properties(spark, name, EXAMPLE_PROPERTIES)
@@ -146,6 +151,7 @@ def incremental_bronze_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _bronze_with_arrival(rows: DataFrame, at: datetime, cols: list[str]) -> DataFrame:
+    """Bronze rows of one increment, keeping the arrival time."""
     decoded = decode_labels(rows, SPEC.code, SPEC.mapping, SPEC.label)
     return decoded.withColumns({"_ingestion_timestamp": F.lit(at), "_source": F.col("source"),
                                 "_source_version": F.col("source_version")}).select(*cols)

@@ -33,6 +33,7 @@ DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 # ---------------------------------------------------------------- inputs
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw readings table of the folder."""
     return read_source(spark, folder, "flower_readings")
 
 
@@ -42,10 +43,12 @@ def decoded_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_rows(spark: SparkSession, folder: str, at: datetime = DEFAULT_RUN_AT) -> DataFrame:
+    """Bronze rows of the raw readings, stamped with run time `at`."""
     return bronze(readings(spark, folder), at)
 
 
 def silver_rows(spark: SparkSession, folder: str, at: datetime = DEFAULT_RUN_AT) -> DataFrame:
+    """Silver rows derived from the raw readings (bronze, then cleaning)."""
     return silver_steps(bronze_rows(spark, folder, at), at).silver
 
 
@@ -71,6 +74,7 @@ def deduplicate_measurements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_incomplete_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings whose four measures and decoded species are all present (NaN counts as present)."""
     out = drop_incomplete(decoded_readings(spark, folder), SPEC.dedup_key)
     return out.select("reading_id", *SPEC.measures, SPEC.label)
 
@@ -82,10 +86,12 @@ def conform_silver_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs per critical bronze column before cleaning, plus the total row count."""
     return quality.null_profile(bronze_rows(spark, folder), SPEC.dedup_key)
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows at each refresh stage: loaded, deduplicated, NULL-filtered, read by gold, written as features."""
     b = bronze_rows(spark, folder)
     steps = silver_steps(b, DEFAULT_RUN_AT)
     features = gold_features(steps.silver, DEFAULT_RUN_AT)
@@ -104,6 +110,7 @@ def silver_losses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_quality_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw reading scored by the share of its ten presence, range and time checks it passes."""
     checks = quality.reading_checks(SPEC.measures)
     return quality.quality_score(decoded_readings(spark, folder), checks, ["reading_id"])
 
@@ -111,56 +118,68 @@ def row_quality_score(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- features
 
 def measure_column_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-table mean and sample deviation of each measure over silver: the z-score statistics."""
     return stats.column_stats(silver_rows(spark, folder), SPEC.measures)
 
 
 def standardize_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """The four whole-table z-scores of every silver row."""
     return silver_rows(spark, folder).select("reading_id", *SPEC.z_names)
 
 
 def measure_areas_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """Sepal and petal areas and the two sepal-to-petal ratios of every silver row."""
     return silver_rows(spark, folder).select("reading_id", *SPEC.product_names, *SPEC.ratio_names)
 
 
 def interaction_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The two rounded interaction products and the rounded total area of every silver row."""
     df = add_interactions(silver_rows(spark, folder), SPEC.interactions)
     df = add_total(df, SPEC.product_names, SPEC.total_name)
     return df.select("reading_id", *[i[0] for i in SPEC.interactions], SPEC.total_name)
 
 
 def species_one_hot(spark: SparkSession, folder: str) -> DataFrame:
+    """0/1 species flags of every raw reading; unknown species give all zeros."""
     df = one_hot(decoded_readings(spark, folder), SPEC.label, SPEC.species)
     return df.select("reading_id", *[f"is_{s}" for s in SPEC.species])
 
 
 def record_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows numbered 1..N in (measures, species) order."""
     df = add_record_id(silver_rows(spark, folder), SPEC.dedup_key)
     return df.select("record_id", "reading_id", *SPEC.dedup_key)
 
 
 def species_percentile_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentile rank of each measure within the row's species, rounded to 3 places."""
     df = percentile_ranks(silver_rows(spark, folder), SPEC.label, SPEC.measures, SPEC.percentile_names)
     return df.select("reading_id", SPEC.label, *SPEC.percentile_names)
 
 
 def species_group_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounded means of both areas and both ratios per species."""
     return stats.group_means(silver_rows(spark, folder), [SPEC.label, SPEC.code],
                              [*SPEC.product_names, *SPEC.ratio_names])
 
 
 def measure_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of each pair of measures over silver."""
     return stats.correlations(silver_rows(spark, folder), SPEC.measures)
 
 
 def per_species_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of each pair of measures within each species."""
     return stats.correlations(silver_rows(spark, folder), SPEC.measures, by=[SPEC.label])
 
 
 def measure_covariance(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample covariance matrix of the four measures over silver (16 rows)."""
     return stats.covariance(silver_rows(spark, folder), SPEC.measures)
 
 
 def per_species_standardize(spark: SparkSession, folder: str) -> DataFrame:
+    """Z-scores against the mean and deviation of the row's own species."""
     df = standardize_within(silver_rows(spark, folder), [SPEC.label], SPEC.measures, suffix="_species_z")
     return df.select("reading_id", SPEC.label, *[f"{m}_species_z" for m in SPEC.measures])
 
@@ -171,14 +190,17 @@ VERSION_VALUES = [*MEASURES, "target"]
 
 
 def latest_reading_version(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest delivery of every reading, with its number of distinct versions."""
     return versions.latest_version(readings(spark, folder), "reading_id", "ingested_at")
 
 
 def exact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows delivered more than once with every column identical, and how often."""
     return versions.exact_copies(readings(spark, folder), ["reading_id", "ingested_at"])
 
 
 def conflicting_resend_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings re-sent with different values: variants, first and last arrival, changed columns."""
     return versions.conflicting_versions(readings(spark, folder), "reading_id", VERSION_VALUES, "ingested_at")
 
 
@@ -193,6 +215,7 @@ def corrections_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reading_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reading's values over time, from deliveries and corrections, with validity intervals."""
     corrections = read_source(spark, folder, "reading_corrections")
     return versions.version_history(readings(spark, folder), corrections, "reading_id", VERSION_VALUES)
 
@@ -200,27 +223,33 @@ def reading_version_history(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- quality reports
 
 def species_label_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed species labels against the decoded code, counted per site and outcome."""
     return quality.label_agreement(readings(spark, folder), "species_label", SPEC.code, SPEC.mapping)
 
 
 def range_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows breaking range rules (NULL, NaN, non-positive, too large, unknown code, future time)."""
     return quality.range_rule_violations(readings(spark, folder), SPEC.measures, KNOWN_CODES)
 
 
 def batch_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per upload batch: incomplete, duplicated and unknown-code rows and the incomplete share."""
     return quality.batch_scorecard(decoded_readings(spark, folder), SPEC.measures, SPEC.label, SPEC.code, KNOWN_CODES)
 
 
 def source_version_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures and data quality per sending software version, to spot a faulty release."""
     return quality.version_comparison(readings(spark, folder), SPEC.measures, "petal_width_cm",
                                       ["source", "source_version"])
 
 
 def batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared rows per upload batch against delivered rows and distinct readings."""
     return reports.batch_reconciliation(readings(spark, folder), read_source(spark, folder, "upload_batches"))
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    """References that point to nothing: unknown batches, unknown sites, corrections of unknown readings."""
     r = readings(spark, folder)
     checks = [
         reports.orphan_count(r, F.col("batch_id"), read_source(spark, folder, "upload_batches"), "batch_id",
@@ -234,41 +263,50 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival delay per site: readings, late readings, longest and median delay."""
     return reports.late_arrivals(readings(spark, folder))
 
 
 def site_freshness(spark: SparkSession, folder: str, as_of: datetime = FRESHNESS_AS_OF) -> DataFrame:
+    """Last arrival per active site up to `as_of`, and whether the site has gone quiet."""
     return reports.site_freshness(readings(spark, folder), read_source(spark, folder, "sites"), as_of)
 
 
 def unit_slip_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw values 5 to 20 times their species' median: likely entered in millimetres."""
     return reports.unit_slips(decoded_readings(spark, folder), silver_rows(spark, folder), SPEC.measures)
 
 
 # ---------------------------------------------------------------- summaries over silver
 
 def site_species_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and rounded mean measures per clean site code and species, with site attributes."""
     return reports.site_species_summary(silver_rows(spark, folder), read_source(spark, folder, "sites"),
                                         SPEC.measures)
 
 
 def daily_species_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rows and mean petal and sepal length per species, by UTC measurement date."""
     return reports.daily_trend(silver_rows(spark, folder))
 
 
 def rolling_7day_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day trailing mean petal length per species, weighted by rows."""
     return reports.rolling_means(silver_rows(spark, folder))
 
 
 def zscore_outlier_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows with a whole-table |z| above three on any measure."""
     return reports.zscore_outliers(silver_rows(spark, folder), SPEC.measures, SPEC.z_names)
 
 
 def measure_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts in 0.25 cm bins of each measure per species."""
     return stats.histograms(silver_rows(spark, folder), [SPEC.label], SPEC.measures, 0.25)
 
 
 def top_petal_area_per_species(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten silver rows with the largest petal area in each species."""
     s = silver_rows(spark, folder).filter(is_finite("petal_area_cm2"))
     order = [F.col("petal_area_cm2").desc(), F.col("reading_id").asc(), F.col("sepal_length_cm").asc()]
     top = top_k_per_group(s, [SPEC.label], order, 10, salt_cols=["reading_id", *SPEC.measures])
@@ -276,23 +314,28 @@ def top_petal_area_per_species(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Population stability index of each measure per month against the whole table."""
     return reports.monthly_psi(silver_rows(spark, folder), SPEC.measures)
 
 
 def iqr_outlier_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver values outside 1.5 interquartile ranges of their species."""
     return reports.iqr_outliers(silver_rows(spark, folder), SPEC.measures)
 
 
 def approx_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate deciles of each measure per species (rank error at most 0.01)."""
     return stats.approx_quantiles(silver_rows(spark, folder), [SPEC.label], SPEC.measures, DECILES)
 
 
 def approx_distinct_readings_per_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct reading ids per site, exact for small sites."""
     out = stats.approx_distinct(readings(spark, folder), site_key("site_code"), "reading_id")
     return out.withColumnRenamed("__g", "site_code")
 
 
 def approx_site_species_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median of each measure per site and species, with exact row counts."""
     s = silver_rows(spark, folder).withColumn("site_code", site_key("site_code"))
     return stats.approx_medians(s, ["site_code", SPEC.label], SPEC.measures).select(
         "site_code", SPEC.label, "column_name", F.col("rows").cast("bigint"), "median_value")
@@ -301,6 +344,7 @@ def approx_site_species_medians(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- uploaded files
 
 def reading_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The uploaded CSV lines of the folder."""
     return read_source(spark, folder, "reading_files")
 
 
@@ -310,14 +354,17 @@ def csv_file_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded lines that fail validation, with the first failing reason."""
     return csv_files.file_bronze_rows(reading_files(spark, folder), DEFAULT_RUN_AT)[1]
 
 
 def validate_measure_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Per typed CSV column, non-empty values checked and how many cannot be read."""
     return csv_files.validate_types(reading_files(spark, folder))
 
 
 def csv_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Header layouts of the uploaded files, with the files and data lines using each."""
     return csv_files.header_layouts(reading_files(spark, folder))
 
 
@@ -329,20 +376,24 @@ def z_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def species_feature_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """Per species mean of the four z-scores: the nearest-centroid model."""
     out = models.class_centroids(z_rows(spark, folder), SPEC.label, SPEC.z_names)
     return out.select(SPEC.label, F.col("rows").cast("bigint"), *[f"{z}_mean" for z in SPEC.z_names])
 
 
 def nearest_centroid_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's species predicted from the nearest species centroid of its z-scores."""
     return models.nearest_centroid(z_rows(spark, folder), SPEC.label, SPEC.z_names, ["reading_id", SPEC.label])
 
 
 def centroid_classifier_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts of the nearest-centroid predictions."""
     scored = nearest_centroid_classifier(spark, folder)
     return scored.groupBy(SPEC.label, "predicted_species").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def principal_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Principal components of the four z-scores: variance, share and loadings."""
     return models.principal_components(spark, z_rows(spark, folder), SPEC.z_names)
 
 
@@ -363,10 +414,12 @@ def kmeans_measure_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kmeans_cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and species mix of each of the three k-means clusters."""
     return models.cluster_profile(kmeans_measure_clusters(spark, folder), SPEC.label, SPEC.species)
 
 
 def logistic_species_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Multinomial logistic model of species on the feature table's z-scores, scoring every row."""
     features = gold_features(silver_rows(spark, folder), DEFAULT_RUN_AT)
     rows = models.finite_rows(features, SPEC.z_names)
     return models.logistic_scores(rows, SPEC.z_names, SPEC.code, SPEC.species, ["record_id"])
