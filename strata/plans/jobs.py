@@ -398,13 +398,19 @@ def principal_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def finite_standardized(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver rows whose four measures are finite, standardized with statistics of those rows.
+    """Silver rows whose four measures are plausible, standardized with statistics of those rows.
 
-    A single NaN measure makes the whole-table z-scores of its column NaN; clustering
-    needs usable coordinates for every row, so it standardizes over finite rows only.
+    A single NaN measure makes the whole-table z-scores of its column NaN, and a few
+    negative or tenfold values would each take a cluster of their own; clustering needs
+    usable coordinates, so it keeps rows whose measures pass the range checks (a number
+    above 0 and below 20) and standardizes over them.
     """
-    finite = models.finite_rows(silver_rows(spark, folder), SPEC.measures)
-    return standardize(finite.drop(*SPEC.z_names), SPEC.measures)
+    rows = silver_rows(spark, folder)
+    checks = quality.reading_checks(SPEC.measures)
+    plausible = F.lit(True)
+    for m in SPEC.measures:
+        plausible = plausible & checks[f"{m}_in_range"]
+    return standardize(rows.filter(plausible).drop(*SPEC.z_names), SPEC.measures)
 
 
 def kmeans_measure_clusters(spark: SparkSession, folder: str) -> DataFrame:
