@@ -9,15 +9,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import safe_divide
 from strata.operators.clean import (Order, conform, decode_labels, deduplicate, drop_incomplete, select_features,
                                    sort_rows, stamp_lineage)
 from strata.operators.features import (add_interactions, add_products, add_ratios, add_record_id, add_total,
-                                       column_stat_exprs, fit_column_stats, one_hot, percentile_ranks, standardize,
-                                       stats_from_row)
+                                       fit_column_stats, one_hot, percentile_ranks, standardize)
 from strata.operators.stats import group_summary
 from strata.sources.paths import materialize
 from strata.spec import DEFAULT_SPEC, QUALITY_SCORE, ReadingSpec
@@ -75,11 +74,12 @@ def silver_steps(bronze_df: DataFrame, at: datetime, spec: ReadingSpec = DEFAULT
     Statistics are fitted after deduplication and the NULL filter, over all species
     together (one aggregate, returned as numbers).  `observations` may hold Spark
     `Observation`s named "deduplicated" and "complete"; they receive the row counts of
-    those stages from the first action that runs through them.
+    those stages from the first action that runs through them, for logging.
 
-    With `materialized` the clean rows are computed once (a checkpoint) and the
-    statistics are observed while they are written, so the deduplication and the
-    fit take a single pass.
+    With `materialized` the clean rows are computed once (a checkpoint), so the
+    deduplication runs once and the statistics are fitted by an aggregate over the
+    stored rows.  (Observed metrics would save that scan, but a stage re-run after a
+    lost executor can add its tasks' metrics twice, and the z-scores must be exact.)
     """
     deduped = deduplicate(bronze_df, spec.dedup_key, SILVER_SURVIVOR)
     if observations and "deduplicated" in observations:
@@ -87,11 +87,7 @@ def silver_steps(bronze_df: DataFrame, at: datetime, spec: ReadingSpec = DEFAULT
     complete = drop_incomplete(deduped, spec.dedup_key)
     if observations and "complete" in observations:
         complete = complete.observe(observations["complete"], F.count(F.lit(1)).alias("rows"))
-    if materialized and stats is None:
-        fitted = Observation("clean_row_stats")
-        complete = materialize(complete.observe(fitted, *column_stat_exprs(spec.measures)))
-        stats = stats_from_row(fitted.get, spec.measures)
-    elif materialized:
+    if materialized:
         complete = materialize(complete)
     stats = stats if stats is not None else fit_column_stats(complete, spec.measures)
     derived = standardize(complete, spec.measures, stats, spec.z_suffix)

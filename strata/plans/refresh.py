@@ -58,7 +58,8 @@ def write_bronze(spark: SparkSession, raw: DataFrame, run: Refinery) -> str:
 def write_silver(spark: SparkSession, run: Refinery) -> str:
     """Clean bronze into silver.  Logs the NULL profile of bronze before cleaning and the row counts
     after deduplication and after the NULL filter; all three are observed while the clean rows are
-    computed, so they cost no extra pass."""
+    computed, so they cost no extra pass.  They are diagnostics: observed metrics of a stage re-run
+    after a lost executor can count some rows twice, so nothing downstream depends on them."""
     profile = Observation("null_profile")
     cols = run.spec.dedup_key
     source = read_table(spark, run.table("bronze")).observe(
