@@ -27,7 +27,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     if spark.conf.get("spark.checkpoint.dir", None):
-        return df.checkpoint(eager=True)
+        try:
+            return df.checkpoint(eager=True)
+        except Exception as exc:
+            # The setting was given after the context started, so the context has no folder.
+            if "checkpoint directory" not in str(exc).lower():
+                raise
     path = new_folder(spark, "materialized")
     df.write.parquet(path)
     return spark.read.parquet(path)
