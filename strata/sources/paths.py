@@ -39,5 +39,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet table `name` stored in `folder`."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table `name` stored in `folder` (a distributed scan that keeps every row)."""
+    from strata.sources.tables import ingest
+
+    return ingest(spark, f"{folder.rstrip('/')}/{name}.parquet", format="parquet")
