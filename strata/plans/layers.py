@@ -12,7 +12,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.columns import safe_divide
 from strata.operators.clean import (Order, conform, decode_labels, deduplicate, drop_incomplete, select_features,
                                    sort_rows, stamp_lineage)
 from strata.operators.features import (add_interactions, add_products, add_ratios, add_record_id, add_total,
@@ -151,9 +150,3 @@ def gold_features(silver_df: DataFrame, at: datetime, spec: ReadingSpec = DEFAUL
     df = stamp_lineage(df, _gold_processed_timestamp=at, _feature_engineering_version=spec.feature_version,
                        _is_ml_ready=True)
     return select_features(df, feature_groups(spec))
-
-
-def areas_and_ratios(df: DataFrame, spec: ReadingSpec = DEFAULT_SPEC) -> DataFrame:
-    """Areas and sepal-to-petal ratios of each row (ratios NULL on a zero denominator)."""
-    return df.withColumns({**{o: F.col(a) * F.col(b) for o, a, b in spec.products},
-                           **{o: safe_divide(a, b) for o, a, b in spec.ratios}})
