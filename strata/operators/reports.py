@@ -189,3 +189,35 @@ def monthly_psi(silver: DataFrame, measures: Sequence[str], width: float = 0.5,
                  .groupBy("month", "column_name").agg(F.first("rows").alias("rows"), F.sum("__d").alias("__d")))
     return join_small(per_month, base, ["column_name"]).select(
         "month", "column_name", F.col("rows").cast("bigint"), (F.col("__d") + F.col("__base")).alias("psi"))
+
+
+def reporting_gaps(readings: DataFrame, sites: DataFrame, start: datetime, end: datetime,
+                   time_col: str = "ingested_at") -> DataFrame:
+    """Per active site, the whole UTC hours of [start, end) with and without any arriving reading.
+
+    Readings are first reduced to distinct (site, hour) pairs, so the window that finds
+    the silences runs over at most one row per hour of the period for each site,
+    however many readings a busy site sends.  Output: site_code, hours_with_readings,
+    silent_hours, longest_silence_hours (counting the stretches before the first and
+    after the last reporting hour) and last_reporting_hour.
+    """
+    micros_per_hour = 3_600 * MICROS_PER_SECOND
+    start_us = int(start.timestamp()) * MICROS_PER_SECOND
+    total = int((end - start).total_seconds() // 3_600)
+    t = F.unix_micros(time_col)
+    hour = F.floor((t - F.lit(start_us)) / F.lit(micros_per_hour)).cast("bigint")
+    hours = (readings.filter((t >= F.lit(start_us)) & (t < F.lit(start_us + total * micros_per_hour)))
+             .select(site_key("site_code").alias("site_code"), hour.alias("hour")).distinct())
+    w = Window.partitionBy("site_code").orderBy("hour")
+    gaps = hours.withColumn("gap", F.col("hour") - F.coalesce(F.lag("hour").over(w), F.lit(-1)) - 1)
+    per_site = gaps.groupBy("site_code").agg(F.count(F.lit(1)).alias("hours_with_readings"),
+                                             F.max("gap").alias("__inner"), F.max("hour").alias("__last"))
+    active = sites.filter(F.col("active")).select("site_code")
+    joined = join_small(active, per_site, ["site_code"])
+    with_hours = F.coalesce(F.col("hours_with_readings"), F.lit(0)).cast("bigint")
+    tail = F.lit(total) - F.col("__last") - 1
+    longest = F.coalesce(F.greatest(F.col("__inner"), tail), F.lit(total)).cast("bigint")
+    last_hour = F.timestamp_micros(F.lit(start_us) + F.col("__last") * F.lit(micros_per_hour))
+    return joined.select("site_code", with_hours.alias("hours_with_readings"),
+                         (F.lit(total) - with_hours).alias("silent_hours"), longest.alias("longest_silence_hours"),
+                         last_hour.alias("last_reporting_hour"))

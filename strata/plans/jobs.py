@@ -272,6 +272,16 @@ def site_freshness(spark: SparkSession, folder: str, as_of: datetime = FRESHNESS
     return reports.site_freshness(readings(spark, folder), read_source(spark, folder, "sites"), as_of)
 
 
+# The measuring period of the readings, [start, end) in UTC.
+PERIOD = (datetime(2026, 1, 1, tzinfo=timezone.utc), datetime(2027, 1, 1, tzinfo=timezone.utc))
+
+
+def site_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per active site, the hours of the measuring period with and without arriving readings, and the
+    longest silence: a quiet site or a broken instrument."""
+    return reports.reporting_gaps(readings(spark, folder), read_source(spark, folder, "sites"), *PERIOD)
+
+
 def unit_slip_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Raw values 5 to 20 times their species' median: likely entered in millimetres."""
     return reports.unit_slips(decoded_readings(spark, folder), silver_rows(spark, folder), SPEC.measures)
