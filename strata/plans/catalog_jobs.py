@@ -17,8 +17,8 @@ from strata.operators.clean import decode_labels
 from strata.plans import descriptions as D
 from strata.plans.jobs import bronze_rows, readings, reading_files
 from strata.plans.layers import bronze_columns
-from strata.plans.refresh import (Refinery, prepare_namespace, run_pipeline, write_bronze, write_features,
-                                  write_silver, write_summary)
+from strata.plans.refresh import (Refinery, append_run_log, prepare_namespace, run_pipeline, write_bronze,
+                                  write_features, write_silver, write_summary)
 from strata.sources import csv_files
 from strata.sources.export import export_by_date, read_export
 from strata.sources.incremental import append_increment, read_increments
@@ -76,6 +76,15 @@ def full_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     return run_pipeline(spark, readings(spark, folder), run)
 
 
+def refresh_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the full refresh with its run log; returns the log rows this run appended (without the run id)."""
+    run = refinery(spark)
+    log_table = f"{run.namespace}.refresh_log"
+    audit = run_pipeline(spark, readings(spark, folder), run)
+    run_id = append_run_log(audit, run, log_table)
+    return read_table(spark, log_table).filter(F.col("run_id") == run_id).drop("run_id")
+
+
 def audit_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the four tables and re-read each one: row count, column count and schema."""
     run = refinery(spark)

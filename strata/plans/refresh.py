@@ -8,6 +8,7 @@ audits it.  The first failing step raises and later steps do not run.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -100,14 +101,29 @@ def _log_audit(spark: SparkSession, name: str) -> None:
         log.info("audit %s", row.asDict())
 
 
-def run_pipeline(spark: SparkSession, raw: DataFrame, run: Refinery, location: str | None = None) -> DataFrame:
+def run_pipeline(spark: SparkSession, raw: DataFrame, run: Refinery, location: str | None = None,
+                 log_table: str | None = None) -> DataFrame:
     """Full refresh in order (bronze, silver, summary, features); returns the audit of the four tables.
 
-    A failing step raises at once, so later steps never run on a stale input.
+    A failing step raises at once, so later steps never run on a stale input.  With
+    `log_table`, a successful run appends its audit rows, its run time and a run id to
+    that table, a history of every refresh.
     """
     prepare_namespace(spark, run.namespace, location)
     write_bronze(spark, raw, run)
     write_silver(spark, run)
     write_summary(spark, run)
     write_features(spark, run)
-    return audit_tables(spark, run.tables)
+    audit = audit_tables(spark, run.tables)
+    if log_table:
+        append_run_log(audit, run, log_table)
+    return audit
+
+
+def append_run_log(audit: DataFrame, run: Refinery, log_table: str) -> str:
+    """Append one row per written table, with the run time and a fresh run id; returns the run id."""
+    run_id = uuid.uuid4().hex
+    rows = audit.select(F.lit(run_id).alias("run_id"), F.lit(run.at).alias("run_at"), "table_name", "row_count",
+                        "column_count", "schema")
+    rows.write.format(run.format).mode("append").saveAsTable(log_table)
+    return run_id
