@@ -183,3 +183,24 @@ def test_silver_losses_account_for_every_dropped_row(spark, medium):
     dropped = losses.agg(F.sum("dropped_rows")).first()[0]
     assert dropped == jobs.bronze_rows(spark, medium).count() - jobs.silver_rows(spark, medium).count()
     assert losses.filter(F.col("reason") == "duplicate").filter(F.col("kept_reading_id").isNull()).count() == 0
+
+
+def test_full_refresh_writes_four_tables_and_logs_each_run(spark):
+    import os
+    import tempfile
+    import uuid
+
+    from strata.plans.refresh import Refinery, run_pipeline
+
+    namespace = f"spark_catalog.r_{uuid.uuid4().hex[:8]}"
+    location = os.path.join(tempfile.mkdtemp(prefix="strata-refresh-"), "db")
+    run = Refinery(namespace, AT)
+    log = f"{namespace}.refresh_log"
+    first = {r["table_name"]: r["row_count"] for r in
+             run_pipeline(spark, raw_frame(spark, GOLDEN), run, location, log_table=log).collect()}
+    assert first == {f"{namespace}.bronze_readings": 9, f"{namespace}.silver_readings": 6,
+                     f"{namespace}.gold_species_summary": 3, f"{namespace}.gold_reading_features": 6}
+    run_pipeline(spark, raw_frame(spark, GOLDEN[:5]), run, location, log_table=log)
+    history = spark.table(log)
+    assert history.count() == 8 and history.select("run_id").distinct().count() == 2
+    assert spark.table(f"{namespace}.silver_readings").count() == 5
