@@ -112,3 +112,33 @@ def test_approx_distinct_within_five_percent(spark, medium):
     for r in jobs.approx_distinct_readings_per_site(spark, medium).collect():
         e = exact[r["site_code"]]
         assert r["distinct_readings"] == e if e < 100 else math.isclose(r["distinct_readings"], e, rel_tol=0.05)
+
+
+def test_nearest_centroid_jobs_match_the_expected_sql_on_clean_readings(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from strata.plans.sql import expected_sql
+    from tests.oracle import assert_same_rows, duckdb_rows
+
+    # Readings made up for the test: three species around distinct centres, every
+    # measure finite, so the whole-table z-scores are finite too.
+    rng = np.random.default_rng(5)
+    centres = [(5.0, 3.4, 1.5, 0.2), (5.9, 2.8, 4.3, 1.3), (6.6, 3.0, 5.6, 2.0)]
+    at = datetime(2026, 5, 1, tzinfo=timezone.utc)
+    rows = []
+    for code, centre in enumerate(centres):
+        for p in rng.normal(centre, 0.3, size=(60, 4)):
+            rid = len(rows) + 1
+            rows.append((rid, 1, "AB-0001", *[round(float(x), 2) for x in p], code, None, at, at, "lab_scanner", "1.0",
+                         None))
+    schema = ("reading_id long, batch_id long, site_code string, sepal_length_cm double, sepal_width_cm double, "
+              "petal_length_cm double, petal_width_cm double, target long, species_label string, "
+              "measured_at timestamp, ingested_at timestamp, source string, source_version string, notes string")
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/flower_readings.parquet")
+    for name in ("nearest_centroid_classifier", "centroid_classifier_confusion", "species_feature_centroids"):
+        df = getattr(jobs, name)(spark, folder)
+        cols, expected = duckdb_rows(folder, expected_sql(name))
+        got = df.collect()
+        assert got and df.columns == cols
+        assert_same_rows(got, expected, cols)
