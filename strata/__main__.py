@@ -3,6 +3,7 @@
     python -m strata list
     python -m strata run JOB --tables FOLDER [--show 20] [--output PATH]
     python -m strata refresh --tables FOLDER --namespace spark_catalog.refinery [--at ISO-TIME] [--format parquet]
+                             [--log-table spark_catalog.refinery.refresh_log]
 
 The Spark session comes from the environment (spark-submit, cluster defaults).
 """
@@ -29,6 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--namespace", required=True)
     refresh.add_argument("--at", help="run time, ISO 8601 with offset; default now")
     refresh.add_argument("--format", default="parquet")
+    refresh.add_argument("--log-table", help="append each run's audit rows to this table")
     args = parser.parse_args(argv)
 
     from strata.plans.registry import JOBS
@@ -50,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
 
         at = datetime.fromisoformat(args.at) if args.at else datetime.now().astimezone()
         run_pipeline(spark, read_source(spark, args.tables, "flower_readings"),
-                     Refinery(args.namespace, at, args.format)).show(truncate=False)
+                     Refinery(args.namespace, at, args.format), log_table=args.log_table).show(truncate=False)
 
 
 if __name__ == "__main__":
