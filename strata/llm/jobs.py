@@ -3,14 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.llm.credentials import find_credentials
+from strata.llm.mixing import Mixture, mix_documents
+from strata.llm.near_duplicates import find_near_duplicates
+from strata.llm.nearest import top_k
 from strata.llm.packing import pack_documents
+from strata.llm.passages import find_passages
+from strata.llm.personal_data import find_personal_data
+from strata.llm.quality import judge_quality
 from strata.llm.token_counts import count_tokens
 from strata.llm.tokenizing import tokenizer_file
 from strata.sources.paths import read_source
 
 TOKEN_LIMIT = 512
 SEQUENCE_TOKENS = 2048
+NEIGHBOURS = 20
+# Every twentieth vector is a query against all others.
+QUERY_STEP = 20
+# Domains of the labelled documents and their shares of the tokens to train on.  Good documents
+# are never left out.
+MIXTURE = Mixture({"good": 0.97, "poor": 0.02, "toxic": 0.01}, always=("good",))
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,3 +36,47 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens."""
     return pack_documents(read_source(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"),
                           SEQUENCE_TOKENS)
+
+
+def leaked_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials found in every document."""
+    return find_credentials(read_source(spark, folder, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document and whether to keep it."""
+    return judge_quality(read_source(spark, folder, "documents"), read_source(spark, folder, "labels"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document."""
+    return find_personal_data(read_source(spark, folder, "documents"))
+
+
+def labelled_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """The domain of every labelled document: toxic, else poor or good by its quality."""
+    return read_source(spark, folder, "labels").select(
+        "doc_id", F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor")
+        .when(F.col("quality") == 1, "good").alias("domain"))
+
+
+def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use every document so that good, poor and toxic text reach their target shares."""
+    return mix_documents(read_source(spark, folder, "documents"), labelled_domains(spark, folder), MIXTURE,
+                         tokenizer_file("byte_bpe_50k.json"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its class of near-duplicates."""
+    return find_near_duplicates(read_source(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share."""
+    return find_passages(read_source(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors most similar to each query vector."""
+    vectors = read_source(spark, folder, "embeddings")
+    return top_k(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0), NEIGHBOURS)
