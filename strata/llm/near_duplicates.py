@@ -133,9 +133,9 @@ def link_texts(sketched: DataFrame, docs: DataFrame, text_column: str, least: fl
     """Links (`a`, `b`) between different texts that are near-duplicates.
 
     Texts sharing a bucket are candidates.  Instead of all pairs of a bucket, each text meets
-    the bucket's most central text, the one with the most company over all its buckets; those
-    not alike to it meet the next central ones.  Up to `CENTRAL` texts, that leaves out only
-    pairs which are both linked to the central text already.
+    the bucket's most central text, the one with the most company over all its buckets.  After
+    that it meets those of the next central ones that are not in its class yet.  Up to `CENTRAL`
+    texts, this leaves out only pairs whose texts are in one class already.
     """
     buckets = sketched.groupBy("key").agg(F.any_value("buckets").alias("buckets")).select(
         "key", F.explode("buckets").alias("bucket"))
@@ -152,10 +152,14 @@ def link_texts(sketched: DataFrame, docs: DataFrame, text_column: str, least: fl
         .join(company.select("key"), "key", "left_semi").dropDuplicates(["key"]))
 
     asked = members.select("bucket", F.col("key").alias("a"))
-    first = asked.join(central.where("rank = 1"), "bucket").where("a <> b")
+    first = asked.join(central.where("rank = 1").select("bucket", "b"), "bucket").where("a <> b")
     links = materialize(verify(first.select("a", "b").distinct(), texts, least))
-    open_ = first.join(links, ["a", "b"], "left_anti").select("bucket", "a")
-    more = (open_.join(central.where("rank > 1"), "bucket").where("a <> b")
+    classes = materialize(connected_components(links))
+    asked, others = (df.join(classes.select(F.col("node").alias(side), F.col("component").alias(f"class_{side}")), side, "left")
+                     .withColumn(f"class_{side}", F.coalesce(f"class_{side}", side))
+                     for df, side in ((asked, "a"), (central.where("rank > 1").select("bucket", "b"), "b")))
+    # Texts that are in one class already need no further link.
+    more = (asked.join(others, (asked["bucket"] == others["bucket"]) & (F.col("class_a") != F.col("class_b")))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     return links.union(materialize(verify(more, texts, least)))
 
