@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,16 +118,17 @@ def sketch_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame
 
 
 def verify(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs (`a`, `b`) whose texts align with at least the given similarity."""
+    """The pairs (`a`, `b`) whose texts align with at least the given similarity, and that `similarity`."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alike = [aligned_similarity(labelled_shingles(a.as_py()), remembered_shingles(b.as_py()), least) > 0
-                     for a, b in zip(batch.column(2), batch.column(3))]
-            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+            alike = pa.array([aligned_similarity(labelled_shingles(a.as_py()), remembered_shingles(b.as_py()), least)
+                              for a, b in zip(batch.column(2), batch.column(3))], pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], alike], names=["a", "b", "similarity"]).filter(
+                pc.greater(alike, 0))
 
     return (pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary"))
+            .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary, similarity double"))
 
 
 def link_texts(sketched: DataFrame, docs: DataFrame, text_column: str, least: float) -> DataFrame:
@@ -151,17 +153,26 @@ def link_texts(sketched: DataFrame, docs: DataFrame, text_column: str, least: fl
         docs.select(text_key(text_column).alias("key"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
         .join(company.select("key"), "key", "left_semi").dropDuplicates(["key"]))
 
-    asked = members.select("bucket", F.col("key").alias("a"))
-    first = asked.join(central.where("rank = 1").select("bucket", "b"), "bucket").where("a <> b")
-    links = materialize(verify(first.select("a", "b").distinct(), texts, least))
+    leaders = central.where("rank = 1").select("bucket", F.col("b").alias("leader"))
+    asked = members.select("bucket", F.col("key").alias("a")).join(leaders, "bucket")
+    # Measured down to twice the distance of a link, for what follows from it.
+    far = 2 * least - 1
+    measured = materialize(verify(asked.select("a", F.col("leader").alias("b")).where("a <> b").distinct(), texts, far))
+    links = measured.where(F.col("similarity") >= least).select("a", "b")
     classes = materialize(connected_components(links))
-    asked, others = (df.join(classes.select(F.col("node").alias(side), F.col("component").alias(f"class_{side}")), side, "left")
-                     .withColumn(f"class_{side}", F.coalesce(f"class_{side}", side))
-                     for df, side in ((asked, "a"), (central.where("rank > 1").select("bucket", "b"), "b")))
-    # Texts that are in one class already need no further link.
-    more = (asked.join(others, (asked["bucket"] == others["bucket"]) & (F.col("class_a") != F.col("class_b")))
+    placed = materialize(
+        asked.join(measured.withColumnRenamed("b", "leader"), ["a", "leader"], "left")
+        .join(classes.withColumnRenamed("node", "a"), "a", "left")
+        .select("bucket", "a", F.coalesce("component", "a").alias("class"),
+                F.when(F.col("a") == F.col("leader"), 1.0).otherwise(F.coalesce("similarity", F.lit(far))).alias("near")))
+    others = central.where("rank > 1").join(placed.withColumnRenamed("a", "b"), ["bucket", "b"]).select(
+        "bucket", "b", F.col("class").alias("class_b"), F.col("near").alias("near_b"))
+    # One minus similarity is a metric: texts whose distances from the leader differ by more than
+    # a link allows are not alike.  Texts in one class already need no further link.
+    more = (placed.join(others, (placed["bucket"] == others["bucket"]) & (F.col("class") != F.col("class_b"))
+                        & (F.abs(F.col("near") - F.col("near_b")) <= 1 - least + 1e-9))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return links.union(materialize(verify(more, texts, least)))
+    return links.union(materialize(verify(more, texts, least).select("a", "b")))
 
 
 def find_near_duplicates(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_id",
