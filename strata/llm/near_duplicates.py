@@ -20,8 +20,8 @@ SHINGLE_WORDS = 5
 # samples miss them about once in 100,000 pairs.
 SAMPLES = 16
 SAMPLED = 3
-# In a bucket of more texts, a text is compared with this many of the most central ones.
-CENTRAL = 16
+# Texts with the same leader are compared with this many of the most central ones among them.
+CENTRAL = 32
 SEEDS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64) * FACTOR)
 
 
@@ -135,9 +135,9 @@ def link_texts(sketched: DataFrame, docs: DataFrame, text_column: str, least: fl
     """Links (`a`, `b`) between different texts that are near-duplicates.
 
     Texts sharing a bucket are candidates.  Instead of all pairs of a bucket, each text meets
-    the bucket's most central text, the one with the most company over all its buckets.  After
-    that it meets those of the next central ones that are not in its class yet.  Up to `CENTRAL`
-    texts, this leaves out only pairs whose texts are in one class already.
+    the bucket's leader, the text with the most company over all its buckets.  After that it
+    meets the next central texts that have the same leader and are not in its class yet.  Up to
+    `CENTRAL` texts, this leaves out only pairs whose texts are in one class already.
     """
     buckets = sketched.groupBy("key").agg(F.any_value("buckets").alias("buckets")).select(
         "key", F.explode("buckets").alias("bucket"))
@@ -145,31 +145,31 @@ def link_texts(sketched: DataFrame, docs: DataFrame, text_column: str, least: fl
     crowded = buckets.join(crowds, "bucket")
     company = crowded.groupBy("key").agg(F.sum("n").alias("company"))
     members = materialize(crowded.select("bucket", "key").join(company, "key"))
-    central_first = Window.partitionBy("bucket").orderBy(F.desc("company"), "key")
-    central = materialize(members.withColumn("rank", F.row_number().over(central_first)).where(F.col("rank") <= CENTRAL)
-                          .select("bucket", F.col("key").alias("b"), "rank"))
     # Copies of one text share a key; any of them can stand for all.
     texts = materialize(
         docs.select(text_key(text_column).alias("key"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
         .join(company.select("key"), "key", "left_semi").dropDuplicates(["key"]))
 
-    leaders = central.where("rank = 1").select("bucket", F.col("b").alias("leader"))
-    asked = members.select("bucket", F.col("key").alias("a")).join(leaders, "bucket")
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("company", "key"))["key"].alias("leader"))
+    asked = materialize(members.withColumnRenamed("key", "a").join(leaders, "bucket")
+                        .select("a", "leader", "company").distinct())
     # Measured down to twice the distance of a link, for what follows from it.
     far = 2 * least - 1
-    measured = materialize(verify(asked.select("a", F.col("leader").alias("b")).where("a <> b").distinct(), texts, far))
+    measured = materialize(verify(asked.select("a", F.col("leader").alias("b")).where("a <> b"), texts, far))
     links = measured.where(F.col("similarity") >= least).select("a", "b")
     classes = materialize(connected_components(links))
     placed = materialize(
         asked.join(measured.withColumnRenamed("b", "leader"), ["a", "leader"], "left")
         .join(classes.withColumnRenamed("node", "a"), "a", "left")
-        .select("bucket", "a", F.coalesce("component", "a").alias("class"),
+        .select("leader", "a", "company", F.coalesce("component", "a").alias("class"),
                 F.when(F.col("a") == F.col("leader"), 1.0).otherwise(F.coalesce("similarity", F.lit(far))).alias("near")))
-    others = central.where("rank > 1").join(placed.withColumnRenamed("a", "b"), ["bucket", "b"]).select(
-        "bucket", "b", F.col("class").alias("class_b"), F.col("near").alias("near_b"))
+    central_first = Window.partitionBy("leader").orderBy(F.desc("company"), "a")
+    others = (placed.withColumn("rank", F.row_number().over(central_first)).where(F.col("rank") <= CENTRAL)
+              .select("leader", F.col("a").alias("b"), F.col("class").alias("class_b"), F.col("near").alias("near_b"))
+              .where("b <> leader"))
     # One minus similarity is a metric: texts whose distances from the leader differ by more than
     # a link allows are not alike.  Texts in one class already need no further link.
-    more = (placed.join(others, (placed["bucket"] == others["bucket"]) & (F.col("class") != F.col("class_b"))
+    more = (placed.join(others, (placed["leader"] == others["leader"]) & (F.col("class") != F.col("class_b"))
                         & (F.abs(F.col("near") - F.col("near_b")) <= 1 - least + 1e-9))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     return links.union(materialize(verify(more, texts, least).select("a", "b")))
