@@ -94,7 +94,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return similarity if similarity >= least else 0.0
 
 
-@lru_cache(maxsize=16)
+@lru_cache(maxsize=64)
 def remembered_shingles(text: str) -> np.ndarray:
     return labelled_shingles(text)
 
@@ -121,13 +121,15 @@ def verify(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs (`a`, `b`) whose texts align with at least the given similarity, and that `similarity`."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alike = pa.array([aligned_similarity(labelled_shingles(a.as_py()), remembered_shingles(b.as_py()), least)
+            alike = pa.array([aligned_similarity(remembered_shingles(a.as_py()), remembered_shingles(b.as_py()), least)
                               for a, b in zip(batch.column(2), batch.column(3))], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], alike], names=["a", "b", "similarity"]).filter(
                 pc.greater(alike, 0))
 
-    return (pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
+    # The few central texts are `b`.  Joined first, their repeats lie side by side and compress well
+    # on the way to the second join.
+    return (pairs.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
+            .join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
             .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary, similarity double"))
 
 
@@ -171,7 +173,7 @@ def link_texts(sketched: DataFrame, docs: DataFrame, text_column: str, least: fl
     # a link allows are not alike.  Texts in one class already need no further link.
     more = (placed.join(others, (placed["leader"] == others["leader"]) & (F.col("class") != F.col("class_b"))
                         & (F.abs(F.col("near") - F.col("near_b")) <= 1 - least + 1e-9))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+            .select("a", "b").distinct())
     return links.union(materialize(verify(more, texts, least).select("a", "b")))
 
 
