@@ -46,7 +46,7 @@ TOLERANCE = 1e-3
 
 
 def text_terms(text_column: str):
-    return F.filter(F.split(F.lower(F.coalesce(F.col(text_column), F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(F.coalesce(F.col(text_column), F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
 def add_memberships(docs: DataFrame, labelled: DataFrame, domains: Sequence[str], id_column: str,
@@ -61,8 +61,8 @@ def add_memberships(docs: DataFrame, labelled: DataFrame, domains: Sequence[str]
     sample = (labelled.select(F.col(id_column).alias("_id"), number.cast("double").alias("_label"))
               .where("_label >= 0").dropDuplicates(["_id"]).orderBy(F.xxhash64("_id")).limit(TRAINING_ROWS))
     # Broadcast: the sample is limited to TRAINING_ROWS ids.
-    training = materialize(docs.select(F.col(id_column).alias("_id"), text_terms(text_column).alias("_terms"))
-                           .join(F.broadcast(sample), "_id").select("_terms", "_label"))
+    training = materialize(docs.select(F.col(id_column).alias("_id"), text_column).join(F.broadcast(sample), "_id")
+                           .select(text_terms(text_column).alias("_terms"), "_label"))
     if training.isEmpty():
         return docs.withColumn("membership", F.array(*[F.lit(1 / len(domains))] * len(domains)))
     model = Pipeline(stages=[

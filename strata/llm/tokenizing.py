@@ -20,7 +20,7 @@ SAFE_BOUNDARY = re.compile(r"(?<=\S)(?= )")
 SPACE_AFTER_SPACE = re.compile(r"\s ")
 
 ENCODE_BATCH_CHARS = 250_000
-REMEMBERED_CHARS = 8_000_000
+REMEMBERED_CHARS = 5_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -85,9 +85,9 @@ def id_bytes(encoding: Any) -> bytes:
     return np.array(encoding.ids, dtype="<u4").tobytes()
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def piece_encoder(path: str, keep: Callable[[Any], Any]) -> PieceEncoder:
-    """One encoder per tokenizer and task process."""
+    """The task process's encoder; another tokenizer takes its place, so that only one holds memory."""
     return PieceEncoder(path, keep)
 
 
