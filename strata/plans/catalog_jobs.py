@@ -156,7 +156,7 @@ def incremental_bronze_append(spark: SparkSession, folder: str) -> DataFrame:
     for cutoff, at in zip(INCREMENT_CUTOFFS, INCREMENT_RUN_TIMES):
         append_increment(spark, raw, "ingested_at", cutoff, target, log_path, shaped(at))
     append_increment(spark, raw, "ingested_at", INCREMENT_CUTOFFS[1], target, log_path, shaped(INCREMENT_RUN_TIMES[1]))
-    return read_increments(spark, target).select(*cols)
+    return read_increments(spark, target, log_path).select(*cols)
 
 
 def _bronze_with_arrival(rows: DataFrame, at: datetime, cols: list[str]) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from strata.functions.columns import decode, is_finite, site_key
 from strata.operators import models, quality, reports, stats, versions
 from strata.operators.clean import Order, conform, decode_labels_from_table, deduplicate, drop_incomplete
-from strata.operators.features import (add_interactions, add_record_id, add_total, one_hot, percentile_ranks,
-                                       standardize, standardize_within)
+from strata.operators.features import (add_interactions, add_record_id, add_total, fit_column_stats, one_hot,
+                                       percentile_ranks, standardize, standardize_within)
 from strata.operators.ranking import top_k_per_group
 from strata.plans.layers import bronze, gold_features, gold_summary, silver_schema, silver_steps
 from strata.sources import csv_files
@@ -407,30 +407,30 @@ def principal_components(spark: SparkSession, folder: str) -> DataFrame:
     return models.principal_components(spark, z_rows(spark, folder), SPEC.z_names)
 
 
-def finite_standardized(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver rows whose four measures are plausible, standardized with statistics of those rows.
-
-    A single NaN measure makes the whole-table z-scores of its column NaN, and a few
-    negative or tenfold values would each take a cluster of their own; clustering needs
-    usable coordinates, so it keeps rows whose measures pass the range checks (a number
-    above 0 and below 20) and standardizes over them.
-    """
-    rows = silver_rows(spark, folder)
+def plausible_measures():
+    """Whether all four measures pass the range checks (a number above 0 and below 20)."""
     checks = quality.reading_checks(SPEC.measures)
     plausible = F.lit(True)
     for m in SPEC.measures:
         plausible = plausible & checks[f"{m}_in_range"]
-    return standardize(rows.filter(plausible).drop(*SPEC.z_names), SPEC.measures)
+    return plausible
 
 
 def kmeans_measure_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Three clusters of the standardized measures, next to each row's species."""
-    return models.kmeans_clusters(finite_standardized(spark, folder), SPEC.z_names,
-                                  ["reading_id", SPEC.label, *SPEC.z_names])
+    """Three clusters of the standardized measures, next to each row's species.
+
+    A single NaN makes a column's whole-table z-scores NaN, and a few tenfold values would each
+    take a cluster of their own, so statistics and clusters are fitted on plausible rows.  Every
+    silver row is returned; rows with a NaN measure have no cluster.
+    """
+    rows = silver_rows(spark, folder).drop(*SPEC.z_names)
+    scored = standardize(rows, SPEC.measures, fit_column_stats(rows.filter(plausible_measures()), SPEC.measures))
+    return models.kmeans_clusters(scored, SPEC.z_names, ["reading_id", SPEC.label, *SPEC.z_names],
+                                  typical=plausible_measures())
 
 
 def kmeans_cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Size and species mix of each of the three k-means clusters."""
+    """Size and species mix of each of the three k-means clusters, and of the rows without one."""
     return models.cluster_profile(kmeans_measure_clusters(spark, folder), SPEC.label, SPEC.species)
 
 

@@ -18,6 +18,12 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists, in any storage Spark can read."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into durable storage and continue from there, cutting its lineage.
 

@@ -24,14 +24,14 @@ def spark():
     from pyspark.sql import SparkSession
 
     scratch = tempfile.mkdtemp(prefix="strata-tests-")
+    # Task processes import the library too.
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [str(ROOT), os.environ.get("PYTHONPATH")]))
     builder = (SparkSession.builder.master("local[4]").appName("strata-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse")))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

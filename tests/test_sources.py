@@ -144,10 +144,24 @@ def test_incremental_append_is_exactly_once(spark):
     assert append_increment(spark, rows, "at", c2, target, log_path)
     assert not append_increment(spark, rows, "at", c2, target, log_path)
     assert not append_increment(spark, rows, "at", c1, target, log_path)
-    got = sorted(r["id"] for r in read_increments(spark, target).collect())
+    got = sorted(r["id"] for r in read_increments(spark, target, log_path).collect())
     assert got == [0, 0, 1, 2, 3]
 
 
+def test_increment_stopped_before_its_log_entry_is_not_doubled(spark):
+    base = tempfile.mkdtemp(prefix="strata-inc-")
+    target, log_path = os.path.join(base, "rows"), os.path.join(base, "log")
+    rows = spark.createDataFrame([(m, datetime(2026, m, 15, tzinfo=timezone.utc)) for m in range(1, 6)],
+                                 "id long, at timestamp")
+    assert append_increment(spark, rows, "at", datetime(2026, 2, 1, tzinfo=timezone.utc), target, log_path)
+    # The second run wrote its rows to a log that is lost; the next one has a later cutoff.
+    lost = os.path.join(base, "lost")
+    spark.read.parquet(log_path).write.parquet(lost)
+    assert append_increment(spark, rows, "at", datetime(2026, 4, 1, tzinfo=timezone.utc), target, lost)
+    assert append_increment(spark, rows, "at", datetime(2026, 5, 1, tzinfo=timezone.utc), target, log_path)
+    assert sorted(r["id"] for r in read_increments(spark, target, log_path).collect()) == [1, 2, 3, 4]
+
+
 def test_date_export_round_trip_and_pruning(spark, capsys):
     path = os.path.join(tempfile.mkdtemp(prefix="strata-exp-"), "out")
     rows = spark.createDataFrame(
