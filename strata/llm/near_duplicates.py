@@ -20,8 +20,10 @@ SHINGLE_WORDS = 5
 # samples miss them about once in 100,000 pairs.
 SAMPLES = 16
 SAMPLED = 3
-# Texts with the same leader are compared with this many of the most central ones among them.
-CENTRAL = 32
+# An outline holds one byte for each of so many parts of the hash range.
+OUTLINE = 512
+# Outlines are compared in blocks of about this many texts.
+BLOCK = 512
 SEEDS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64) * FACTOR)
 
 
@@ -58,6 +60,31 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return mix(buckets).view(np.int64)
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """A byte of the smallest shingle hash in each part of the hash range, 0 where there is none."""
+    values = np.sort(mix(shingles ^ FACTOR))
+    part = (values >> np.uint64(55)).astype(np.int64)
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    drawn = np.zeros(OUTLINE, dtype=np.uint8)
+    drawn[part[first]] = values[first] % np.uint64(255) + np.uint64(1)
+    return drawn.tobytes()
+
+
+def maybe_alike(one: np.ndarray, others: np.ndarray, least: float) -> np.ndarray:
+    """Which outlines leave it possible that the texts have the given similarity.
+
+    The share of equal bytes estimates the share of common shingles, which is never below the
+    aligned similarity.  An outline holds most shingles of a short text and a sample of a long
+    one; three standard deviations of that sampling are allowed for, and one byte.
+    """
+    drawn = np.maximum(((one | others) > 0).sum(axis=1), 1)
+    equal = ((one == others) & (one > 0)).sum(axis=1)
+    # As many shingles fill this many parts on average.
+    shingles = -OUTLINE * np.log1p(-np.minimum(drawn, OUTLINE - 0.5) / OUTLINE)
+    deviation = (least * (1 - least) / drawn * (1 - drawn / np.maximum(shingles, drawn))) ** 0.5
+    return equal / drawn >= least - 3 * deviation - 1 / drawn
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """Shared shingles in order over all shingles of two texts, or 0.0 if that is below `least`.
 
@@ -104,17 +131,22 @@ def text_key(text_column: str) -> Column:
 
 
 def sketch_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One row per document: `id`, `key` (a digest of the text) and `buckets`, its sketch."""
+    """One row per document: `id`, `key` (a digest of the text), `buckets` (its sketch) and `outline`."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            buckets = [sketch(labelled_shingles(text.as_py())) for text in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1),
-                                              pa.array(buckets, pa.list_(pa.int64()))], names=["id", "key", "buckets"])
+            buckets, outlines = [], []
+            for text in batch.column(2):
+                shingles = labelled_shingles(text.as_py())
+                buckets.append(sketch(shingles))
+                outlines.append(outline(shingles))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(buckets, pa.list_(pa.int64())), pa.array(outlines, pa.binary())],
+                names=["id", "key", "buckets", "outline"])
 
     texts = docs.select(F.col(id_column).alias("id"), text_key(text_column).alias("key"),
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(compute, f"id {id_type}, key binary, buckets array<bigint>")
+    return texts.mapInArrow(compute, f"id {id_type}, key binary, buckets array<bigint>, outline binary")
 
 
 def verify(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -133,13 +165,54 @@ def verify(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
             .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary, similarity double"))
 
 
+def compare_outlines(placed: DataFrame, least: float) -> DataFrame:
+    """Pairs (`a`, `b`) of texts with one leader that are in different classes and may be alike.
+
+    `placed` has `leader`, `a`, `class`, `near` (similarity to the leader) and `outline`.  The texts
+    of a leader are dealt into blocks by hash, and every two blocks meet in one row, so that
+    all pairs are looked at, but only possible links leave the task.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found_a, found_b = [], []
+            for low, high, texts in zip(*(column.to_pylist() for column in batch.columns)):
+                keys = [t["a"] for t in texts]
+                drawn = np.frombuffer(b"".join(t["outline"] for t in texts), dtype=np.uint8).reshape(-1, OUTLINE)
+                near = np.array([t["near"] for t in texts])
+                named: dict[bytes, int] = {}
+                group = np.array([named.setdefault(t["class"], len(named)) for t in texts])
+                block = np.array([t["block"] for t in texts])
+                for i in np.flatnonzero(block == low):
+                    # One minus similarity is a metric: texts whose distances from the leader differ by
+                    # more than a link allows are not alike.
+                    open_pairs = (block == high) & (group != group[i]) & (np.abs(near - near[i]) <= 1 - least + 1e-9)
+                    if low == high:
+                        open_pairs[:i] = False
+                    others = np.flatnonzero(open_pairs)
+                    for j in others[maybe_alike(drawn[i], drawn[others], least)]:
+                        found_a.append(max(keys[i], keys[j]))
+                        found_b.append(min(keys[i], keys[j]))
+            yield pa.RecordBatch.from_arrays([pa.array(found_a, pa.binary()), pa.array(found_b, pa.binary())],
+                                             names=["a", "b"])
+
+    # Where all texts are in one class there is nothing left to find.
+    sizes = placed.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.min("class").alias("least_class"),
+                                         F.max("class").alias("most_class")).where("least_class <> most_class")
+    dealt = placed.join(sizes.select("leader", "blocks"), "leader").withColumn("block", F.pmod(F.xxhash64("a"), "blocks"))
+    meeting = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return (dealt.withColumn("other", meeting)
+            .groupBy("leader", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+            .agg(F.collect_list(F.struct("a", "class", "near", "block", "outline")).alias("texts"))
+            .select("low", "high", "texts").mapInArrow(compare, "a binary, b binary").distinct())
+
+
 def link_texts(sketched: DataFrame, docs: DataFrame, text_column: str, least: float) -> DataFrame:
     """Links (`a`, `b`) between different texts that are near-duplicates.
 
-    Texts sharing a bucket are candidates.  Instead of all pairs of a bucket, each text meets
-    the bucket's leader, the text with the most company over all its buckets.  After that it
-    meets the next central texts that have the same leader and are not in its class yet.  Up to
-    `CENTRAL` texts, this leaves out only pairs whose texts are in one class already.
+    Texts sharing a bucket are candidates.  Each text first meets the bucket's leader, the text
+    with the most company over all its buckets, which joins most groups of copies into one
+    class.  After that, texts with the same leader that are not in one class yet are compared
+    by their outlines, and aligned where these allow a link.
     """
     buckets = sketched.groupBy("key").agg(F.any_value("buckets").alias("buckets")).select(
         "key", F.explode("buckets").alias("bucket"))
@@ -154,26 +227,19 @@ def link_texts(sketched: DataFrame, docs: DataFrame, text_column: str, least: fl
 
     leaders = members.groupBy("bucket").agg(F.max(F.struct("company", "key"))["key"].alias("leader"))
     asked = materialize(members.withColumnRenamed("key", "a").join(leaders, "bucket")
-                        .select("a", "leader", "company").distinct())
+                        .select("a", "leader").distinct())
     # Measured down to twice the distance of a link, for what follows from it.
     far = 2 * least - 1
     measured = materialize(verify(asked.select("a", F.col("leader").alias("b")).where("a <> b"), texts, far))
     links = measured.where(F.col("similarity") >= least).select("a", "b")
     classes = materialize(connected_components(links))
+    outlines = sketched.groupBy("key").agg(F.any_value("outline").alias("outline")).withColumnRenamed("key", "a")
     placed = materialize(
         asked.join(measured.withColumnRenamed("b", "leader"), ["a", "leader"], "left")
-        .join(classes.withColumnRenamed("node", "a"), "a", "left")
-        .select("leader", "a", "company", F.coalesce("component", "a").alias("class"),
+        .join(classes.withColumnRenamed("node", "a"), "a", "left").join(outlines, "a")
+        .select("leader", "a", "outline", F.coalesce("component", "a").alias("class"),
                 F.when(F.col("a") == F.col("leader"), 1.0).otherwise(F.coalesce("similarity", F.lit(far))).alias("near")))
-    central_first = Window.partitionBy("leader").orderBy(F.desc("company"), "a")
-    others = (placed.withColumn("rank", F.row_number().over(central_first)).where(F.col("rank") <= CENTRAL)
-              .select("leader", F.col("a").alias("b"), F.col("class").alias("class_b"), F.col("near").alias("near_b"))
-              .where("b <> leader"))
-    # One minus similarity is a metric: texts whose distances from the leader differ by more than
-    # a link allows are not alike.  Texts in one class already need no further link.
-    more = (placed.join(others, (placed["leader"] == others["leader"]) & (F.col("class") != F.col("class_b"))
-                        & (F.abs(F.col("near") - F.col("near_b")) <= 1 - least + 1e-9))
-            .select("a", "b").distinct())
+    more = materialize(compare_outlines(placed, least))
     return links.union(materialize(verify(more, texts, least).select("a", "b")))
 
 
