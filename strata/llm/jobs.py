@@ -63,7 +63,7 @@ def labelled_domains(spark: SparkSession, folder: str) -> DataFrame:
 def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use every document so that good, poor and toxic text reach their target shares."""
     return mix_documents(read_source(spark, folder, "documents"), labelled_domains(spark, folder), MIXTURE,
-                         tokenizer_file("byte_bpe_50k.json"))
+                         tokenizer_file("word_bpe_49k.json"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

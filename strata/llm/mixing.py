@@ -12,14 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.token_counts import count_tokens
+from strata.llm.tokenizing import encoded_texts, split_safely
 from strata.sources.paths import materialize
 
 
@@ -40,42 +38,74 @@ class Mixture:
 
 # The classifier is trained on at most this many labelled documents.
 TRAINING_ROWS = 20_000
-FEATURES = 1 << 14
+# Token ids beyond this share places in the feature vector.
+FEATURES = 1 << 16
+# Memberships are kept in hundredths, so that documents alike in them share one rate.
+MEMBERSHIP_DIGITS = 2
 MAX_STEPS = 60
 TOLERANCE = 1e-3
 
 
-def text_terms(text_column: str):
-    return F.array_remove(F.split(F.lower(F.coalesce(F.col(text_column), F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+def text_terms(ids: bytes) -> np.ndarray:
+    """Places in the feature vector of the distinct tokens of a text."""
+    return np.unique(np.frombuffer(ids, dtype="<u4") % FEATURES)
 
 
-def add_memberships(docs: DataFrame, labelled: DataFrame, domains: Sequence[str], id_column: str,
-                    text_column: str) -> DataFrame:
-    """Add `membership`, the probability of each domain, in the order of `domains`.
+def fit_classifier(docs: DataFrame, labelled: DataFrame, domains: Sequence[str], tokenizer: str, id_column: str,
+                   text_column: str) -> tuple[np.ndarray, np.ndarray]:
+    """Weights (features by domains) and offsets of a model of the domain given a text's tokens.
 
-    `labelled` has the id column and `domain`.  A multinomial logistic model over hashed words
-    is fitted on the labelled documents with the smallest id hashes.  Without any, every
-    domain is equally likely.
+    `labelled` has the id column and `domain`.  A multinomial logistic model over the presence
+    of tokens is fitted on the labelled documents with the smallest id hashes.  Without any,
+    every domain is equally likely; a domain without examples before the last one has few,
+    one after it has none.
     """
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [text_terms(ids) for ids in encoded_texts(tokenizer, batch.column(1).to_pylist(), split_safely)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))],
+                                             names=["label", "terms"])
+
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-    sample = (labelled.select(F.col(id_column).alias("_id"), number.cast("double").alias("_label"))
-              .where("_label >= 0").dropDuplicates(["_id"]).orderBy(F.xxhash64("_id")).limit(TRAINING_ROWS))
+    sample = (labelled.select(F.col(id_column).alias("id"), number.cast("double").alias("label"))
+              .where("label >= 0").dropDuplicates(["id"]).orderBy(F.xxhash64("id")).limit(TRAINING_ROWS))
+    as_vector = F.udf(lambda places: Vectors.sparse(FEATURES, places, [max(len(places), 1) ** -0.5] * len(places)),
+                      VectorUDT())
     # Broadcast: the sample is limited to TRAINING_ROWS ids.
-    training = materialize(docs.select(F.col(id_column).alias("_id"), text_column).join(F.broadcast(sample), "_id")
-                           .select(text_terms(text_column).alias("_terms"), "_label"))
-    if training.isEmpty():
-        return docs.withColumn("membership", F.array(*[F.lit(1 / len(domains))] * len(domains)))
-    model = Pipeline(stages=[
-        HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=FEATURES, binary=True),
-        Normalizer(inputCol="_counts", outputCol="_features"),
-        LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_probability",
-                           predictionCol="_prediction", rawPredictionCol="_raw", family="multinomial",
-                           regParam=1e-4, maxIter=50)]).fit(training)
-    known = vector_to_array("_probability")
-    # Domains after the last labelled one are absent from the model's classes.
-    padded = F.transform(F.sequence(F.lit(0), F.lit(len(domains) - 1)), lambda i: F.coalesce(F.get(known, i), F.lit(0.0)))
-    return model.transform(docs.withColumn("_terms", text_terms(text_column))).withColumn("membership", padded).drop(
-        "_terms", "_counts", "_features", "_raw", "_probability", "_prediction")
+    training = materialize(
+        docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(sample), "id")
+        .select("label", "text").mapInArrow(terms, "label double, terms array<int>")
+        .select("label", as_vector("terms").alias("features")))
+    weights, offsets = np.zeros((FEATURES, len(domains))), np.zeros(len(domains))
+    if not training.isEmpty():
+        model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=50).fit(training)
+        offsets[:] = -np.inf
+        offsets[:model.numClasses] = model.interceptVector.toArray()
+        weights[:, :model.numClasses] = model.coefficientMatrix.toArray().T
+    return weights, offsets
+
+
+def membership_of(terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Probability of each domain.  An infinite offset marks the only domain with examples."""
+    scores = np.minimum(weights[terms].sum(axis=0) / max(len(terms), 1) ** 0.5 + offsets, 1e3)
+    likely = np.exp(scores - scores.max())
+    return np.round(likely / likely.sum(), MEMBERSHIP_DIGITS)
+
+
+def add_memberships(docs: DataFrame, weights: np.ndarray, offsets: np.ndarray, tokenizer: str) -> DataFrame:
+    """Tokens and domain membership of every text: (`id`, `text_hash`, `text`) in, the text replaced by both."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, members = [], []
+            for ids in encoded_texts(tokenizer, batch.column(2).to_pylist(), split_safely):
+                tokens.append(len(ids) // 4)
+                members.append(membership_of(text_terms(ids), weights, offsets))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(tokens, pa.int64()), pa.array(members, pa.list_(pa.float64()))],
+                names=["id", "text_hash", "n_tokens", "membership"])
+
+    id_type = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(score, f"id {id_type}, text_hash bigint, n_tokens bigint, membership array<double>")
 
 
 def rates_of(membership: np.ndarray, least: np.ndarray, most: float, steps: list[tuple[np.ndarray, float]]) -> np.ndarray:
@@ -94,10 +124,13 @@ def rates_of(membership: np.ndarray, least: np.ndarray, most: float, steps: list
 def fit_steps(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> list[tuple[np.ndarray, float]]:
     """Projected gradient descent, accelerated, on the squared distance of domain tokens from their targets.
 
-    Every iteration is one pass over all documents that returns one number per domain.  The
-    gradient is taken per token, so long and short documents of the same kind get the same rate.
+    Documents of equal membership get equal rates, so their tokens are summed first; every
+    iteration is one pass over these sums that returns one number per domain.  The gradient is
+    taken per token, so long and short documents of the same kind get the same rate.
     """
     size = len(domains)
+    alike = materialize(members.groupBy("membership", "least").agg(F.sum("n_tokens").alias("n_tokens"))
+                        .coalesce(members.sparkSession.sparkContext.defaultParallelism))
 
     def totals(steps):
         def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,14 +147,14 @@ def fit_steps(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> l
                                              names=[f"t{i}" for i in range(len(total))])
 
         columns = [f"t{i}" for i in range(size + size * size)]
-        row = (members.select("membership", "n_tokens", "least")
+        row = (alike.select("membership", "n_tokens", "least")
                .mapInArrow(partial, ", ".join(f"{c} double" for c in columns))
                .agg(*[F.sum(c) for c in columns]).first())
         return np.array([v or 0.0 for v in row])
 
     steps: list[tuple[np.ndarray, float]] = []
     speed = 1.0
-    corpus = members.agg(F.sum("n_tokens")).first()[0] or 0
+    corpus = alike.agg(F.sum("n_tokens")).first()[0] or 0
     shares = np.array([mixture.shares[d] for d in domains])
     target = shares / shares.sum() * corpus * mixture.epochs
     before = None
@@ -143,8 +176,9 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, mixture: Mixture, tokeni
                   text_column: str = "text") -> DataFrame:
     """How often to use each document so that the domains reach their target token shares.
 
+    Tokens are those of `tokenizer`, best the one that the sequences to train on are made with.
     Returns one row per document: the id column, `n_tokens`, `membership` (probability per
-    domain, a map), `rate`, `copies` (the rate rounded up or down by a hash of the document,
+    domain in hundredths, a map), `rate`, `copies` (the rate rounded up or down by a hash of the document,
     so that the expected number is the rate) and `text_hash`, telling versions of a text apart.
 
     Null texts count as empty ones: no tokens, no influence on the totals.  Repeated rows get
@@ -153,14 +187,12 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, mixture: Mixture, tokeni
     """
     domains = sorted(mixture.shares)
     text = F.coalesce(F.col(text_column), F.lit(""))
-    texts = docs.select(F.col(id_column), text.alias(text_column))
-    scored = add_memberships(texts, labelled, domains, id_column, text_column).select(
-        F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), "membership").alias("doc"),
-        text_column)
-    likeliest = F.array_position("doc.membership", F.array_max("doc.membership")) - 1
+    texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    weights, offsets = fit_classifier(texts, labelled.select(F.col(id_column).alias("id"), "domain"), domains, tokenizer, "id", "text")
+    likeliest = F.array_position("membership", F.array_max("membership")) - 1
     sure = [domains.index(d) for d in mixture.always]
-    members = materialize(count_tokens(scored, tokenizer, 0, "doc", text_column).select(
-        "doc.*", "n_tokens", F.when(likeliest.isin(sure), 1.0).otherwise(0.0).alias("least")))
+    members = materialize(add_memberships(texts, weights, offsets, tokenizer).withColumn(
+        "least", F.when(likeliest.isin(sure), 1.0).otherwise(0.0)))
     steps = fit_steps(members, domains, mixture)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from operator import methodcaller
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.tokenizing import id_bytes, piece_encoder, text_groups
+from strata.llm.tokenizing import encoded_texts
 from strata.sources.paths import materialize
 
 # Pieces of one length are ranked in this many groups, so that a length shared by many
@@ -28,25 +29,20 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, id_column: str = "d
     32-bit integers.  A null text is an empty one: a single piece holding `end_id`.
     """
     end = end_id.to_bytes(4, "little")
+    words = methodcaller("split", " ")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_encoder(tokenizer, id_bytes)
         for batch in batches:
             row, piece, start, length, checksum = [], [], [], [], []
-            at = 0
-            for texts in text_groups(batch.column(1).to_pylist()):
-                words = [text.split(" ") for text in texts]
-                known = encoder.learn(words)
-                for w in words:
-                    ids = b"".join(map(known.__getitem__, w)) + end
-                    for n, first in enumerate(range(0, len(ids), 4 * size)):
-                        part = ids[first:first + 4 * size]
-                        row.append(at)
-                        piece.append(n)
-                        start.append(first // 4)
-                        length.append(len(part) // 4)
-                        checksum.append(zlib.crc32(part))
-                    at += 1
+            for at, ids in enumerate(encoded_texts(tokenizer, batch.column(1).to_pylist(), words)):
+                ids += end
+                for n, first in enumerate(range(0, len(ids), 4 * size)):
+                    part = ids[first:first + 4 * size]
+                    row.append(at)
+                    piece.append(n)
+                    start.append(first // 4)
+                    length.append(len(part) // 4)
+                    checksum.append(zlib.crc32(part))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
                  pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(checksum, pa.int64())],

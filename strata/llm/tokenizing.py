@@ -94,3 +94,13 @@ def piece_encoder(path: str, keep: Callable[[Any], Any]) -> PieceEncoder:
 def text_groups(texts: list[str], size: int = 4_000_000) -> Iterator[list[str]]:
     """Texts in order, in groups of about `size` characters, so that memory follows bytes, not rows."""
     return balanced_batches(texts, size)
+
+
+def encoded_texts(path: str, texts: list[str], cut: Callable[[str], list[str]]) -> Iterator[bytes]:
+    """The token ids of each text, as `id_bytes` gives them; `cut` divides a text where no token crosses."""
+    encoder = piece_encoder(path, id_bytes)
+    for group in text_groups(texts):
+        pieces = [cut(text) for text in group]
+        known = encoder.learn(pieces)
+        for p in pieces:
+            yield b"".join(map(known.__getitem__, p))
