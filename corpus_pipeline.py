@@ -4,7 +4,8 @@
 
 reads `documents` and `labels` from the folder.  Every stage takes (spark, docs, folder),
 works on all documents the stage before it kept, and returns documents with the same
-columns; the last one returns the packed sequences.
+columns; the last one returns the packed sequences.  A document without id is treated like
+any other; all without id share one verdict.
 """
 
 from __future__ import annotations
@@ -25,13 +26,16 @@ from strata.sources.paths import new_folder, read_source
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that fail the quality rules."""
     verdicts = judge_quality(docs, read_source(spark, folder, "labels"))
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    good = verdicts.where("kept").select(F.col("doc_id").alias("good_id"))
+    return docs.join(good, F.expr("doc_id <=> good_id"), "left_semi")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every class of near-duplicates."""
-    kept = find_near_duplicates(docs).where("kept").select("doc_id", "text_key")
-    return (docs.withColumn("text_key", text_key("text")).join(kept, ["doc_id", "text_key"], "left_semi")
+    kept = find_near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"),
+                                                            F.col("text_key").alias("kept_key"))
+    return (docs.withColumn("text_key", text_key("text"))
+            .join(kept, F.expr("text_key = kept_key and doc_id <=> kept_id"), "left_semi")
             .dropDuplicates(["doc_id", "text_key"]).select(docs.columns))
 
 
@@ -44,9 +48,10 @@ def hide_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out or repeat documents so that the domains reach their target shares."""
-    rates = mix_documents(docs, jobs.labelled_domains(spark, folder), jobs.MIXTURE, tokenizer_file("byte_bpe_50k.json"))
-    copies = rates.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    rates = mix_documents(docs, jobs.labelled_domains(spark, folder), jobs.MIXTURE, tokenizer_file("word_bpe_49k.json"))
+    copies = rates.where("copies > 0").groupBy(F.col("doc_id").alias("used_id")).agg(
+        F.max("copies").alias("copies"))
+    return docs.join(copies, F.expr("doc_id <=> used_id")).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
