@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -39,7 +39,7 @@ class Mixture:
 # The classifier is trained on at most this many labelled documents.
 TRAINING_ROWS = 20_000
 # Token ids beyond this share places in the feature vector.
-FEATURES = 1 << 16
+FEATURES = 1 << 14
 # Memberships are kept in hundredths, so that documents alike in them share one rate.
 MEMBERSHIP_DIGITS = 2
 MAX_STEPS = 60

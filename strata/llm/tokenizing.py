@@ -20,7 +20,7 @@ SAFE_BOUNDARY = re.compile(r"(?<=\S)(?= )")
 SPACE_AFTER_SPACE = re.compile(r"\s ")
 
 ENCODE_BATCH_CHARS = 250_000
-REMEMBERED_CHARS = 5_000_000
+REMEMBERED_CHARS = 2_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -91,7 +91,7 @@ def piece_encoder(path: str, keep: Callable[[Any], Any]) -> PieceEncoder:
     return PieceEncoder(path, keep)
 
 
-def text_groups(texts: list[str], size: int = 4_000_000) -> Iterator[list[str]]:
+def text_groups(texts: list[str], size: int = 1_000_000) -> Iterator[list[str]]:
     """Texts in order, in groups of about `size` characters, so that memory follows bytes, not rows."""
     return balanced_batches(texts, size)
 

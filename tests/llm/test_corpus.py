@@ -8,9 +8,11 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from strata.llm import near_duplicates
 from strata.llm.components import connected_components
 from strata.llm.mixing import Mixture, mix_documents
-from strata.llm.near_duplicates import aligned_similarity, find_near_duplicates, labelled_shingles
+from strata.llm.near_duplicates import (OUTLINE, aligned_similarity, compare_outlines, find_near_duplicates,
+                                        labelled_shingles, maybe_alike, outline)
 from strata.llm.nearest import top_k
 from strata.llm.passages import best_chains, find_passages
 from strata.llm.tokenizing import tokenizer_file
@@ -47,6 +49,28 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert find_near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_outlines_of_all_blocks_meet_and_keep_every_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 10)
+    rng = random.Random(3)
+    passage = words(rng, 150)
+    texts = []
+    for _ in range(30):
+        # Two versions of a text around a passage that all texts share.
+        text = passage + words(rng, 150)
+        texts += [" ".join(text), " ".join(text[:-8] + words(rng, 8))]
+    shingles = [labelled_shingles(text) for text in texts]
+    rows = [(b"leader", b"%03d" % i, b"%03d" % i, 0.7, outline(s)) for i, s in enumerate(shingles)]
+    placed = spark.createDataFrame(rows, "leader binary, a binary, class binary, near double, outline binary")
+    found = {(int(r.b), int(r.a)) for r in compare_outlines(placed, 0.8).collect()}
+    assert found == {(i, i + 1) for i in range(0, 60, 2)}
+
+
+def test_outlines_of_short_texts_allow_their_links():
+    draw = lambda text: np.frombuffer(outline(labelled_shingles(text)), dtype=np.uint8).reshape(1, OUTLINE)
+    assert maybe_alike(draw("a b c d e f g h")[0], draw("a b c d e f g h i"), 0.8).all()
+    assert maybe_alike(draw("")[0], draw(""), 0.8).shape == (1,)
+
+
 def test_alignment_counts_shared_shingles_in_order():
     a, b = np.arange(100), np.concatenate([np.arange(40), [500], np.arange(41, 100)])
     assert aligned_similarity(a, b, 0.8) == pytest.approx(99 / 101)
