@@ -51,7 +51,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     rates = mix_documents(docs, jobs.labelled_domains(spark, folder), jobs.MIXTURE, tokenizer_file("word_bpe_49k.json"))
     copies = rates.where("copies > 0").groupBy(F.col("doc_id").alias("used_id")).agg(
         F.max("copies").alias("copies"))
-    return docs.join(copies, F.expr("doc_id <=> used_id")).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    return (docs.join(copies, F.expr("doc_id <=> used_id"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
