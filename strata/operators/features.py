@@ -85,11 +85,6 @@ def one_hot(df: DataFrame, c: str, categories: Sequence[str], prefix: str = "is_
     return df.withColumns({f"{prefix}{v}": flag(F.col(c) == F.lit(v)).cast("int") for v in categories})
 
 
-def round_columns(df: DataFrame, cols: Sequence[str], scale: int = 3) -> DataFrame:
-    """Round the given columns half away from zero."""
-    return df.withColumns({c: round_half_up(c, scale) for c in cols})
-
-
 def add_record_id(df: DataFrame, order_by: Sequence[str], name: str = "record_id",
                   ranges: int | None = None) -> DataFrame:
     """Number rows 1..N without gaps, ascending in `order_by` (NULL first, NaN last).

@@ -144,7 +144,3 @@ def approx_distinct(df: DataFrame, by: Column, value: str, rsd: float = 0.01, ex
              .groupBy("__g").agg(F.count_distinct("__v").alias("__exact")))
     out = join_small(sketch, exact, ["__g"])
     return out.select(F.col("__g"), "rows", F.coalesce("__exact", "__est").cast("bigint").alias("distinct_readings"))
-
-
-def site_group(c: str = "site_code") -> Column:
-    return site_key(c).alias("site_code")
