@@ -8,7 +8,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.columns import round_half_up, safe_divide, site_key
+from strata.functions.columns import round_half_up, safe_divide
 from strata.operators.ranking import join_small
 
 
