@@ -63,27 +63,27 @@ def _order_parts(o: Order, dtype: T.DataType) -> list[Column]:
 def deduplicate(df: DataFrame, keys: Sequence[str], order_by: Sequence[Order] | None = None) -> DataFrame:
     """Keep one row per distinct `keys` value.
 
-    Doubles compare exactly; NULL matches NULL, NaN matches NaN and 0.0 matches -0.0,
-    as in any Spark grouping.  With `order_by` the survivor is the first row in that
+    Doubles compare exactly; NULL matches NULL, NaN matches NaN and 0.0 matches -0.0
+    (and comes out as 0.0), as in any Spark grouping.  With `order_by` the survivor is the first row in that
     order; without it any row survives.
 
     The survivor is picked by an aggregate (minimum of a struct led by the order keys),
     not a window: the aggregate combines map-side, so a key held by a large share of
-    all rows never lands whole in one task.
+    all rows never lands whole in one task.  The struct holds each column once and no
+    key; select the needed columns first, since all others are shuffled with it.
     """
     if not order_by:
         return df.dropDuplicates(list(keys))
     types = {f.name: f.dataType for f in df.schema.fields}
-    parts = []
+    parts, held = [], {}
     for o in order_by:
         parts.extend(_order_parts(o, types[o.column]))
-    names = df.columns
-    ordered = F.struct(*[p.alias(f"__o{i}") for i, p in enumerate(parts)],
-                       *[F.col(n).alias(n) for n in names])
-    survivor = (df.groupBy(*keys)
-                .agg(F.min(ordered).alias("__s"))
-                .select(*[F.col("__s")[n].alias(n) for n in names]))
-    return survivor
+        if o.ascending:
+            held[o.column] = f"__o{len(parts) - 1}"
+    rest = [n for n in df.columns if n not in keys and n not in held]
+    ordered = F.struct(*[p.alias(f"__o{i}") for i, p in enumerate(parts)], *rest)
+    return (df.groupBy(*keys).agg(F.min(ordered).alias("__s"))
+            .select(*[F.col(n) if n in keys else F.col("__s")[held.get(n, n)].alias(n) for n in df.columns]))
 
 
 def drop_incomplete(df: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -94,10 +94,17 @@ def drop_incomplete(df: DataFrame, required: Sequence[str]) -> DataFrame:
 def conform(df: DataFrame, schema: Sequence[tuple[str, str]]) -> DataFrame:
     """Select, order and cast to a column contract; other columns are dropped.
 
-    A plain cast: under ANSI mode a value that cannot be cast raises instead of
-    turning into NULL.  `validate_types` reports such values beforehand.
+    A value that cannot be cast raises an error instead of turning into NULL, whether or
+    not the session is in ANSI mode.  `validate_types` reports such values beforehand.
     """
-    return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in schema])
+    types = dict(df.dtypes)
+    return df.select(*[F.col(name) if types[name] == dtype else _strict_cast(name, dtype) for name, dtype in schema])
+
+
+def _strict_cast(name: str, dtype: str) -> Column:
+    cast = F.col(name).try_cast(dtype)
+    failed = F.raise_error(F.concat(F.lit(f"column {name} cannot be cast to {dtype}: "), F.col(name).cast("string")))
+    return F.when(F.col(name).isNotNull() & cast.isNull(), failed.cast(dtype)).otherwise(cast).alias(name)
 
 
 def select_features(df: DataFrame, groups: Sequence[Sequence[str]] | Mapping[str, Sequence[str]]) -> DataFrame:

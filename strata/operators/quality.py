@@ -25,15 +25,25 @@ def null_profile(df: DataFrame, cols: Sequence[str], total_name: str = "total_ro
             .select("__r.column_name", "__r.null_count", "total_rows"))
 
 
-def stage_counts(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """One row per named stage: (seq, stage, rows), each count an aggregate on that stage's frame."""
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(i + 1).alias("seq"), F.lit(name).alias("stage"),
-                                                             F.col("rows").cast("bigint"))
-             for i, (name, df) in enumerate(stages)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per distinct `keys` value, with its number of rows in `copies`."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def stage_totals(keys: Sequence[str]) -> dict[str, Column]:
+    """Aggregates over `key_counts`: all rows, those left by deduplication, and those of them without NULL."""
+    return {"loaded": F.coalesce(F.sum("copies"), F.lit(0)).alias("loaded"),
+            "deduplicated": F.count(F.lit(1)).alias("deduplicated"),
+            "complete": F.count_if(all_not_null(keys)).alias("complete")}
+
+
+def stage_counts(df: DataFrame, keys: Sequence[str], stages: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row per named stage: (seq, stage, rows).  Each stage names one of the `stage_totals`, all taken
+    in one pass over the key columns."""
+    totals = key_counts(df, keys).agg(*stage_totals(keys).values())
+    rows = F.array(*[F.struct(F.lit(i + 1).alias("seq"), F.lit(name).alias("stage"),
+                              F.col(total).cast("bigint").alias("rows")) for i, (name, total) in enumerate(stages)])
+    return totals.select(F.inline(rows))
 
 
 def validate_types(df: DataFrame, schema: Sequence[tuple[str, str]]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import MICROS_PER_SECOND, round_half_up, safe_divide, seconds_between, site_key, utc_date, utc_month
 from strata.operators.ranking import join_small, order_statistics
 from strata.operators.stats import long_measures
+from strata.sources.paths import materialize
 
 
 def batch_reconciliation(readings: DataFrame, batches: DataFrame, batch: str = "batch_id",
@@ -172,7 +173,7 @@ def monthly_psi(silver: DataFrame, measures: Sequence[str], width: float = 0.5,
     rows = silver.filter(F.col("measured_at").isNotNull()).withColumn("month", utc_month("measured_at"))
     long = long_measures(rows, ["month"], measures).filter(~F.isnan("value"))
     binned = long.withColumn("__bin", F.floor(F.col("value") / F.lit(width)))
-    cell = binned.groupBy("month", "column_name", "__bin").agg(F.count(F.lit(1)).alias("__c"))
+    cell = materialize(binned.groupBy("month", "column_name", "__bin").agg(F.count(F.lit(1)).alias("__c")))
     month_rows = cell.groupBy("month", "column_name").agg(F.sum("__c").alias("rows"))
     whole_bin = cell.groupBy("column_name", "__bin").agg(F.sum("__c").alias("__cq"))
     whole_rows = whole_bin.groupBy("column_name").agg(F.sum("__cq").alias("__nq"))

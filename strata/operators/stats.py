@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import round_half_up, safe_divide
-from strata.operators.ranking import join_small
 
 
 def _rows_of(structs: Sequence[Column]) -> Column:
@@ -128,19 +127,12 @@ def histograms(df: DataFrame, by: Sequence[str], cols: Sequence[str], width: flo
     return binned.groupBy(*by, "column_name", "bin_start").agg(F.count(F.lit(1)).alias("count"))
 
 
-def approx_distinct(df: DataFrame, by: Column, value: str, rsd: float = 0.01, exact_below: int = 1_000) -> DataFrame:
-    """Rows and approximate distinct `value` per group, exact for small groups.
+def approx_distinct(df: DataFrame, by: Column, value: str, log_entries: int = 14) -> DataFrame:
+    """Rows and distinct `value` per group, from one theta sketch a group, merged on the map side.
 
-    A HyperLogLog++ sketch per group (merged map-side) estimates large counts; groups
-    whose estimate is below `exact_below` are recounted exactly.  Only those small
-    groups are deduplicated, so the exact pass moves at most
-    `exact_below` values per small group.
+    A sketch keeps up to 2 ** `log_entries` hashes: counts up to there are exact, larger ones have a
+    standard error of about 2 ** (-`log_entries` / 2), below 1 % by default.
     """
-    keyed = df.select(by.alias("__g"), F.col(value).alias("__v"))
-    sketch = keyed.groupBy("__g").agg(F.count(F.lit(1)).alias("rows"),
-                                      F.approx_count_distinct("__v", rsd).alias("__est"))
-    small = sketch.filter(F.col("__est") < exact_below).select("__g")
-    exact = (join_small(keyed, small, ["__g"], how="left_semi")
-             .groupBy("__g").agg(F.count_distinct("__v").alias("__exact")))
-    out = join_small(sketch, exact, ["__g"])
-    return out.select(F.col("__g"), "rows", F.coalesce("__exact", "__est").cast("bigint").alias("distinct_readings"))
+    out = df.groupBy(by.alias("__g")).agg(F.count(F.lit(1)).alias("rows"),
+                                          F.theta_sketch_agg(value, log_entries).alias("__sketch"))
+    return out.select("__g", "rows", F.theta_sketch_estimate("__sketch").alias("distinct_readings"))

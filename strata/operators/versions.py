@@ -25,6 +25,13 @@ def latest_version(df: DataFrame, key: str, order_col: str, versions: str = "ver
     return per_key.select(*[F.col("__s")[c].alias(c) for c in cols], F.col(versions).cast("bigint"))
 
 
+def latest_row(df: DataFrame, key: str, order_col: str) -> DataFrame:
+    """Per key, the row with the greatest `order_col` (any one among tied different rows)."""
+    rest = [c for c in df.columns if c != key]
+    latest = df.groupBy(key).agg(F.max_by(F.struct(*rest), F.col(order_col)).alias("__s"))
+    return latest.select(*[F.col(c) if c == key else F.col("__s")[c].alias(c) for c in df.columns])
+
+
 def exact_copies(df: DataFrame, keep: Sequence[str], copies: str = "copies") -> DataFrame:
     """Rows delivered at least twice with identical values in every column (NULL = NULL, NaN = NaN)."""
     counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))

@@ -1,9 +1,11 @@
 """Named jobs over a folder of source tables.
 
 Each job takes a session and the folder holding the Parquet source tables
-(`flower_readings.parquet`, `sites.parquet`, ...) and returns a lazy DataFrame.
-Jobs that build on the refinery layers derive bronze and silver from the raw
-readings on the fly; `refresh.py` holds the jobs that write catalog tables.
+(`flower_readings.parquet`, `sites.parquet`, ...) and returns a DataFrame.  Jobs over
+clean readings derive them from the raw readings on the fly.  One pass over them is
+lazy; where a job needs several (statistics or ranks before the result) it stores the
+columns it uses under `spark.checkpoint.dir` when called.  `refresh.py` holds the jobs
+that write catalog tables.
 """
 
 from __future__ import annotations
@@ -19,9 +21,9 @@ from strata.operators.clean import Order, conform, decode_labels_from_table, ded
 from strata.operators.features import (add_interactions, add_record_id, add_total, fit_column_stats, one_hot,
                                        percentile_ranks, standardize, standardize_within)
 from strata.operators.ranking import top_k_per_group
-from strata.plans.layers import bronze, gold_features, gold_summary, silver_schema, silver_steps
+from strata.plans.layers import bronze, clean, gold_summary, silver, silver_schema
 from strata.sources import csv_files
-from strata.sources.paths import read_source
+from strata.sources.paths import materialize, read_source
 from strata.spec import DEFAULT_RUN_AT, DEFAULT_SPEC as SPEC, MEASURES
 
 KNOWN_CODES = [c for c, _ in SPEC.mapping]
@@ -48,13 +50,29 @@ def bronze_rows(spark: SparkSession, folder: str, at: datetime = DEFAULT_RUN_AT)
 
 
 def silver_rows(spark: SparkSession, folder: str, at: datetime = DEFAULT_RUN_AT) -> DataFrame:
-    """Silver rows derived from the raw readings (bronze, then cleaning)."""
-    return silver_steps(bronze_rows(spark, folder, at), at).silver
+    """The whole silver table derived from the raw readings (bronze, then cleaning)."""
+    return silver(bronze_rows(spark, folder, at), at)
+
+
+def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The silver rows without z-scores and lineage; lazy, so that a job computes only what it reads."""
+    return clean(decoded_readings(spark, folder).select("reading_id", "site_code", *SPEC.dedup_key, SPEC.code,
+                                                        "measured_at"))
+
+
+def stored_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids, species and measures of the silver rows, stored once for jobs that read them more than once."""
+    return materialize(clean_rows(spark, folder).select("reading_id", "site_code", *SPEC.dedup_key, SPEC.code))
+
+
+def scored_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """`stored_measures` with their whole-table z-scores."""
+    return standardize(stored_measures(spark, folder), SPEC.measures, suffix=SPEC.z_suffix)
 
 
 def species_summary(spark: SparkSession, folder: str, at: datetime = DEFAULT_RUN_AT) -> DataFrame:
     """The gold species summary computed from the raw readings, without writing any table."""
-    return gold_summary(silver_rows(spark, folder, at), at)
+    return gold_summary(clean_rows(spark, folder), at)
 
 
 # ---------------------------------------------------------------- cleaning steps
@@ -69,7 +87,8 @@ def decode_species_labels(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicate_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """One row per distinct (measures, species); the smallest id, then earliest arrival, survives."""
     survivor = (Order("reading_id"), Order("ingested_at"))
-    out = deduplicate(decoded_readings(spark, folder), SPEC.dedup_key, survivor)
+    rows = decoded_readings(spark, folder).select("reading_id", *SPEC.dedup_key, "ingested_at")
+    out = deduplicate(rows, SPEC.dedup_key, survivor)
     return out.select("reading_id", *SPEC.measures, SPEC.label)
 
 
@@ -80,9 +99,8 @@ def drop_incomplete_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_silver_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """The silver build before its final projection, conformed to the silver column contract."""
-    steps = silver_steps(bronze_rows(spark, folder), DEFAULT_RUN_AT)
-    return conform(steps.derived, silver_schema(SPEC))
+    """The silver build conformed to the silver column contract: names, order and types."""
+    return conform(silver_rows(spark, folder), silver_schema(SPEC))
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,13 +109,13 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows at each refresh stage: loaded, deduplicated, NULL-filtered, read by gold, written as features."""
-    b = bronze_rows(spark, folder)
-    steps = silver_steps(b, DEFAULT_RUN_AT)
-    features = gold_features(steps.silver, DEFAULT_RUN_AT)
-    return quality.stage_counts([("bronze_loaded", b), ("after_dedup", steps.deduplicated),
-                                 ("after_null_filter", steps.silver), ("gold_input", steps.silver),
-                                 ("features_written", features)])
+    """Rows at each refresh stage: loaded, deduplicated, NULL-filtered, read by gold, written as features.
+
+    The gold step reads every silver row and writes one feature row for each.
+    """
+    return quality.stage_counts(decoded_readings(spark, folder), SPEC.dedup_key, [
+        ("bronze_loaded", "loaded"), ("after_dedup", "deduplicated"), ("after_null_filter", "complete"),
+        ("gold_input", "complete"), ("features_written", "complete")])
 
 
 def silver_losses(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,22 +137,22 @@ def row_quality_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def measure_column_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-table mean and sample deviation of each measure over silver: the z-score statistics."""
-    return stats.column_stats(silver_rows(spark, folder), SPEC.measures)
+    return stats.column_stats(clean_rows(spark, folder), SPEC.measures)
 
 
 def standardize_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The four whole-table z-scores of every silver row."""
-    return silver_rows(spark, folder).select("reading_id", *SPEC.z_names)
+    return scored_rows(spark, folder).select("reading_id", *SPEC.z_names)
 
 
 def measure_areas_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """Sepal and petal areas and the two sepal-to-petal ratios of every silver row."""
-    return silver_rows(spark, folder).select("reading_id", *SPEC.product_names, *SPEC.ratio_names)
+    return clean_rows(spark, folder).select("reading_id", *SPEC.product_names, *SPEC.ratio_names)
 
 
 def interaction_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The two rounded interaction products and the rounded total area of every silver row."""
-    df = add_interactions(silver_rows(spark, folder), SPEC.interactions)
+    df = add_interactions(clean_rows(spark, folder), SPEC.interactions)
     df = add_total(df, SPEC.product_names, SPEC.total_name)
     return df.select("reading_id", *[i[0] for i in SPEC.interactions], SPEC.total_name)
 
@@ -147,40 +165,40 @@ def species_one_hot(spark: SparkSession, folder: str) -> DataFrame:
 
 def record_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rows numbered 1..N in (measures, species) order."""
-    df = add_record_id(silver_rows(spark, folder), SPEC.dedup_key)
+    df = add_record_id(clean_rows(spark, folder), SPEC.dedup_key)
     return df.select("record_id", "reading_id", *SPEC.dedup_key)
 
 
 def species_percentile_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Percentile rank of each measure within the row's species, rounded to 3 places."""
-    df = percentile_ranks(silver_rows(spark, folder), SPEC.label, SPEC.measures, SPEC.percentile_names)
+    df = percentile_ranks(stored_measures(spark, folder), SPEC.label, SPEC.measures, SPEC.percentile_names)
     return df.select("reading_id", SPEC.label, *SPEC.percentile_names)
 
 
 def species_group_means(spark: SparkSession, folder: str) -> DataFrame:
     """Rounded means of both areas and both ratios per species."""
-    return stats.group_means(silver_rows(spark, folder), [SPEC.label, SPEC.code],
+    return stats.group_means(clean_rows(spark, folder), [SPEC.label, SPEC.code],
                              [*SPEC.product_names, *SPEC.ratio_names])
 
 
 def measure_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of each pair of measures over silver."""
-    return stats.correlations(silver_rows(spark, folder), SPEC.measures)
+    return stats.correlations(clean_rows(spark, folder), SPEC.measures)
 
 
 def per_species_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of each pair of measures within each species."""
-    return stats.correlations(silver_rows(spark, folder), SPEC.measures, by=[SPEC.label])
+    return stats.correlations(clean_rows(spark, folder), SPEC.measures, by=[SPEC.label])
 
 
 def measure_covariance(spark: SparkSession, folder: str) -> DataFrame:
     """Sample covariance matrix of the four measures over silver (16 rows)."""
-    return stats.covariance(silver_rows(spark, folder), SPEC.measures)
+    return stats.covariance(clean_rows(spark, folder), SPEC.measures)
 
 
 def per_species_standardize(spark: SparkSession, folder: str) -> DataFrame:
     """Z-scores against the mean and deviation of the row's own species."""
-    df = standardize_within(silver_rows(spark, folder), [SPEC.label], SPEC.measures, suffix="_species_z")
+    df = standardize_within(stored_measures(spark, folder), [SPEC.label], SPEC.measures, suffix="_species_z")
     return df.select("reading_id", SPEC.label, *[f"{m}_species_z" for m in SPEC.measures])
 
 
@@ -209,7 +227,7 @@ CURRENT_COLUMNS = ["reading_id", "batch_id", "site_code", *MEASURES, "target", "
 
 def corrections_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Current readings: the latest delivery of each reading with its last correction applied."""
-    base = versions.latest_version(readings(spark, folder), "reading_id", "ingested_at").select(*CURRENT_COLUMNS)
+    base = versions.latest_row(readings(spark, folder).select(*CURRENT_COLUMNS), "reading_id", "ingested_at")
     corrections = read_source(spark, folder, "reading_corrections")
     return versions.apply_corrections(base, corrections, "reading_id", VERSION_VALUES)
 
@@ -284,40 +302,40 @@ def site_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def unit_slip_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Raw values 5 to 20 times their species' median: likely entered in millimetres."""
-    return reports.unit_slips(decoded_readings(spark, folder), silver_rows(spark, folder), SPEC.measures)
+    return reports.unit_slips(decoded_readings(spark, folder), clean_rows(spark, folder), SPEC.measures)
 
 
 # ---------------------------------------------------------------- summaries over silver
 
 def site_species_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and rounded mean measures per clean site code and species, with site attributes."""
-    return reports.site_species_summary(silver_rows(spark, folder), read_source(spark, folder, "sites"),
+    return reports.site_species_summary(clean_rows(spark, folder), read_source(spark, folder, "sites"),
                                         SPEC.measures)
 
 
 def daily_species_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Daily rows and mean petal and sepal length per species, by UTC measurement date."""
-    return reports.daily_trend(silver_rows(spark, folder))
+    return reports.daily_trend(clean_rows(spark, folder))
 
 
 def rolling_7day_means(spark: SparkSession, folder: str) -> DataFrame:
     """Seven-day trailing mean petal length per species, weighted by rows."""
-    return reports.rolling_means(silver_rows(spark, folder))
+    return reports.rolling_means(clean_rows(spark, folder))
 
 
 def zscore_outlier_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rows with a whole-table |z| above three on any measure."""
-    return reports.zscore_outliers(silver_rows(spark, folder), SPEC.measures, SPEC.z_names)
+    return reports.zscore_outliers(scored_rows(spark, folder), SPEC.measures, SPEC.z_names)
 
 
 def measure_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Counts in 0.25 cm bins of each measure per species."""
-    return stats.histograms(silver_rows(spark, folder), [SPEC.label], SPEC.measures, 0.25)
+    return stats.histograms(clean_rows(spark, folder), [SPEC.label], SPEC.measures, 0.25)
 
 
 def top_petal_area_per_species(spark: SparkSession, folder: str) -> DataFrame:
     """The ten silver rows with the largest petal area in each species."""
-    s = silver_rows(spark, folder).filter(is_finite("petal_area_cm2"))
+    s = clean_rows(spark, folder).filter(is_finite("petal_area_cm2"))
     order = [F.col("petal_area_cm2").desc(), F.col("reading_id").asc(), F.col("sepal_length_cm").asc()]
     top = top_k_per_group(s, [SPEC.label], order, 10, salt_cols=["reading_id", *SPEC.measures])
     return top.select(SPEC.label, F.col("position").cast("int"), "reading_id", "petal_area_cm2")
@@ -325,17 +343,17 @@ def top_petal_area_per_species(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Population stability index of each measure per month against the whole table."""
-    return reports.monthly_psi(silver_rows(spark, folder), SPEC.measures)
+    return reports.monthly_psi(clean_rows(spark, folder), SPEC.measures)
 
 
 def iqr_outlier_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Silver values outside 1.5 interquartile ranges of their species."""
-    return reports.iqr_outliers(silver_rows(spark, folder), SPEC.measures)
+    return reports.iqr_outliers(stored_measures(spark, folder), SPEC.measures)
 
 
 def approx_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate deciles of each measure per species (rank error at most 0.01)."""
-    return stats.approx_quantiles(silver_rows(spark, folder), [SPEC.label], SPEC.measures, DECILES)
+    return stats.approx_quantiles(clean_rows(spark, folder), [SPEC.label], SPEC.measures, DECILES)
 
 
 def approx_distinct_readings_per_site(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,7 +364,7 @@ def approx_distinct_readings_per_site(spark: SparkSession, folder: str) -> DataF
 
 def approx_site_species_medians(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median of each measure per site and species, with exact row counts."""
-    s = silver_rows(spark, folder).withColumn("site_code", site_key("site_code"))
+    s = clean_rows(spark, folder).withColumn("site_code", site_key("site_code"))
     return stats.approx_medians(s, ["site_code", SPEC.label], SPEC.measures).select(
         "site_code", SPEC.label, "column_name", F.col("rows").cast("bigint"), "median_value")
 
@@ -382,7 +400,7 @@ def csv_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def z_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rows whose four z-scores are all finite."""
-    return models.finite_rows(silver_rows(spark, folder), SPEC.z_names)
+    return models.finite_rows(scored_rows(spark, folder), SPEC.z_names)
 
 
 def species_feature_centroids(spark: SparkSession, folder: str) -> DataFrame:
@@ -423,7 +441,7 @@ def kmeans_measure_clusters(spark: SparkSession, folder: str) -> DataFrame:
     take a cluster of their own, so statistics and clusters are fitted on plausible rows.  Every
     silver row is returned; rows with a NaN measure have no cluster.
     """
-    rows = silver_rows(spark, folder).drop(*SPEC.z_names)
+    rows = stored_measures(spark, folder)
     scored = standardize(rows, SPEC.measures, fit_column_stats(rows.filter(plausible_measures()), SPEC.measures))
     return models.kmeans_clusters(scored, SPEC.z_names, ["reading_id", SPEC.label, *SPEC.z_names],
                                   typical=plausible_measures())
@@ -436,6 +454,5 @@ def kmeans_cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def logistic_species_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Multinomial logistic model of species on the feature table's z-scores, scoring every row."""
-    features = gold_features(silver_rows(spark, folder), DEFAULT_RUN_AT)
-    rows = models.finite_rows(features, SPEC.z_names)
+    rows = models.finite_rows(add_record_id(scored_rows(spark, folder), SPEC.dedup_key), SPEC.z_names)
     return models.logistic_scores(rows, SPEC.z_names, SPEC.code, SPEC.species, ["record_id"])

@@ -1,12 +1,12 @@
 """The refinery layers: bronze (raw + lineage), silver (clean), gold (summary and features).
 
-Each builder is a lazy DataFrame -> DataFrame function over the operators; nothing
-here writes or collects rows.  `refresh.py` writes them in order.
+Each builder is a DataFrame -> DataFrame function over the operators.  `silver` and
+`gold_features` store intermediate rows (checkpoints) where they need two passes; the
+others are lazy.  `refresh.py` writes the layers in order.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.operators.clean import (Order, conform, decode_labels, deduplicate, drop_incomplete, select_features,
                                    sort_rows, stamp_lineage)
 from strata.operators.features import (add_interactions, add_products, add_ratios, add_record_id, add_total,
-                                       fit_column_stats, one_hot, percentile_ranks, standardize)
+                                       one_hot, percentile_ranks, standardize)
 from strata.operators.stats import group_summary
 from strata.sources.paths import materialize
 from strata.spec import DEFAULT_SPEC, QUALITY_SCORE, ReadingSpec
@@ -55,51 +55,29 @@ def silver_schema(spec: ReadingSpec = DEFAULT_SPEC) -> list[tuple[str, str]]:
 SILVER_SURVIVOR = (Order("reading_id"), Order("measured_at", nulls_last=True), Order("site_code"))
 
 
-@dataclass
-class SilverSteps:
-    """The frames of the silver build, kept apart so that each stage can be counted."""
-
-    deduplicated: DataFrame
-    complete: DataFrame
-    derived: DataFrame
-    silver: DataFrame
+def clean(rows: DataFrame, spec: ReadingSpec = DEFAULT_SPEC) -> DataFrame:
+    """Complete rows, one per distinct measures and species, with areas and ratios; lazy.
 
+    Incomplete rows are dropped first, at the scan: the filter covers key columns only, so
+    it drops whole duplicate groups and the survivors are the same.  Columns of the silver
+    schema that `rows` lacks are left out, so select only what is needed.
+    """
+    survivors = deduplicate(drop_incomplete(rows, spec.dedup_key), spec.dedup_key, SILVER_SURVIVOR)
+    derived = add_ratios(add_products(survivors, spec.products), spec.ratios)
+    return conform(derived, [(name, dtype) for name, dtype in silver_schema(spec) if name in derived.columns])
 
-def silver_steps(bronze_df: DataFrame, at: datetime, spec: ReadingSpec = DEFAULT_SPEC,
-                 stats: dict | None = None, observations: dict | None = None,
-                 materialized: bool = True) -> SilverSteps:
-    """Deduplicate on measures and species, drop incomplete rows, derive z-scores, areas and ratios.
 
-    Statistics are fitted after deduplication and the NULL filter, over all species
-    together (one aggregate, returned as numbers).  `observations` may hold Spark
-    `Observation`s named "deduplicated" and "complete"; they receive the row counts of
-    those stages from the first action that runs through them, for logging.
+def silver(bronze_df: DataFrame, at: datetime, spec: ReadingSpec = DEFAULT_SPEC) -> DataFrame:
+    """Clean bronze into the 22-column silver table, z-scores and lineage included.
 
-    With `materialized` the clean rows are computed once (a checkpoint), so the
-    deduplication runs once and the statistics are fitted by an aggregate over the
-    stored rows.  (Observed metrics would save that scan, but a stage re-run after a
-    lost executor can add its tasks' metrics twice, and the z-scores must be exact.)
+    The z-scores need statistics over all clean rows first, so these are stored once (a
+    checkpoint) and the deduplication does not run twice.  Jobs that read no z-score use
+    `clean`.
     """
-    deduped = deduplicate(bronze_df, spec.dedup_key, SILVER_SURVIVOR)
-    if observations and "deduplicated" in observations:
-        deduped = deduped.observe(observations["deduplicated"], F.count(F.lit(1)).alias("rows"))
-    complete = drop_incomplete(deduped, spec.dedup_key)
-    if observations and "complete" in observations:
-        complete = complete.observe(observations["complete"], F.count(F.lit(1)).alias("rows"))
-    if materialized:
-        complete = materialize(complete)
-    stats = stats if stats is not None else fit_column_stats(complete, spec.measures)
-    derived = standardize(complete, spec.measures, stats, spec.z_suffix)
-    derived = add_products(derived, spec.products)
-    derived = add_ratios(derived, spec.ratios)
-    derived = stamp_lineage(derived, _silver_processed_timestamp=at, _data_quality_score=QUALITY_SCORE,
+    scored = standardize(materialize(clean(bronze_df, spec)), spec.measures, suffix=spec.z_suffix)
+    stamped = stamp_lineage(scored, _silver_processed_timestamp=at, _data_quality_score=QUALITY_SCORE,
                             _transformation_version=spec.transformation_version)
-    return SilverSteps(deduped, complete, derived, conform(derived, silver_schema(spec)))
-
-
-def silver(bronze_df: DataFrame, at: datetime, spec: ReadingSpec = DEFAULT_SPEC) -> DataFrame:
-    """Clean bronze into the 22-column silver table."""
-    return silver_steps(bronze_df, at, spec).silver
+    return conform(stamped, silver_schema(spec))
 
 
 def summary_columns(spec: ReadingSpec = DEFAULT_SPEC) -> list[str]:

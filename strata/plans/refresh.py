@@ -12,11 +12,12 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.quality import key_counts, stage_totals
 from strata.plans import descriptions as D
-from strata.plans.layers import bronze, gold_features, gold_summary, silver_steps
+from strata.plans.layers import bronze, gold_features, gold_summary, silver
 from strata.sources.paths import new_folder
 from strata.sources.tables import audit_tables, ensure_namespace, overwrite_table, read_table
 from strata.spec import DEFAULT_SPEC, ReadingSpec
@@ -57,21 +58,14 @@ def write_bronze(spark: SparkSession, raw: DataFrame, run: Refinery) -> str:
 
 
 def write_silver(spark: SparkSession, run: Refinery) -> str:
-    """Clean bronze into silver.  Logs the NULL profile of bronze before cleaning and the row counts
-    after deduplication and after the NULL filter; all three are observed while the clean rows are
-    computed, so they cost no extra pass.  They are diagnostics: observed metrics of a stage re-run
-    after a lost executor can count some rows twice, so nothing downstream depends on them."""
-    profile = Observation("null_profile")
-    cols = run.spec.dedup_key
-    source = read_table(spark, run.table("bronze")).observe(
-        profile, F.count(F.lit(1)).alias("total_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    obs = {"deduplicated": Observation("deduplicated"), "complete": Observation("complete")}
-    steps = silver_steps(source, run.at, run.spec, observations=obs)
-    log.info("null profile of %s before cleaning: %s", run.table("bronze"), profile.get)
-    name = overwrite_table(steps.silver, run.table("silver"), run.format, comment=D.SILVER_COMMENT,
-                           column_comments=D.SILVER_COLUMN_COMMENTS, strict_comments=False)
-    log.info("rows after deduplication: %s, after the NULL filter: %s",
-             obs["deduplicated"].get.get("rows"), obs["complete"].get.get("rows"))
+    """Clean bronze into silver.  Logs the NULL profile of bronze and the row counts after deduplication
+    and after the NULL filter, from one aggregate over the key columns."""
+    source, cols = read_table(spark, run.table("bronze")), run.spec.dedup_key
+    nulls = [F.sum(F.when(F.col(c).isNull(), F.col("copies")).otherwise(0)).alias(c) for c in cols]
+    log.info("%s before cleaning, with NULLs per column: %s", run.table("bronze"),
+             key_counts(source, cols).agg(*stage_totals(cols).values(), *nulls).first().asDict())
+    name = overwrite_table(silver(source, run.at, run.spec), run.table("silver"), run.format,
+                           comment=D.SILVER_COMMENT, column_comments=D.SILVER_COLUMN_COMMENTS, strict_comments=False)
     _log_audit(spark, name)
     return name
 

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.plans.layers import bronze, feature_columns, gold_features, gold_summary, silver_schema, silver_steps
-from strata.spec import MEASURES
+from strata.operators.quality import stage_counts
+from strata.plans.layers import bronze, feature_columns, gold_features, gold_summary, silver, silver_schema
+from strata.spec import DEFAULT_SPEC, MEASURES
 
 AT = datetime(2027, 1, 1, tzinfo=timezone.utc)
 
@@ -50,8 +51,8 @@ def raw_frame(spark, rows):
 @pytest.fixture(scope="module")
 def golden(spark):
     b = bronze(raw_frame(spark, GOLDEN), AT)
-    steps = silver_steps(b, AT)
-    return b, steps
+    clean_rows = silver(b, AT)
+    return b, clean_rows
 
 
 def by_id(df):
@@ -67,16 +68,17 @@ def test_bronze_keeps_every_row_and_decodes(golden):
 
 
 def test_silver_counts_and_schema(golden):
-    _, steps = golden
-    assert steps.deduplicated.count() == 8
-    assert steps.silver.count() == 6
-    assert [(f.name, f.dataType.simpleString()) for f in steps.silver.schema.fields] == \
+    b, clean_rows = golden
+    stages = stage_counts(b, DEFAULT_SPEC.dedup_key, [("a", "loaded"), ("b", "deduplicated"), ("c", "complete")])
+    assert [tuple(r) for r in stages.collect()] == [(1, "a", 9), (2, "b", 8), (3, "c", 6)]
+    assert clean_rows.count() == 6
+    assert [(f.name, f.dataType.simpleString()) for f in clean_rows.schema.fields] == \
         [(n, "int" if t == "int" else t) for n, t in silver_schema()]
 
 
 def test_silver_values(golden):
-    _, steps = golden
-    rows = by_id(steps.silver)
+    _, clean_rows = golden
+    rows = by_id(clean_rows)
     assert set(rows) == {1, 2, 3, 4, 5, 6}
     expected_z = {1: -1.430194, 2: -0.476731, 3: -0.476731, 4: 0.476731, 5: 1.430194, 6: 0.476731}
     for rid, z in expected_z.items():
@@ -87,8 +89,8 @@ def test_silver_values(golden):
 
 
 def test_summary(golden):
-    _, steps = golden
-    out = gold_summary(steps.silver, AT).collect()
+    _, clean_rows = golden
+    out = gold_summary(clean_rows, AT).collect()
     assert [r["target"] for r in out] == [0, 1, 2]
     setosa, versicolor, virginica = out
     assert setosa["record_count"] == 3 and setosa["avg_sepal_length_cm"] == 3.333
@@ -100,8 +102,8 @@ def test_summary(golden):
 
 
 def test_features(golden):
-    _, steps = golden
-    f = gold_features(steps.silver, AT)
+    _, clean_rows = golden
+    f = gold_features(clean_rows, AT)
     assert f.columns == feature_columns()
     got = {r["record_id"]: r for r in f.collect()}
     assert sorted(got) == [1, 2, 3, 4, 5, 6]
@@ -118,44 +120,42 @@ def test_features(golden):
 
 def test_empty_input_gives_empty_tables_with_schemas(spark):
     b = bronze(raw_frame(spark, []), AT)
-    steps = silver_steps(b, AT)
-    assert steps.silver.count() == 0 and len(steps.silver.columns) == 22
-    assert gold_summary(steps.silver, AT).count() == 0
-    assert gold_features(steps.silver, AT).count() == 0
+    clean_rows = silver(b, AT)
+    assert clean_rows.count() == 0 and len(clean_rows.columns) == 22
+    assert gold_summary(clean_rows, AT).count() == 0
+    assert gold_features(clean_rows, AT).count() == 0
 
 
 def test_one_row_gives_null_z_and_zero_rank(spark):
-    steps = silver_steps(bronze(raw_frame(spark, [(1, 5.0, 2.0, 2.0, 0.0, 1)]), AT), AT)
-    row = steps.silver.first()
+    clean_rows = silver(bronze(raw_frame(spark, [(1, 5.0, 2.0, 2.0, 0.0, 1)]), AT), AT)
+    row = clean_rows.first()
     assert row["sepal_length_cm_standardized"] is None
     assert row["sepal_petal_width_ratio"] is None
-    f = gold_features(steps.silver, AT).first()
+    f = gold_features(clean_rows, AT).first()
     assert f["sepal_length_percentile"] == 0.0 and f["record_id"] == 1
 
 
 def test_nan_passes_the_filter_and_spreads_to_z(spark):
     rows = [(1, float("nan"), 2.0, 2.0, 1.0, 0), (2, 5.0, 3.0, 2.0, 1.0, 0), (3, 6.0, 2.5, 2.5, 1.5, 1)]
-    steps = silver_steps(bronze(raw_frame(spark, rows), AT), AT)
-    got = by_id(steps.silver)
+    clean_rows = silver(bronze(raw_frame(spark, rows), AT), AT)
+    got = by_id(clean_rows)
     assert len(got) == 3
     assert all(math.isnan(r["sepal_length_cm_standardized"]) for r in got.values())
     assert not math.isnan(got[2]["sepal_width_cm_standardized"])
-    f = {r["sepal_width_cm"]: r for r in gold_features(steps.silver, AT).collect()}
+    f = {r["sepal_width_cm"]: r for r in gold_features(clean_rows, AT).collect()}
     assert f[2.0]["record_id"] == 3
 
 
 def test_rounding_is_half_up(spark):
     rows = [(1, 0.5005, 1.0, 1.0, 0.5, 0), (2, 0.5005, 1.0, 1.0, 0.6, 0)]
-    steps = silver_steps(bronze(raw_frame(spark, rows), AT), AT)
-    summary = gold_summary(steps.silver, AT).first()
+    clean_rows = silver(bronze(raw_frame(spark, rows), AT), AT)
+    summary = gold_summary(clean_rows, AT).first()
     assert summary["avg_sepal_length_cm"] == 0.501
 
 
 def test_layers_follow_the_column_roles_of_a_spec(spark):
     from dataclasses import replace
 
-    from strata.spec import DEFAULT_SPEC
-
     names = ("m_a", "m_b", "m_c", "m_d")
     spec = replace(DEFAULT_SPEC, measures=names, code="class_code", label="class_name",
                    mapping=((0, "alpha"), (1, "beta")),
@@ -165,12 +165,12 @@ def test_layers_follow_the_column_roles_of_a_spec(spark):
                    percentile_names=("pa", "pb", "pc", "pd"))
     renamed = raw_frame(spark, GOLDEN).withColumnsRenamed(
         {**dict(zip(MEASURES, names)), "target": "class_code"})
-    steps = silver_steps(bronze(renamed, AT, spec), AT, spec)
-    assert steps.silver.count() == 5
-    assert "m_a_standardized" in steps.silver.columns and "ratio_bd" in steps.silver.columns
-    summary = gold_summary(steps.silver, AT, spec)
+    clean_rows = silver(bronze(renamed, AT, spec), AT, spec)
+    assert clean_rows.count() == 5
+    assert "m_a_standardized" in clean_rows.columns and "ratio_bd" in clean_rows.columns
+    summary = gold_summary(clean_rows, AT, spec)
     assert [r["class_name"] for r in summary.collect()] == ["alpha", "beta"]
-    features = gold_features(steps.silver, AT, spec)
+    features = gold_features(clean_rows, AT, spec)
     assert features.columns[:3] == ["record_id", "class_name", "class_code"]
     assert {"is_alpha", "is_beta", "pa", "ac"} <= set(features.columns)
     assert sorted(r["record_id"] for r in features.collect()) == [1, 2, 3, 4, 5]

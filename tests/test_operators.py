@@ -165,3 +165,19 @@ def test_sort_rows_puts_null_first_and_nan_last(spark):
     df = spark.createDataFrame([(float("nan"),), (1.0,), (None,), (-2.0,)], "v double")
     got = [r["v"] for r in sort_rows(df, ["v"]).collect()]
     assert got[0] is None and got[1:3] == [-2.0, 1.0] and math.isnan(got[3])
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_conform_raises_on_a_value_it_cannot_cast(spark, ansi):
+    from strata.operators.clean import conform
+
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        good = spark.createDataFrame([("7", 3), (None, None)], "a string, b long")
+        assert [tuple(r) for r in conform(good, [("b", "int"), ("a", "int")]).collect()] == [(3, 7), (None, None)]
+        for bad in [("seven", 3), ("7", 2 ** 40)]:
+            with pytest.raises(Exception, match="cannot be cast"):
+                conform(spark.createDataFrame([bad], "a string, b long"), [("a", "int"), ("b", "int")]).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

@@ -41,3 +41,16 @@ def test_percentile_ranks_join_back_by_broadcast(spark, small, capsys):
     plan = plan_of(jobs.species_percentile_ranks(spark, small), capsys)
     assert plan.count("BroadcastHashJoin") >= 4
     assert "SortMergeJoin" not in plan
+
+
+def test_summary_filters_at_the_scan_and_reads_only_its_columns(spark, small, capsys):
+    plan = plan_of(jobs.species_summary(spark, small), capsys)
+    assert "IsNotNull(sepal_length_cm)" in plan and "IsNotNull(petal_width_cm)" in plan
+    assert "notes" not in plan and "batch_id" not in plan
+    # Nothing was stored before: the plan starts at the Parquet scan.
+    assert "Scan parquet" in plan and "Scan ExistingRDD" not in plan
+
+
+def test_merge_shuffles_no_unused_column(spark, small, capsys):
+    plan = plan_of(jobs.corrections_merge(spark, small), capsys)
+    assert "notes" not in plan and "source_version" not in plan
