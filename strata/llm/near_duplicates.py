@@ -206,8 +206,8 @@ def compare_outlines(placed: DataFrame, least: float) -> DataFrame:
             .select("low", "high", "texts").mapInArrow(compare, "a binary, b binary").distinct())
 
 
-def link_texts(sketched: DataFrame, docs: DataFrame, text_column: str, least: float) -> DataFrame:
-    """Links (`a`, `b`) between different texts that are near-duplicates.
+def link_texts(sketched: DataFrame, docs: DataFrame, text_column: str, least: float) -> tuple[DataFrame, DataFrame]:
+    """Links (`a`, `b`) between different texts that are near-duplicates, and fewer that join the same classes.
 
     Texts sharing a bucket are candidates.  Each text first meets the bucket's leader, the text
     with the most company over all its buckets, which joins most groups of copies into one
@@ -223,7 +223,7 @@ def link_texts(sketched: DataFrame, docs: DataFrame, text_column: str, least: fl
     # Copies of one text share a key; any of them can stand for all.
     texts = materialize(
         docs.select(text_key(text_column).alias("key"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-        .join(company.select("key"), "key", "left_semi").dropDuplicates(["key"]))
+        .join(members.select("key"), "key", "left_semi").dropDuplicates(["key"]))
 
     leaders = members.groupBy("bucket").agg(F.max(F.struct("company", "key"))["key"].alias("leader"))
     asked = materialize(members.withColumnRenamed("key", "a").join(leaders, "bucket")
@@ -240,7 +240,8 @@ def link_texts(sketched: DataFrame, docs: DataFrame, text_column: str, least: fl
         .select("leader", "a", "outline", F.coalesce("component", "a").alias("class"),
                 F.when(F.col("a") == F.col("leader"), 1.0).otherwise(F.coalesce("similarity", F.lit(far))).alias("near")))
     more = materialize(compare_outlines(placed, least))
-    return links.union(materialize(verify(more, texts, least).select("a", "b")))
+    found = materialize(verify(more, texts, least).select("a", "b"))
+    return links.union(found), classes.select("node", "component").toDF("a", "b").union(found)
 
 
 def find_near_duplicates(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_id",
@@ -257,8 +258,8 @@ def find_near_duplicates(docs: DataFrame, similarity: float = 0.8, id_column: st
     rows that have one; an empty table gives an empty result; other columns are ignored.
     """
     sketched = materialize(sketch_texts(docs, id_column, text_column))
-    links = materialize(link_texts(sketched, docs, text_column, similarity))
-    classes = connected_components(links)
+    links, joining = link_texts(sketched, docs, text_column, similarity)
+    classes = connected_components(joining)
     degrees = (links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key")
                .agg(F.count("*").alias("n_links")))
     copies = sketched.groupBy("key").agg(F.min("id").alias("first_id"))
