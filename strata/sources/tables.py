@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -79,7 +80,7 @@ def overwrite_table(df: DataFrame, name: str, format: str = "parquet", comment:
     table is renamed away, the staging table renamed in, and the old one dropped.  A
     failed write leaves the previous table untouched; only its own staging data is
     left behind, under a name no reader uses.  The two renames are not one atomic
-    step.  Column comments travel as field metadata, so they are written with the
+    step; after a stop between them the next overwrite first puts the old table back.  Column comments travel as field metadata, so they are written with the
     rows.  Returns the table name.
     """
     spark = df.sparkSession
@@ -88,7 +89,8 @@ def overwrite_table(df: DataFrame, name: str, format: str = "parquet", comment:
         df.write.format(format).mode("overwrite").option("overwriteSchema", "true").saveAsTable(name)
         _describe(spark, name, comment, properties)
         return name
-    token = uuid.uuid4().hex[:12]
+    restore_retired(spark, name)
+    token = f"{time.time_ns()}_{uuid.uuid4().hex[:8]}"
     staging, retired = f"{name}__staging_{token}", f"{name}__retired_{token}"
     df.write.format(format).mode("errorifexists").saveAsTable(staging)
     _describe(spark, staging, comment, properties)
@@ -105,6 +107,17 @@ def overwrite_table(df: DataFrame, name: str, format: str = "parquet", comment:
     return name
 
 
+def restore_retired(spark: SparkSession, name: str) -> None:
+    """Where no table has the name, rename the last one back that an interrupted overwrite moved away."""
+    if table_exists(spark, name):
+        return
+    namespace, _, table = name.rpartition(".")
+    place = f" IN {quote_name(namespace)}" if namespace else ""
+    names = [row["tableName"] for row in spark.sql(f"SHOW TABLES{place} LIKE {sql_string(table + '__retired_*')}").collect()]
+    if names:
+        _rename(spark, f"{namespace}.{max(names)}" if namespace else max(names), name)
+
+
 def _rename(spark: SparkSession, old: str, new: str) -> None:
     """Rename within the table's catalog; the new name is given without the catalog part."""
     parts = new.split(".")

@@ -175,3 +175,19 @@ def test_date_export_round_trip_and_pruning(spark, capsys):
     pruned.explain(mode="formatted")
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(measured_date" in plan and pruned.count() == 1
+
+
+def test_overwrite_repairs_a_stop_between_its_renames(spark):
+    import uuid
+
+    from strata.sources.tables import overwrite_table
+
+    name = f"spark_catalog.default.swap_{uuid.uuid4().hex[:8]}"
+    overwrite_table(spark.range(3), name)
+    # As an interrupted overwrite leaves it: moved away, and nothing in its place.
+    spark.sql(f"ALTER TABLE {name} RENAME TO {name.removeprefix('spark_catalog.')}__retired_1")
+    with pytest.raises(Exception, match="broken write"):
+        overwrite_table(spark.range(5).selectExpr("if(id >= 0, raise_error('broken write'), id) AS id"), name)
+    assert spark.table(name).count() == 3
+    overwrite_table(spark.range(5), name)
+    assert spark.table(name).count() == 5
