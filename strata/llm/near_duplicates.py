@@ -39,7 +39,8 @@ def labelled_shingles(text: str) -> np.ndarray:
     at = np.arange(len(ranked))
     repeat = np.empty(len(ranked), dtype=np.uint64)
     repeat[order] = at - np.maximum.accumulate(np.where(new, at, 0))
-    return mix(shingles + repeat * FACTOR)
+    # First occurrences keep their hash, so that texts with and without repeats have them in common.
+    return np.where(repeat > 0, mix(shingles + repeat * FACTOR), shingles)
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import datetime
 
 import numpy as np
@@ -49,6 +50,30 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert find_near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def plain_shingles(text):
+    """Five-word shingles with their repeat numbers, without hashing."""
+    split, seen = text.split(), Counter()
+    runs = [tuple(split[i:i + 5]) for i in range(len(split) - 4)]
+    found = set()
+    for run in runs:
+        found.add((run, seen[run]))
+        seen[run] += 1
+    return found
+
+
+def test_copy_with_a_repeated_line_is_a_near_duplicate(spark):
+    text = words(random.Random(7), 200)
+    texts = [" ".join(text), " ".join(text + text[40:50]), " ".join(words(random.Random(8), 200))]
+    shingles = [plain_shingles(t) for t in texts]
+    assert len(shingles[0] & shingles[1]) / len(shingles[0] | shingles[1]) > 0.9
+    for a in (0, 1, 2):
+        for b in (0, 1, 2):
+            shared = set(labelled_shingles(texts[a]).tolist()) & set(labelled_shingles(texts[b]).tolist())
+            assert len(shared) == len(shingles[a] & shingles[b])
+    classes = {r.doc_id: r.class_id for r in find_near_duplicates(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
+    assert classes == {0: 0, 1: 0, 2: 2}
+
+
 def test_outlines_of_all_blocks_meet_and_keep_every_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 10)
     rng = random.Random(3)
