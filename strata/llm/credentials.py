@@ -152,7 +152,7 @@ def redact(docs: DataFrame, credentials: DataFrame, mark: str = "[credential]",
     redacted = F.aggregate(
         "_findings", F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), cut,
         lambda acc: F.concat(acc["text"], F.substring(text_column, acc["end"] + 1, F.length(text_column))))
-    same = (F.col(id_column) == F.col("_id")) & (F.xxhash64(F.coalesce(text_column, F.lit(""))) == F.col("_hash"))
+    same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(text_column, F.lit(""))) == F.col("_hash"))
     return docs.join(spans, same, "left").select(*[
         F.when(F.col("_findings").isNull(), F.col(c)).otherwise(redacted).alias(c) if c == text_column else F.col(f"`{c}`")
         for c in docs.columns])
