@@ -40,7 +40,8 @@ class Mixture:
 TRAINING_ROWS = 20_000
 # Token ids beyond this share places in the feature vector.
 FEATURES = 1 << 14
-# Memberships are kept in hundredths, so that documents alike in them share one rate.
+# Memberships are kept in hundredths, so that documents alike in them share one rate.  The
+# tokens expected per domain are summed unrounded: many small memberships add up.
 MEMBERSHIP_DIGITS = 2
 MAX_STEPS = 60
 TOLERANCE = 1e-3
@@ -89,23 +90,30 @@ def membership_of(terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -
     """Probability of each domain.  An infinite offset marks the only domain with examples."""
     scores = np.minimum(weights[terms].sum(axis=0) / max(len(terms), 1) ** 0.5 + offsets, 1e3)
     likely = np.exp(scores - scores.max())
-    return np.round(likely / likely.sum(), MEMBERSHIP_DIGITS)
+    return likely / likely.sum()
 
 
 def add_memberships(docs: DataFrame, weights: np.ndarray, offsets: np.ndarray, tokenizer: str) -> DataFrame:
-    """Tokens and domain membership of every text: (`id`, `text_hash`, `text`) in, the text replaced by both."""
+    """Tokens and domain membership of every text: (`id`, `text_hash`, `text`) in, the text replaced by both.
+
+    `expected` has the tokens times the unrounded membership.
+    """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, members = [], []
+            tokens, members, expected = [], [], []
             for ids in encoded_texts(tokenizer, batch.column(2).to_pylist(), split_safely):
                 tokens.append(len(ids) // 4)
-                members.append(membership_of(text_terms(ids), weights, offsets))
+                membership = membership_of(text_terms(ids), weights, offsets)
+                members.append(np.round(membership, MEMBERSHIP_DIGITS))
+                expected.append(membership * tokens[-1])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array(tokens, pa.int64()), pa.array(members, pa.list_(pa.float64()))],
-                names=["id", "text_hash", "n_tokens", "membership"])
+                [*batch.columns[:2], pa.array(tokens, pa.int64()), pa.array(members, pa.list_(pa.float64())),
+                 pa.array(expected, pa.list_(pa.float64()))],
+                names=["id", "text_hash", "n_tokens", "membership", "expected"])
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(score, f"id {id_type}, text_hash bigint, n_tokens bigint, membership array<double>")
+    return docs.mapInArrow(score, f"id {id_type}, text_hash bigint, n_tokens bigint, membership array<double>, "
+                                  "expected array<double>")
 
 
 def rates_of(membership: np.ndarray, least: np.ndarray, most: float, steps: list[tuple[np.ndarray, float]]) -> np.ndarray:
@@ -129,7 +137,9 @@ def fit_steps(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> l
     taken per token, so long and short documents of the same kind get the same rate.
     """
     size = len(domains)
-    alike = materialize(members.groupBy("membership", "least").agg(F.sum("n_tokens").alias("n_tokens"))
+    expected = F.array(*[F.sum(F.get("expected", F.lit(i))) for i in range(size)])
+    alike = materialize(members.groupBy("membership", "least")
+                        .agg(F.sum("n_tokens").alias("n_tokens"), expected.alias("expected"))
                         .coalesce(members.sparkSession.sparkContext.defaultParallelism))
 
     def totals(steps):
@@ -141,13 +151,13 @@ def fit_steps(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> l
                 membership = np.array(batch.column(0).flatten()).reshape(-1, size)
                 tokens, least = np.array(batch.column(1), dtype=float), np.array(batch.column(2), dtype=float)
                 rate = rates_of(membership, least, mixture.most, steps)
-                total[:size] += (rate * tokens) @ membership
+                total[:size] += rate @ np.array(batch.column(3).flatten()).reshape(-1, size)
                 total[size:] += ((membership * tokens[:, None]).T @ membership).ravel()
             yield pa.RecordBatch.from_arrays([pa.array([float(v)]) for v in total],
                                              names=[f"t{i}" for i in range(len(total))])
 
         columns = [f"t{i}" for i in range(size + size * size)]
-        row = (alike.select("membership", "n_tokens", "least")
+        row = (alike.select("membership", "n_tokens", "least", "expected")
                .mapInArrow(partial, ", ".join(f"{c} double" for c in columns))
                .agg(*[F.sum(c) for c in columns]).first())
         return np.array([v or 0.0 for v in row])

@@ -11,7 +11,7 @@ import pytest
 
 from strata.llm import near_duplicates
 from strata.llm.components import connected_components
-from strata.llm.mixing import Mixture, mix_documents
+from strata.llm.mixing import Mixture, fit_steps, mix_documents, rates_of
 from strata.llm.near_duplicates import (OUTLINE, aligned_similarity, compare_outlines, find_near_duplicates,
                                         labelled_shingles, maybe_alike, outline)
 from strata.llm.nearest import top_k
@@ -164,6 +164,16 @@ def test_mixture_reaches_its_shares_and_keeps_good_documents(spark):
     assert mix_documents(docs.limit(0), labels, mixture, path).count() == 0
 
 
+def test_many_small_memberships_count_towards_the_shares(spark):
+    exact = np.array([[0.996, 0.004]] * 1000 + [[0.0, 1.0]] * 100)
+    rounded = np.round(exact, 2)
+    members = spark.createDataFrame([(r.tolist(), 0.0, 100, (100 * e).tolist()) for r, e in zip(rounded, exact)],
+                                    "membership array<double>, least double, n_tokens long, expected array<double>")
+    steps = fit_steps(members, ["good", "toxic"], Mixture({"good": 0.91, "toxic": 0.09}))
+    tokens = rates_of(rounded, np.zeros(len(rounded)), 4.0, steps) @ exact
+    assert tokens[1] / tokens.sum() == pytest.approx(0.09, abs=0.001)
+
+
 def test_captures_are_judged_by_the_lists_of_their_day(spark):
     day = lambda m, d=1: datetime(2025, m, d)
     changes = spark.createDataFrame(
