@@ -34,7 +34,7 @@ WEAK = (
         r"""\b(?:user(?:_?name)?|login|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""", re.I | re.A),
      (SECRET,)),
     ("key", SECRET, re.compile(
-        r"(?<![A-Za-z0-9+/=])(?=[^\s]{0,39}[0-9])(?=[^\s]{0,39}[A-Z])(?=[^\s]{0,39}[a-z])"
+        r"(?<![A-Za-z0-9+/])(?=[^\s]{0,39}[0-9])(?=[^\s]{0,39}[A-Z])(?=[^\s]{0,39}[a-z])"
         r"[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"), (IDENTIFIER,)),
     ("endpoint", ENDPOINT, re.compile(r"\b[a-z][a-z0-9+]{1,15}://[A-Za-z0-9.-]{3,253}(?::[0-9]{1,5})?"),
      (IDENTIFIER, SECRET)),
