@@ -90,22 +90,25 @@ def confirmed(kind: str, match: Column) -> Column:
 def located(text: Column, matches: Column, pattern: str) -> Column:
     """The matches with their character positions, from the lengths of the text between them.
 
-    `before` is the end of the text between a match and the one before it, in lower case.
+    `before` is the text shortly before a match, earlier matches included, in lower case.
     """
     gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.struct(
-        F.length(gap).alias("chars"), F.lower(F.right(gap, F.lit(CONTEXT_CHARS))).alias("end")))
+        F.length(gap).alias("chars"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("end")))
 
     def place(acc: Column, item: Column) -> Column:
         start = acc["end"] + item["gap"]["chars"]
         end = start + F.length(item["match"])
-        return F.struct(end.alias("end"), F.array_append(acc["spans"], F.struct(
-            start.alias("start"), end.alias("end"), item["match"].alias("match"),
-            item["gap"]["end"].alias("before"))).alias("spans"))
+        before = F.right(F.concat(acc["last"], item["gap"]["end"]), F.lit(CONTEXT_CHARS))
+        return F.struct(
+            end.alias("end"), F.right(F.concat(before, item["match"]), F.lit(CONTEXT_CHARS)).alias("last"),
+            F.array_append(acc["spans"], F.struct(
+                start.alias("start"), end.alias("end"), item["match"].alias("match"),
+                F.lower(before).alias("before"))).alias("spans"))
 
     none = F.array().cast("array<struct<start: int, end: int, match: string, before: string>>")
     return F.aggregate(
         F.zip_with(matches, gaps, lambda m, g: F.struct(m.alias("match"), g.alias("gap"))),
-        F.struct(F.lit(0).alias("end"), none.alias("spans")),
+        F.struct(F.lit(0).alias("end"), F.lit("").alias("last"), none.alias("spans")),
         # The gap after the last match has no match of its own.
         lambda acc, item: F.when(item["match"].isNull(), acc).otherwise(place(acc, item)),
         lambda acc: acc["spans"])
