@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.contamination import find_overlaps
 from strata.llm.credentials import find_credentials
 from strata.llm.mixing import Mixture, mix_documents
 from strata.llm.near_duplicates import find_near_duplicates
@@ -12,9 +13,11 @@ from strata.llm.nearest import top_k
 from strata.llm.packing import pack_documents
 from strata.llm.passages import find_passages
 from strata.llm.personal_data import find_personal_data
+from strata.llm.phrases import find_phrases
 from strata.llm.quality import judge_quality
 from strata.llm.token_counts import count_tokens
 from strata.llm.tokenizing import tokenizer_file
+from strata.llm.whitening import whiten
 from strata.sources.paths import read_source
 
 TOKEN_LIMIT = 512
@@ -80,3 +83,24 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors most similar to each query vector."""
     vectors = read_source(spark, folder, "embeddings")
     return top_k(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0), NEIGHBOURS)
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in benchmark passages, with a digest of the items they come from."""
+    found = find_overlaps(read_source(spark, folder, "documents"), read_source(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), "items", "hits")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's place along the four directions of largest variance.
+
+    `deviation` is null where it exceeds 64 bits, which takes about ten million distinct vectors.
+    """
+    return whiten(read_source(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 firmest phrases of every language."""
+    return find_phrases(read_source(spark, folder, "documents"))

@@ -23,10 +23,10 @@ HELD = 2_000_000
 
 
 def whole_components(vector: Column, scale: int) -> Column:
-    """floor(scale * x) of every component; NULL for vectors that are empty or hold missing or non-finite values."""
+    """floor(scale * x) of every component; NULL for vectors that hold missing or non-finite values."""
     value = lambda x: x.cast("double")
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(value(x)) & (F.abs(value(x)) != float("inf")))
-    return F.when(usable & (F.size(vector) > 0), F.transform(vector, lambda x: F.floor(scale * value(x)).cast("long")))
+    return F.when(usable, F.transform(vector, lambda x: F.floor(scale * value(x)).cast("long")))
 
 
 def matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -93,8 +93,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: int = 64, id_co
     query does not find vectors with its own id.  Returns `query_id`, `rank` (from 1), the id
     column and `score`; equal scores are ranked by id.
 
-    Vectors that are null or empty, or hold null or non-finite components, take no part, nor do
-    rows without id; missing components of a shorter vector count as zero; repeated rows count
+    Vectors that are null or hold null or non-finite components take no part, nor do rows without
+    id; missing components of a shorter vector count as zero; repeated rows count
     once; with fewer than `k` others, a query gets them all; empty tables give an empty result.
     """
     def prepared(df: DataFrame) -> DataFrame:
