@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ LONGEST = 4
 HELD_PHRASES = 1_000_000
 TABLE_PHRASES = 10_000
 READ_BYTES = 1_000_000
+# Words counted before the trie's size is looked at again, far fewer than there are word numbers.
+READ_WORDS = 500_000
+RUN_ROWS = 100_000
 # Bits that tell which pairs of words are frequent.  Further pairs only make them less telling.
 PAIR_BITS = 27
 CHUNK_BITS = 15
@@ -34,7 +39,12 @@ CHUNK_BITS = 15
 END = b"."
 PHRASE_BYTES = bytes(ord(END) if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b for b in range(256)).lower()
 
-Phrase = tuple[int, ...]
+# Gives the phrases to count that start at the first so many words of a text in some language, as
+# `PhraseTrie.add` takes them.
+Phrases = Callable[["PhraseTrie", str, list[bytes], int], tuple[Iterable[int], Iterable[int]]]
+# A word's number takes so many bits, so that three numbers fit one whole number.
+WORD_BITS = 21
+WORD_MASK = (1 << WORD_BITS) - 1
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -43,54 +53,71 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 class PhraseTrie:
-    """Counts of phrases, as tuples of word numbers."""
+    """Counts of phrases of up to four words, in hash tables under their first word.
+
+    Words have numbers, from 0 for the end of a piece.  A table's keys hold the numbers after its
+    head, the first one in the lowest bits.  Tables with many longer phrases are split by the
+    second word, which joins the head.
+    """
 
     def __init__(self) -> None:
-        self.numbers: dict[bytes, int] = defaultdict()
+        self.numbers: dict[bytes, int] = defaultdict(None, {END: 0})
         self.numbers.default_factory = self.numbers.__len__
-        self.tables: dict[Phrase, dict[Phrase, int]] = defaultdict(dict)
+        self.tables: dict[int, dict[int, int]] = defaultdict(dict)
         self.split: set[int] = set()
-        self.size = 0
 
-    def add(self, phrases: Iterable[Phrase]) -> None:
+    @property
+    def size(self) -> int:
+        """Words and phrases held."""
+        return len(self.numbers) + sum(map(len, self.tables.values()))
+
+    def add(self, firsts: Iterable[int], rests: Iterable[int]) -> None:
+        """Count phrases given as the number of the first word and the key of the rest."""
         tables, split = self.tables, self.split
-        for phrase in phrases:
-            depth = 2 if phrase[0] in split else 1
-            table, rest = tables[phrase[:depth]], phrase[depth:]
+        for head, rest in zip(firsts, rests):
+            if head in split:
+                head, rest = head | (rest & WORD_MASK) << WORD_BITS, rest >> WORD_BITS
+            table = tables[head]
             if rest in table:
                 table[rest] += 1
-                continue
-            table[rest] = 1
-            self.size += 1
-            if depth == 1 and len(table) > TABLE_PHRASES and len(rest) > 1:
-                split.add(phrase[0])
-                for old, count in tables.pop(phrase[:1]).items():
-                    tables[phrase[:1] + old[:1]][old[1:]] = count
-
-    def runs(self, sizes: tuple[int, ...]) -> Iterator[tuple[bytes, int, int]]:
-        """Every phrase of the given sizes with its size and count, subtree by subtree in order.
-
-        A phrase counts wherever a longer one starts with it.
-        """
+            else:
+                table[rest] = 1
+        tables.pop(0, None)
+        for head in [head for head, table in tables.items() if len(table) > TABLE_PHRASES and head <= WORD_MASK]:
+            if max(tables[head]) > WORD_MASK:
+                split.add(head)
+                for rest, count in tables.pop(head).items():
+                    tables[head | (rest & WORD_MASK) << WORD_BITS][rest >> WORD_BITS] = count
+
+    def run(self, size: int) -> tuple[pa.Array, np.ndarray]:
+        """The phrases of `size` words in order, and their counts; a phrase counts wherever a longer one starts with it."""
         names = list(self.numbers)
-        for head in sorted(self.tables, key=lambda head: [names[i] for i in head]):
-            counts: dict[Phrase, int] = defaultdict(int)
-            for rest, count in self.tables[head].items():
-                phrase = head + rest
-                for size in sizes:
-                    if size <= len(phrase):
-                        counts[phrase[:size]] += count
-            yield from sorted((b" ".join([names[i] for i in phrase]), len(phrase), count)
-                              for phrase, count in counts.items())
-
-
-def words_and_pairs(trie: PhraseTrie, lang: str, words: list[bytes]) -> Iterator[Phrase]:
+        order = sorted(range(1, len(names)), key=names.__getitem__)
+        places = np.zeros(len(names), dtype=np.int64)
+        places[order] = np.arange(1, len(names))
+        lengths = list(map(len, self.tables.values()))
+        held = lambda values: np.fromiter(chain.from_iterable(values), np.int64, sum(lengths))
+        heads, rests = np.repeat(np.fromiter(self.tables, np.int64, len(lengths)), lengths), held(self.tables.values())
+        counts = held(table.values() for table in self.tables.values())
+        # Numbers of the words by position: those of the head, then those of the key.
+        deep = heads > WORD_MASK
+        columns = [heads & WORD_MASK, np.where(deep, heads >> WORD_BITS, rests & WORD_MASK)]
+        rests = np.where(deep, rests, rests >> WORD_BITS)
+        columns = [places[column] for column in (*columns, rests & WORD_MASK, rests >> WORD_BITS)][:size]
+        whole = columns[-1] > 0
+        columns, counts = [column[whole] for column in columns], counts[whole]
+        ranked = np.lexsort(columns[::-1])
+        columns, counts = [column[ranked] for column in columns], counts[ranked]
+        new = np.flatnonzero(np.logical_or.reduce([np.diff(column, prepend=-1) != 0 for column in columns]))
+        words = pa.array([names[i] for i in order], pa.binary())
+        phrases = pc.binary_join_element_wise(*[words.take(pa.array(column[new] - 1)) for column in columns], b" ")
+        return phrases, np.add.reduceat(counts, new) if len(new) else counts
+
+
+def words_and_pairs(trie: PhraseTrie, lang: str, words: list[bytes], starts: int) -> tuple[Iterable[int], Iterable[int]]:
     """Every word with the one after it, or alone at the end of a piece."""
     numbers = list(map(trie.numbers.__getitem__, words))
-    end = trie.numbers[END]
-    for first, second in zip(numbers, numbers[1:] + [end]):
-        if first != end:
-            yield (first, second) if second != end else (first,)
+    return numbers[:starts], numbers[1:] + [0]
 
 
 def pair_places(lang: str, words: np.ndarray) -> np.ndarray:
@@ -98,25 +125,27 @@ def pair_places(lang: str, words: np.ndarray) -> np.ndarray:
     return mix((words[:-1] * FACTOR + words[1:]) ^ np.uint64(WORDS[lang])) >> np.uint64(64 - PAIR_BITS)
 
 
-def longer_phrases(frequent: Callable[[], np.ndarray]) -> Callable[[PhraseTrie, str, list[bytes]], Iterator[Phrase]]:
+def longer_phrases(frequent: Callable[[], np.ndarray]) -> Phrases:
     """The phrases of three and four words whose pairs all seem frequent, the longest from each word."""
-    def phrases(trie: PhraseTrie, lang: str, words: list[bytes]) -> Iterator[Phrase]:
+    def phrases(trie: PhraseTrie, lang: str, words: list[bytes], starts: int) -> tuple[Iterable[int], Iterable[int]]:
         hashes = WORDS.of(words)
         inside = hashes != np.uint64(WORDS[END])
         places = pair_places(lang, hashes)
         bits = frequent()
         pair = (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
         pair = np.append(pair & inside[:-1] & inside[1:], [False, False])
-        three = np.flatnonzero(pair[:-2] & pair[1:-1])
-        sizes = 3 + pair[three + 2]
-        number = trie.numbers.__getitem__
-        for start, size in zip(three.tolist(), sizes.tolist()):
-            yield tuple(map(number, words[start:start + size]))
+        three = np.flatnonzero((pair[:-2] & pair[1:-1])[:starts])
+        four = pair[three + 2]
+        used = np.unique(np.concatenate([three, three + 1, three + 2, three[four] + 3]))
+        numbers = np.zeros(len(words) + 1, dtype=np.int64)
+        numbers[used] = [trie.numbers[words[i]] for i in used.tolist()]
+        rests = numbers[three + 1] | numbers[three + 2] << WORD_BITS | np.where(four, numbers[three + 3], 0) << 2 * WORD_BITS
+        return numbers[three].tolist(), rests.tolist()
     return phrases
 
 
 def count_phrases(texts: DataFrame, sizes: tuple[int, ...], least: int,
-                  phrases: Callable[[PhraseTrie, str, list[bytes]], Iterator[Phrase]]) -> tuple[DataFrame, DataFrame]:
+                  phrases: Phrases) -> tuple[DataFrame, DataFrame]:
     """The phrases with at least `least` occurrences (`lang`, `phrase`, `size`, `n`), and the runs they come from."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, PhraseTrie] = defaultdict(PhraseTrie)
@@ -126,10 +155,13 @@ def count_phrases(texts: DataFrame, sizes: tuple[int, ...], least: int,
                 by_lang[lang].append(text)
             for lang, own in by_lang.items():
                 for group in balanced_batches(own, READ_BYTES):
-                    tries[lang].add(phrases(tries[lang], lang, words_of(END.join(group))))
-                    if sum(trie.size + len(trie.numbers) for trie in tries.values()) > HELD_PHRASES:
-                        yield from written(tries, sizes)
-                        tries.clear()
+                    words = words_of(END.join(group))
+                    for start in range(0, len(words), READ_WORDS):
+                        part = words[start:start + READ_WORDS + LONGEST - 1]
+                        tries[lang].add(*phrases(tries[lang], lang, part, READ_WORDS))
+                        if sum(trie.size for trie in tries.values()) > HELD_PHRASES:
+                            yield from written(tries, sizes)
+                            tries.clear()
         yield from written(tries, sizes)
 
     spark = texts.sparkSession
@@ -142,23 +174,14 @@ def count_phrases(texts: DataFrame, sizes: tuple[int, ...], least: int,
     return materialize(merged), runs
 
 
-def written(tries: dict[str, PhraseTrie], sizes: tuple[int, ...], rows: int = 100_000) -> Iterator[pa.RecordBatch]:
-    """The runs of all languages, in batches."""
+def written(tries: dict[str, PhraseTrie], sizes: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
+    """The sorted runs of all languages."""
     for lang, trie in tries.items():
-        batch: list[tuple[bytes, int, int]] = []
-        for row in trie.runs(sizes):
-            batch.append(row)
-            if len(batch) == rows:
-                yield run_batch(lang, batch)
-                batch = []
-        if batch:
-            yield run_batch(lang, batch)
-
-
-def run_batch(lang: str, rows: list[tuple[bytes, int, int]]) -> pa.RecordBatch:
-    phrase, size, n = zip(*rows)
-    return pa.record_batch([pa.array([lang] * len(rows)), pa.array(phrase, pa.binary()), pa.array(size, pa.int32()),
-                            pa.array(n, pa.int64())], ["lang", "phrase", "size", "n"])
+        for size in sizes:
+            phrases, counts = trie.run(size)
+            table = pa.table({"lang": pa.repeat(lang, len(phrases)), "phrase": phrases,
+                              "size": pa.repeat(pa.scalar(size, pa.int32()), len(phrases)), "n": counts})
+            yield from table.to_batches(RUN_ROWS)
 
 
 def frequent_pairs(counts: DataFrame) -> np.ndarray:

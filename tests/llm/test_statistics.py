@@ -165,6 +165,7 @@ def test_phrases_equal_plain_counts(spark, monkeypatch, held, table):
     monkeypatch.setattr(phrases, "HELD_PHRASES", held)
     monkeypatch.setattr(phrases, "TABLE_PHRASES", table)
     monkeypatch.setattr(phrases, "READ_BYTES", 500)
+    monkeypatch.setattr(phrases, "READ_WORDS", min(held, 50_000))
     rng = random.Random(6)
     fixed = ["in spite of the", "New York\tcity", "ça\xa0va bien", "the the the the the", "a b"]
     rows = [(None, "en"), ("", "en"), ("  . ", None), ("x" * 50_000, "en"), ("tic tac " * 5_000, "de"), ("same text here. " * 3, "en")]
@@ -181,11 +182,17 @@ def test_phrases_equal_plain_counts(spark, monkeypatch, held, table):
 def test_full_tables_are_split(monkeypatch):
     monkeypatch.setattr(phrases, "TABLE_PHRASES", 3)
     trie = PhraseTrie()
-    given = [(1, b, c) for b in range(3) for c in range(4)] * 2 + [(2, 1, 1), (1, 0)]
-    for i in range(5):
-        trie.numbers[b"%d" % i]
-    trie.add(given)
-    assert trie.split == {1} and trie.size == 14
-    runs = {phrase: n for phrase, size, n in trie.runs((3,))}
-    assert runs == {b" ".join(b"%d" % i for i in p): n for p, n in Counter(given).items() if len(p) == 3}
-    assert [*words_and_pairs(PhraseTrie(), "en", words_of(b"A b. c"))] == [(0, 1), (1,), (3,)]
+    words = [b"w%d" % i for i in range(5)]
+    for word in words:
+        trie.numbers[word]
+    given = [(1, b, c, d) for b in range(1, 4) for c in range(1, 5) for d in (0, 2)] * 2 + [(2, 1, 1, 0), (1, 3, 0, 0)]
+    key = lambda b, c, d: b | c << phrases.WORD_BITS | d << 2 * phrases.WORD_BITS
+    for part in (given[:20], given[20:]):
+        trie.add([p[0] for p in part], [key(*p[1:]) for p in part])
+    assert trie.split == {1}
+    for size in (1, 2, 3, 4):
+        found, counts = trie.run(size)
+        expected = Counter(p[:size] for p in given if p[size - 1])
+        assert dict(zip(found.to_pylist(), counts.tolist())) == {b" ".join(words[i - 1] for i in p): n for p, n in expected.items()}
+        assert found.to_pylist() == sorted(found.to_pylist())
+    assert words_and_pairs(PhraseTrie(), "en", words_of(b"A b. c"), 9) == ([1, 2, 0, 3], [2, 0, 3, 0])
