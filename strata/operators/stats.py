@@ -33,7 +33,8 @@ def group_summary(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
 
     One aggregate (partial on each map task, final after the shuffle); every statistic
     is rounded half away from zero.  Means skip NULLs; the standard deviation is the
-    sample form and is NULL for a one-row group; NaN makes a measure's statistics NaN.
+    sample form and is NULL for a one-row group.  NaN counts as greater than every number: it
+    makes mean, deviation and maximum NaN, and the minimum only where all values are NaN.
     """
     aggs = [F.count(F.lit(1)).alias(count_name)]
     for m in measures:

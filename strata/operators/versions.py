@@ -7,8 +7,9 @@ side), so a record delivered many times never reaches one task as many rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.ranking import join_small
@@ -25,10 +26,10 @@ def latest_version(df: DataFrame, key: str, order_col: str, versions: str = "ver
     return per_key.select(*[F.col("__s")[c].alias(c) for c in cols], F.col(versions).cast("bigint"))
 
 
-def latest_row(df: DataFrame, key: str, order_col: str) -> DataFrame:
-    """Per key, the row with the greatest `order_col` (any one among tied different rows)."""
-    rest = [c for c in df.columns if c != key]
-    latest = df.groupBy(key).agg(F.max_by(F.struct(*rest), F.col(order_col)).alias("__s"))
+def latest_row(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Per key, the greatest row by the `order` columns, NULL lowest and NaN highest (any one among rows tied on all)."""
+    rest = [c for c in df.columns if c != key and c not in order]
+    latest = df.groupBy(key).agg(F.max(F.struct(*order, *rest)).alias("__s"))
     return latest.select(*[F.col(c) if c == key else F.col("__s")[c].alias(c) for c in df.columns])
 
 
@@ -99,23 +100,75 @@ def version_history(deliveries: DataFrame, corrections: DataFrame, key: str, val
                     id_col: str = "correction_id") -> DataFrame:
     """History of each key's values with validity intervals.
 
-    Events: every distinct delivered tuple at its earliest delivery, and every
-    correction of a known key (a delete is a version with deleted = true and NULL
-    values).  Ordered by time, deliveries before corrections, then correction id;
-    version numbers 1..k, valid_to is the next event's time (NULL for the current one).
+    Events are deliveries and corrections, ordered by time, deliveries before corrections,
+    then by values (NULL lowest, NaN highest) or correction id.  A delivery directly after one
+    with the same values is no version; every other event is one, so values that return after
+    others are a version of their own.  A delete is a version with deleted = true and NULL
+    values.  Corrections of keys never delivered are ignored.  Version numbers run from 1;
+    valid_to is the next version's time, NULL for the current one.
     """
-    delivered = (deliveries.groupBy(key, *value_cols).agg(F.min(delivered_at).alias("valid_from"))
-                 .select(key, *value_cols, F.lit(False).alias("deleted"), "valid_from",
-                         F.lit(0).alias("__kind"), F.lit(None).cast("bigint").alias("__cid")))
-    known = deliveries.select(key).distinct()
-    corr = join_small(corrections, known, [key], how="left_semi")
+    delivered = (deliveries.select(key, *value_cols, F.lit(False).alias("deleted"), F.col(delivered_at).alias("valid_from"),
+                                   F.lit(0).alias("__kind"), F.lit(None).cast("bigint").alias("__cid")).distinct())
     is_delete = F.col(op) == F.lit("delete")
-    corrected = corr.select(key, *[F.when(is_delete, F.lit(None)).otherwise(F.col(c)).cast(deliveries.schema[c].dataType)
-                                   .alias(c) for c in value_cols],
-                            is_delete.alias("deleted"), F.col(time_col).alias("valid_from"),
-                            F.lit(1).alias("__kind"), F.col(id_col).cast("bigint").alias("__cid"))
-    events = delivered.unionByName(corrected)
-    w = Window.partitionBy(key).orderBy("valid_from", "__kind", "__cid")
-    return (events.withColumn("version", F.row_number().over(w).cast("int"))
-            .withColumn("valid_to", F.lead("valid_from").over(w))
+    corrected = corrections.select(
+        key, *[F.when(~is_delete, F.col(c)).cast(deliveries.schema[c].dataType).alias(c) for c in value_cols],
+        is_delete.alias("deleted"), F.col(time_col).alias("valid_from"), F.lit(1).alias("__kind"),
+        F.col(id_col).cast("bigint").alias("__cid"))
+    of_key = Window.partitionBy(key)
+    in_order = of_key.orderBy("valid_from", "__kind", "__cid", *value_cols)
+    before = F.lag(F.struct("__kind", *value_cols)).over(in_order)
+    repeated = (F.col("__kind") == 0) & (F.col("__before.__kind") == 0)
+    for c in value_cols:
+        repeated = repeated & F.col(c).eqNullSafe(F.col("__before")[c])
+    return (delivered.unionByName(corrected)
+            .withColumns({"__before": before, "__first": F.min("__kind").over(of_key)})
+            .filter((F.col("__first") == 0) & ~F.coalesce(repeated, F.lit(False)))
+            .withColumns({"version": F.row_number().over(in_order).cast("int"),
+                          "valid_to": F.lead("valid_from").over(in_order)})
             .select(key, "version", *value_cols, "deleted", "valid_from", "valid_to"))
+
+
+def states_at(deliveries: DataFrame, corrections: DataFrame, key: str, value_cols: Sequence[str],
+              times: Sequence[datetime], delivered_at: str = "ingested_at", op: str = "op",
+              time_col: str = "changed_at", id_col: str = "correction_id") -> DataFrame:
+    """The current values of every key as they were at each of `times`, from one pass over all events.
+
+    One row per key with an event up to the last time, and one column `at_<i>` per time: a
+    struct of the values, NULL while the key was not delivered yet or after its deletion.  The
+    values are those that `latest_row` and `apply_corrections` give over the events up to then.
+    """
+    delivery = F.struct(delivered_at, *value_cols)
+    correction = F.struct(time_col, id_col, op, *value_cols)
+    absent = lambda df, struct: F.lit(None).cast(df.select(struct.alias("s")).schema["s"].dataType)
+    events = (deliveries.select(key, F.col(delivered_at).alias("__at"), delivery.alias("__d"),
+                                absent(corrections, correction).alias("__c"))
+              .unionByName(corrections.select(key, F.col(time_col).alias("__at"), absent(deliveries, delivery).alias("__d"),
+                                              correction.alias("__c")))
+              .filter(F.col("__at") <= F.lit(max(times))))
+    until = lambda c, t: F.max(F.when(F.col("__at") <= F.lit(t), F.col(c)))
+    last = events.groupBy(key).agg(*[until(c, t).alias(f"{c}{i}") for i, t in enumerate(times) for c in ("__d", "__c")])
+
+    def state(i: int) -> Column:
+        d, c = F.col(f"__d{i}"), F.col(f"__c{i}")
+        applied = F.coalesce(c[time_col] >= d[delivered_at], F.lit(False))
+        values = F.struct(*[F.when(applied, c[v]).otherwise(d[v]).alias(v) for v in value_cols])
+        return F.when(d.isNotNull() & ~(applied & (c[op] == "delete")), values)
+
+    return last.select(key, *[state(i).alias(f"at_{i}") for i in range(len(times))])
+
+
+def change_feed(states: DataFrame, key: str, value_cols: Sequence[str], before: str = "at_0", after: str = "at_1",
+                change: str = "change") -> DataFrame:
+    """Keys whose values differ between two states: 'insert', 'update' or 'delete', with the later values.
+
+    NULL equals NULL, NaN equals NaN and 0.0 equals -0.0.  Applying the feed to the earlier
+    state gives the later one.
+    """
+    old, new = F.col(before), F.col(after)
+    differs = F.lit(False)
+    for c in value_cols:
+        differs = differs | ~old[c].eqNullSafe(new[c])
+    kind = (F.when(old.isNull() & new.isNotNull(), "insert").when(old.isNotNull() & new.isNull(), "delete")
+            .when(old.isNotNull() & differs, "update"))
+    return (states.select(key, kind.alias(change), *[new[c].alias(c) for c in value_cols])
+            .filter(F.col(change).isNotNull()))

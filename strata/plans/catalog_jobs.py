@@ -8,21 +8,25 @@ it wrote, read back.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from dataclasses import replace
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.clean import decode_labels
 from strata.plans import descriptions as D
-from strata.plans.jobs import bronze_rows, readings, reading_files
-from strata.plans.layers import bronze_columns
-from strata.plans.refresh import (Refinery, append_run_log, prepare_namespace, run_pipeline, write_bronze,
-                                  write_features, write_silver, write_summary)
+from strata.operators.ranking import join_small
+from strata.operators.versions import apply_corrections
+from strata.plans.incremental_summary import SummaryState, add_arrivals, read_summary
+from strata.plans.jobs import VERSION_VALUES, bronze_rows, latest_deliveries, readings, reading_files
+from strata.plans.layers import bronze, bronze_columns
+from strata.plans.refresh import (Refinery, append_run_log, prepare_namespace, refresh_from_bronze, run_pipeline,
+                                  write_bronze, write_features, write_silver, write_summary)
 from strata.sources import csv_files
 from strata.sources.export import export_by_date, read_export
 from strata.sources.incremental import append_increment, read_increments
-from strata.sources.paths import new_folder
+from strata.sources.paths import materialize, new_folder, read_source
 from strata.sources.tables import (audit_tables as audit, comment_columns, comment_table, overwrite_table,
                                    preview, read_comments, read_properties, read_table, set_properties)
 from strata.spec import DEFAULT_RUN_AT, DEFAULT_SPEC as SPEC
@@ -37,6 +41,14 @@ def refinery(spark: SparkSession, at: datetime = DEFAULT_RUN_AT, format: str = "
     return run
 
 
+def own_refinery(spark: SparkSession, job: str, **table_names: str) -> Refinery:
+    """A refinery in the job's own namespace, so that no other job replaces its tables; layers may be renamed."""
+    spec = replace(SPEC, table_names={**SPEC.table_names, **table_names})
+    run = Refinery(f"{REFINERY_NAMESPACE}_{job}", DEFAULT_RUN_AT, spec=spec)
+    prepare_namespace(spark, run.namespace)
+    return run
+
+
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the bronze table with every raw reading; returns the table read back."""
     run = refinery(spark)
@@ -132,11 +144,81 @@ def table_comments(spark: SparkSession, folder: str) -> DataFrame:
 def csv_file_ingest(spark: SparkSession, folder: str, at: datetime = DEFAULT_RUN_AT) -> DataFrame:
     """Load the valid lines of the uploaded files into a bronze table and the rest into a quarantine table."""
     run = refinery(spark, at)
-    valid, rejected = csv_files.file_bronze_rows(reading_files(spark, folder), at)
+    return read_table(spark, _write_files(spark, reading_files(spark, folder), run, at))
+
+
+def _write_files(spark: SparkSession, files: DataFrame, run: Refinery, at: datetime) -> str:
+    """Write valid lines to bronze and the others to quarantine; returns the name of the bronze table."""
+    valid, rejected = csv_files.file_bronze_rows(files, at)
     bronze_name = overwrite_table(valid, f"{run.namespace}.bronze_file_readings", run.format,
                                   comment="Bronze rows loaded from uploaded CSV files.")
     overwrite_table(rejected, f"{run.namespace}.quarantine_file_lines", run.format, comment=D.QUARANTINE_COMMENT)
-    return read_table(spark, bronze_name)
+    return bronze_name
+
+
+def quarantine_repair(spark: SparkSession, run: Refinery, files: DataFrame, at: datetime) -> DataFrame:
+    """Move quarantined lines whose fault has one clear reading to the bronze table of uploaded lines.
+
+    Returns the lines moved in this run.  Lines that bronze holds already are not added again, so a
+    repeated run, or one after a stop between the two writes, adds nothing twice.
+    """
+    bronze_name, quarantine_name = (f"{run.namespace}.{table}" for table in ("bronze_file_readings", "quarantine_file_lines"))
+    line = ["file_name", "line_no"]
+    quarantined = read_table(spark, quarantine_name)
+    repaired = materialize(csv_files.repaired_rows(files, quarantined, at))
+    added = materialize(join_small(repaired, read_table(spark, bronze_name).select(*line), line, how="left_anti"))
+    added.write.format(run.format).mode("append").saveAsTable(bronze_name)
+    overwrite_table(join_small(quarantined, repaired.select(*line), line, how="left_anti"), quarantine_name, run.format,
+                    comment=D.QUARANTINE_COMMENT)
+    return added
+
+
+def csv_quarantine_repair(spark: SparkSession, folder: str, at: datetime = DEFAULT_RUN_AT) -> DataFrame:
+    """Load the uploaded files, then recover quarantined lines with a unit suffix, a fraction of zero or another
+    date form; returns the recovered lines as bronze holds them after a second, empty repair."""
+    run, files = own_refinery(spark, "repair"), reading_files(spark, folder)
+    _write_files(spark, files, run, at)
+    added = quarantine_repair(spark, run, files, at)
+    quarantine_repair(spark, run, files, at)
+    line = ["file_name", "line_no"]
+    return join_small(read_table(spark, f"{run.namespace}.bronze_file_readings"), added.select(*line), line, how="left_semi")
+
+
+def current_readings_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh silver and gold from the current readings, so that re-sends, corrections and deletions reach them;
+    returns the species summary read back."""
+    run = own_refinery(spark, "current", bronze="current_readings")
+    current = apply_corrections(latest_deliveries(spark, folder, "source", "source_version"),
+                                read_source(spark, folder, "reading_corrections"), "reading_id", VERSION_VALUES)
+    refresh_from_bronze(spark, bronze(current, run.at, run.spec), run)
+    return read_table(spark, run.table("summary")).orderBy(SPEC.code)
+
+
+def combined_sources_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refine instrument readings and the valid lines of uploaded files together; returns silver read back."""
+    run = own_refinery(spark, "combined")
+    uploaded = read_table(spark, _write_files(spark, reading_files(spark, folder), run, run.at))
+    rows = bronze_rows(spark, folder, run.at).unionByName(
+        uploaded.withColumn("_source_version", F.lit(None).cast("string")).select(*bronze_columns(SPEC)))
+    refresh_from_bronze(spark, rows, run)
+    return read_table(spark, run.table("silver"))
+
+
+# Readings that arrived before this time are counted in the first of two runs.
+SUMMARY_CUTOFF = datetime(2026, 7, 1, tzinfo=timezone.utc)
+
+
+def incremental_species_summary(spark: SparkSession, folder: str, cutoff: datetime = SUMMARY_CUTOFF) -> DataFrame:
+    """The species summary from two runs over newly arrived readings, the second one repeated; read back from its table."""
+    run, raw = own_refinery(spark, "incremental"), readings(spark, folder)
+    state = SummaryState(new_folder(spark, "species-summary"), run.spec)
+    latest = raw.agg(F.max("ingested_at")).first()[0]
+    add_arrivals(spark, raw, state, cutoff - timedelta(microseconds=1))
+    for _ in range(2):
+        if latest is not None:
+            add_arrivals(spark, raw, state, latest.astimezone(timezone.utc))
+        overwrite_table(read_summary(spark, state, run.at), run.table("summary"), run.format, comment=D.SUMMARY_COMMENT)
+    return read_table(spark, run.table("summary")).orderBy(SPEC.code)
 
 
 # Arrival cutoffs and run times of the two increments loaded by `incremental_bronze_append`.

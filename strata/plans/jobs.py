@@ -10,13 +10,14 @@ that write catalog tables.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import decode, is_finite, site_key
-from strata.operators import models, quality, reports, stats, versions
+from strata.operators import discriminant, models, quality, reports, stats, versions
 from strata.operators.clean import Order, conform, decode_labels_from_table, deduplicate, drop_incomplete
 from strata.operators.features import (add_interactions, add_record_id, add_total, fit_column_stats, one_hot,
                                        percentile_ranks, standardize, standardize_within)
@@ -26,6 +27,8 @@ from strata.sources import csv_files
 from strata.sources.paths import materialize, read_source
 from strata.spec import DEFAULT_RUN_AT, DEFAULT_SPEC as SPEC, MEASURES
 
+log = logging.getLogger(__name__)
+
 KNOWN_CODES = [c for c, _ in SPEC.mapping]
 # The time at which freshness is judged by default: the end of the measuring period.
 FRESHNESS_AS_OF = datetime(2026, 12, 31, tzinfo=timezone.utc)
@@ -225,11 +228,31 @@ def conflicting_resend_report(spark: SparkSession, folder: str) -> DataFrame:
 CURRENT_COLUMNS = ["reading_id", "batch_id", "site_code", *MEASURES, "target", "measured_at", "ingested_at"]
 
 
+# Which of several deliveries of a reading counts: the latest, then the greatest by its values.
+DELIVERY_ORDER = ["ingested_at", *MEASURES, "target", "measured_at", "batch_id", "site_code"]
+
+
+def latest_deliveries(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    """The delivery of each reading that counts before any correction, with `more` columns where needed."""
+    return versions.latest_row(readings(spark, folder).select(*CURRENT_COLUMNS, *more), "reading_id", DELIVERY_ORDER)
+
+
 def corrections_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Current readings: the latest delivery of each reading with its last correction applied."""
-    base = versions.latest_row(readings(spark, folder).select(*CURRENT_COLUMNS), "reading_id", "ingested_at")
     corrections = read_source(spark, folder, "reading_corrections")
-    return versions.apply_corrections(base, corrections, "reading_id", VERSION_VALUES)
+    return versions.apply_corrections(latest_deliveries(spark, folder), corrections, "reading_id", VERSION_VALUES)
+
+
+# The two points in time that `current_readings_change_feed` compares.
+FEED_TIMES = (datetime(2026, 8, 1, tzinfo=timezone.utc), datetime(2026, 9, 1, tzinfo=timezone.utc))
+
+
+def current_readings_change_feed(spark: SparkSession, folder: str,
+                                 times: tuple[datetime, datetime] = FEED_TIMES) -> DataFrame:
+    """Readings inserted, updated or deleted between two points in time, for copies that follow the current readings."""
+    states = versions.states_at(readings(spark, folder), read_source(spark, folder, "reading_corrections"), "reading_id",
+                                VERSION_VALUES, times)
+    return versions.change_feed(states, "reading_id", VERSION_VALUES)
 
 
 def reading_version_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,8 +433,12 @@ def species_feature_centroids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_centroid_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Each row's species predicted from the nearest species centroid of its z-scores."""
-    return models.nearest_centroid(z_rows(spark, folder), SPEC.label, SPEC.z_names, ["reading_id", SPEC.label])
+    """Species of each row with finite measures, predicted from the nearest species centroid of its z-scores.
+
+    The z-scores are fitted on these rows alone, and are 0 for a measure that does not vary.
+    """
+    scored = standardize(stored_measures(spark, folder).filter(models.all_finite(MEASURES)), MEASURES, suffix=SPEC.z_suffix)
+    return models.nearest_centroid(scored.fillna(0.0, SPEC.z_names), SPEC.label, SPEC.z_names, ["reading_id", SPEC.label])
 
 
 def centroid_classifier_confusion(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,6 +447,40 @@ def centroid_classifier_confusion(spark: SparkSession, folder: str) -> DataFrame
     return scored.groupBy(SPEC.label, "predicted_species").agg(F.count(F.lit(1)).alias("rows"))
 
 
+# Share of held-out readings whose species a model must predict before it may be used, from so many readings on.
+LEAST_AGREEMENT, LEAST_HELD_OUT = 0.85, 100
+
+
+def species_model(rows: DataFrame) -> list[discriminant.NormalClass]:
+    """Each species as a normal distribution of the four measures, fitted on nine tenths of the rows and checked on the rest.
+
+    A second fit leaves out values far from their species, such as unit slips.
+    """
+    held_out = F.pmod(F.xxhash64(*MEASURES), F.lit(10)) == 0
+    training = rows.filter(~held_out)
+    first = discriminant.fit_classes(training, SPEC.label, MEASURES)
+    model = discriminant.fit_classes(discriminant.without_far_rows(training, SPEC.label, MEASURES, first), SPEC.label, MEASURES)
+    predicted = discriminant.class_probabilities(model, SPEC.species, MEASURES, F.lit(True))["predicted"]
+    checked = rows.filter(held_out).agg(F.count(F.lit(1)).alias("n"), F.count_if(predicted == F.col(SPEC.label)).alias("right")).first()
+    log.info("species model: %s of %s held-out readings predicted", checked["right"], checked["n"])
+    if checked["n"] >= LEAST_HELD_OUT and checked["right"] < LEAST_AGREEMENT * checked["n"]:
+        raise ValueError(f"the species model predicts only {checked['right']} of {checked['n']} held-out readings")
+    return model
+
+
+def predict_unknown_species(spark: SparkSession, folder: str) -> DataFrame:
+    """Species of the readings without a known code, predicted from their measures alone.
+
+    The model is trained on the clean readings.  Every such reading is returned; those with a
+    missing or non-finite measure have no prediction.
+    """
+    model = species_model(stored_measures(spark, folder).filter(models.all_finite(MEASURES)))
+    unknown = readings(spark, folder).filter(F.col(SPEC.code).isNull() | ~F.col(SPEC.code).isin(KNOWN_CODES))
+    found = discriminant.class_probabilities(model, SPEC.species, MEASURES, models.all_finite(MEASURES))
+    return unknown.select("reading_id", *MEASURES, SPEC.code, "species_label", found.pop("predicted").alias("predicted_species"),
+                          *[p.alias(name) for name, p in found.items()])
+
+
 def principal_components(spark: SparkSession, folder: str) -> DataFrame:
     """Principal components of the four z-scores: variance, share and loadings."""
     return models.principal_components(spark, z_rows(spark, folder), SPEC.z_names)

@@ -50,7 +50,12 @@ def prepare_namespace(spark: SparkSession, namespace: str, location: str | None
 
 def write_bronze(spark: SparkSession, raw: DataFrame, run: Refinery) -> str:
     """Load every raw row into bronze; a failed column comment fails the step."""
-    name = overwrite_table(bronze(raw, run.at, run.spec), run.table("bronze"), run.format,
+    return write_bronze_rows(spark, bronze(raw, run.at, run.spec), run)
+
+
+def write_bronze_rows(spark: SparkSession, rows: DataFrame, run: Refinery) -> str:
+    """Replace bronze by rows that have its columns already, from whichever sources."""
+    name = overwrite_table(rows, run.table("bronze"), run.format,
                            comment=D.BRONZE_COMMENT, column_comments=D.BRONZE_COLUMN_COMMENTS,
                            properties=D.BRONZE_PROPERTIES, strict_comments=True)
     _log_audit(spark, name)
@@ -103,8 +108,14 @@ def run_pipeline(spark: SparkSession, raw: DataFrame, run: Refinery, location: s
     `log_table`, a successful run appends its audit rows, its run time and a run id to
     that table, a history of every refresh.
     """
+    return refresh_from_bronze(spark, bronze(raw, run.at, run.spec), run, location, log_table)
+
+
+def refresh_from_bronze(spark: SparkSession, rows: DataFrame, run: Refinery, location: str | None = None,
+                        log_table: str | None = None) -> DataFrame:
+    """`run_pipeline` for rows that have the bronze columns already, from whichever sources."""
     prepare_namespace(spark, run.namespace, location)
-    write_bronze(spark, raw, run)
+    write_bronze_rows(spark, rows, run)
     write_silver(spark, run)
     write_summary(spark, run)
     write_features(spark, run)

@@ -11,7 +11,7 @@ from strata.plans import catalog_jobs, jobs
 
 # Input helpers that take the same arguments but are building blocks, not jobs.
 HELPERS = {"readings", "decoded_readings", "bronze_rows", "silver_rows", "reading_files", "z_rows",
-           "plausible_measures", "refinery"}
+           "latest_deliveries", "plausible_measures", "refinery"}
 
 
 def _public_jobs(module) -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -6,28 +6,21 @@ not used to run the jobs.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
-# Shared common-table-expression blocks, spliced where a statement names them as {{block}}.
-BLOCKS = ("uploaded", "silver_long", "silver", "bronze")
-
-
 def _read(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text().strip()
 
 
 def expected_sql(name: str) -> str:
-    """The SQL of the job `name` (the file `<name>.sql` next to this module), with shared blocks spliced in."""
+    """The SQL of the job `name` (the file `<name>.sql` next to this module), with the shared blocks
+    that it names as {{block}} spliced in."""
     text = _read(name)
-    for block in BLOCKS:
-        marker = "{{" + block + "}}"
-        if marker in text:
-            text = text.replace(marker, _read(f"_{block}"))
-    for block in BLOCKS:
-        marker = "{{" + block + "}}"
-        if marker in text:
-            text = text.replace(marker, _read(f"_{block}"))
+    while blocks := set(re.findall(r"\{\{(\w+)\}\}", text)):
+        for block in blocks:
+            text = text.replace("{{" + block + "}}", _read(f"_{block}"))
     return text
 
 

@@ -1,9 +1,2 @@
-WITH {{silver}},
-z AS (SELECT * FROM silver WHERE sepal_length_cm_standardized IS NOT NULL AND NOT (CAST(sepal_length_cm_standardized AS VARCHAR) IN ('nan', '-nan')) AND sepal_width_cm_standardized IS NOT NULL AND NOT (CAST(sepal_width_cm_standardized AS VARCHAR) IN ('nan', '-nan')) AND petal_length_cm_standardized IS NOT NULL AND NOT (CAST(petal_length_cm_standardized AS VARCHAR) IN ('nan', '-nan')) AND petal_width_cm_standardized IS NOT NULL AND NOT (CAST(petal_width_cm_standardized AS VARCHAR) IN ('nan', '-nan'))),
-c AS (SELECT species AS cs, avg(sepal_length_cm_standardized) AS c0, avg(sepal_width_cm_standardized) AS c1, avg(petal_length_cm_standardized) AS c2, avg(petal_width_cm_standardized) AS c3 FROM z GROUP BY species),
-d AS (
-    SELECT z.reading_id, z.species, z.sepal_length_cm, z.sepal_width_cm, z.petal_length_cm, z.petal_width_cm, c.cs, sqrt(power(z.sepal_length_cm_standardized - c.c0, 2) + power(z.sepal_width_cm_standardized - c.c1, 2) + power(z.petal_length_cm_standardized - c.c2, 2) + power(z.petal_width_cm_standardized - c.c3, 2)) AS distance
-    FROM z CROSS JOIN c),
-best AS (
-    SELECT *, row_number() OVER (PARTITION BY sepal_length_cm, sepal_width_cm, petal_length_cm, petal_width_cm, species ORDER BY distance, cs) AS rn FROM d)
+WITH {{centroids}}
 SELECT species, cs AS predicted_species, count(*) AS rows FROM best WHERE rn = 1 GROUP BY species, cs

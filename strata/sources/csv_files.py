@@ -82,7 +82,11 @@ def typed_fields(df: DataFrame) -> DataFrame:
     The trimmed texts are columns of their own, so each is computed once per line and
     the checks below only read them.
     """
-    df = trimmed_fields(df)
+    return checked_fields(trimmed_fields(df))
+
+
+def checked_fields(df: DataFrame) -> DataFrame:
+    """`typed_fields` of lines whose trimmed texts are given."""
     t = {name: F.col(f"__t_{name}") for name in TEXT_FIELDS}
     rid_ok = t["reading_id"].rlike(INTEGER_TEXT) & t["reading_id"].try_cast("bigint").isNotNull()
     na = {m: _blank(t[m]) | (F.upper(t[m]) == "NA") for m in MEASURES}
@@ -116,14 +120,39 @@ def file_bronze_rows(files: DataFrame, at: datetime, source: str = "csv_upload")
     two parses, and the filters are not folded back into the parsing expressions.
     """
     checked = materialize(typed_fields(split_by_header(files)))
-    valid = checked.filter(F.col("reason").isNull()).select(
+    rejected = checked.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return valid_rows(checked, at, source), rejected
+
+
+def valid_rows(checked: DataFrame, at: datetime, source: str = "csv_upload") -> DataFrame:
+    """Bronze rows of the checked lines without a reason to reject them."""
+    return checked.filter(F.col("reason").isNull()).select(
         "file_name", "line_no", F.col("reading_id_value").alias("reading_id"),
         F.col("site_code_value").alias("site_code"), *[F.col(f"{m}_value").alias(m) for m in MEASURES],
         F.col("target_value").alias("target"), decode("target_value", SPECIES_BY_CODE).alias("species"),
         F.col("species_label_value").alias("species_label"), F.col("measured_at_value").alias("measured_at"),
         F.lit(at).alias("_ingestion_timestamp"), F.lit(source).alias("_source"))
-    rejected = checked.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    return valid, rejected
+
+
+# Faults that can be read in one way only, and the text that is meant: a measure with its unit,
+# a species code with a fraction of zero, and a day-first date with a time.
+UNIT_TEXT = r"(?i)^([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)) ?cm$"
+WHOLE_TEXT = r"^([+-]?[0-9]+)\.0+$"
+DAY_FIRST_TEXT = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})$"
+
+
+def repaired_rows(files: DataFrame, quarantined: DataFrame, at: datetime, source: str = "csv_upload") -> DataFrame:
+    """Bronze rows of the quarantined lines that pass every check once their clear faults are mended.
+
+    Nothing else about a line is changed, so one with a further fault stays rejected.
+    """
+    headers = files.filter(F.col("line_no") == 1).select("file_name", "line_no", "line", "received_at")
+    lines = quarantined.select("file_name", "line_no", "line", F.lit(None).cast("timestamp").alias("received_at"))
+    df = trimmed_fields(split_by_header(headers.unionByName(lines)))
+    mended = {f"__t_{m}": F.regexp_replace(f"__t_{m}", UNIT_TEXT, "$1") for m in MEASURES}
+    mended["__t_target"] = F.regexp_replace("__t_target", WHOLE_TEXT, "$1")
+    mended["__t_measured_at"] = F.regexp_replace("__t_measured_at", DAY_FIRST_TEXT, "$3-$2-$1 $4:00")
+    return valid_rows(checked_fields(df.withColumns(mended)), at, source)
 
 
 def _invalid(name: str, dtype: str, t: Column) -> Column:

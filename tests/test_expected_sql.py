@@ -13,7 +13,7 @@ JOBS = {name: job for name, job in JOBS.items() if job is not None}
 
 # Jobs that pick any one of several different rows tied on time; the tables with
 # repeated keys hold such ties, so only the tie-free sample is compared row by row.
-TIE_DEPENDENT = {"corrections_merge", "reading_version_history", "latest_reading_version"}
+TIE_DEPENDENT = {"latest_reading_version"}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
