@@ -17,7 +17,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.tokenizing import encoded_texts, split_safely
+from strata.llm.tokenizing import encoded_texts
 from strata.sources.paths import materialize
 
 
@@ -63,7 +63,7 @@ def fit_classifier(docs: DataFrame, labelled: DataFrame, domains: Sequence[str],
     """
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [text_terms(ids) for ids in encoded_texts(tokenizer, batch.column(1).to_pylist(), split_safely)]
+            found = [text_terms(ids) for ids in encoded_texts(tokenizer, batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))],
                                              names=["label", "terms"])
 
@@ -101,7 +101,7 @@ def add_memberships(docs: DataFrame, weights: np.ndarray, offsets: np.ndarray, t
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens, members, expected = [], [], []
-            for ids in encoded_texts(tokenizer, batch.column(2).to_pylist(), split_safely):
+            for ids in encoded_texts(tokenizer, batch.column(2).to_pylist()):
                 tokens.append(len(ids) // 4)
                 membership = membership_of(text_terms(ids), weights, offsets)
                 members.append(np.round(membership, MEMBERSHIP_DIGITS))
@@ -186,7 +186,8 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, mixture: Mixture, tokeni
                   text_column: str = "text") -> DataFrame:
     """How often to use each document so that the domains reach their target token shares.
 
-    Tokens are those of `tokenizer`, best the one that the sequences to train on are made with.
+    Tokens are those of `tokenizer`, which must lower-case words and drop white space; best the one
+    that the sequences to train on are made with.
     Returns one row per document: the id column, `n_tokens`, `membership` (probability per
     domain in hundredths, a map), `rate`, `copies` (the rate rounded up or down by a hash of the document,
     so that the expected number is the rate) and `text_hash`, telling versions of a text apart.

@@ -5,7 +5,6 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from operator import methodcaller
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -23,18 +22,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, id_column: str = "d
                  text_column: str = "text", end_id: int = 0) -> DataFrame:
     """Cut each document's token ids, closed by `end_id`, into pieces of at most `size` ids.
 
-    The tokenizer must drop white space and never join characters across a space, as
-    lower-casing word tokenizers do.  Returns one row per piece: the id column, `piece`,
+    The tokenizer must lower-case words and drop white space.  Returns one row per piece: the id column, `piece`,
     `start`, `length` and `ids_crc32`, the checksum of its ids as little-endian unsigned
     32-bit integers.  A null text is an empty one: a single piece holding `end_id`.
     """
     end = end_id.to_bytes(4, "little")
-    words = methodcaller("split", " ")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, piece, start, length, checksum = [], [], [], [], []
-            for at, ids in enumerate(encoded_texts(tokenizer, batch.column(1).to_pylist(), words)):
+            for at, ids in enumerate(encoded_texts(tokenizer, batch.column(1).to_pylist())):
                 ids += end
                 for n, first in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[first:first + 4 * size]

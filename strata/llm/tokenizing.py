@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import Any
 
 # Before a space that follows a character which is no white space, every byte-level
@@ -80,15 +83,62 @@ class PieceEncoder:
 
 def id_bytes(encoding: Any) -> bytes:
     """Token ids as little-endian unsigned 32-bit integers."""
-    import numpy as np
+    ids = array("I", encoding.ids)
+    if sys.byteorder == "big":
+        ids.byteswap()
+    return ids.tobytes()
 
-    return np.array(encoding.ids, dtype="<u4").tobytes()
+
+# Characters that could change or join others when a tokenizer composes accents and lower-cases:
+# all but ASCII and the accented letters of Western European languages; also special strings.
+UNUSUAL = re.compile(r"[^\x00-\x7FÀ-ÖØ-öø-ÿ]|<\|")
+# What a lower-casing word tokenizer separates: English endings, words, numbers and marks.
+PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]+|[^\t-\r a-zß-öø-ÿ0-9]+")
+
+
+def word_parts(text: str) -> list[str]:
+    """Parts of a text that a lower-casing word tokenizer encodes on their own, the same whatever the case.
+
+    Words with unusual characters stay as they are.
+    """
+    if not UNUSUAL.search(text):
+        return PARTS.findall(text.lower())
+    parts = []
+    for word in text.split(" "):
+        parts += [word] if UNUSUAL.search(word) else PARTS.findall(word.lower())
+    return parts
+
+
+class WordEncoder(PieceEncoder):
+    """The token ids of word parts, for tokenizers that lower-case words and drop white space.
+
+    When its memory is full, the parts seen since it last was are kept, so that common words are
+    encoded once.
+    """
+
+    def __init__(self, path: str):
+        super().__init__(path, id_bytes)
+        self.before: dict[str, bytes] = {}
+
+    def learn(self, texts: list[list[str]]) -> dict[str, bytes]:
+        if self.chars > self.limit:
+            self.before, self.known, self.chars = self.known, {}, 0
+        known, before = self.known, self.before
+        new = set(chain.from_iterable(texts)).difference(known)
+        self.chars += sum(map(len, new))
+        seen = new.intersection(before)
+        known.update(zip(seen, map(before.__getitem__, seen)))
+        for batch in balanced_batches(new - seen):
+            encodings = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+            known.update(zip(batch, map(id_bytes, encodings)))
+        return known
 
 
 @lru_cache(maxsize=1)
-def piece_encoder(path: str, keep: Callable[[Any], Any]) -> PieceEncoder:
-    """The task process's encoder; another tokenizer takes its place, so that only one holds memory."""
-    return PieceEncoder(path, keep)
+def piece_encoder(path: str, keep: Callable[[Any], Any] | None = None) -> PieceEncoder:
+    """The task process's encoder, of words where `keep` is not given; another one takes its place, so
+    that only one holds memory."""
+    return PieceEncoder(path, keep) if keep else WordEncoder(path)
 
 
 def text_groups(texts: list[str], size: int = 1_000_000) -> Iterator[list[str]]:
@@ -96,11 +146,11 @@ def text_groups(texts: list[str], size: int = 1_000_000) -> Iterator[list[str]]:
     return balanced_batches(texts, size)
 
 
-def encoded_texts(path: str, texts: list[str], cut: Callable[[str], list[str]]) -> Iterator[bytes]:
-    """The token ids of each text, as `id_bytes` gives them; `cut` divides a text where no token crosses."""
-    encoder = piece_encoder(path, id_bytes)
+def encoded_texts(path: str, texts: list[str]) -> Iterator[bytes]:
+    """The token ids of each text, as `id_bytes` gives them, by a tokenizer that `WordEncoder` can use."""
+    encoder = piece_encoder(path)
     for group in text_groups(texts):
-        pieces = [cut(text) for text in group]
-        known = encoder.learn(pieces)
-        for p in pieces:
-            yield b"".join(map(known.__getitem__, p))
+        parts = [word_parts(text) for text in group]
+        known = encoder.learn(parts)
+        for own in parts:
+            yield b"".join(map(known.__getitem__, own))

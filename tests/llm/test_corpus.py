@@ -154,7 +154,7 @@ def test_mixture_reaches_its_shares_and_keeps_good_documents(spark):
     labels = spark.createDataFrame([(i, "bad" if i % 4 == 0 else "good") for i in range(400)] + [(1, None), (7777, "good")],
                                    "doc_id long, domain string").where("domain is not null")
     mixture = Mixture({"good": 0.9, "bad": 0.1}, always=("good",))
-    path = tokenizer_file("byte_bpe_50k.json")
+    path = tokenizer_file("word_bpe_49k.json")
     mixed = mix_documents(docs, labels, mixture, path).collect()
     tokens = {d: sum(r.rate * r.n_tokens * r.membership[d] for r in mixed) for d in mixture.shares}
     assert tokens["good"] / sum(tokens.values()) == pytest.approx(0.9, abs=0.01)
