@@ -66,16 +66,22 @@ def without_far_rows(df: DataFrame, label: str, features: Sequence[str], classes
     return df.filter(near)
 
 
-def class_probabilities(classes: Sequence[NormalClass], names: Sequence[str], features: Sequence[str],
-                        usable: Column) -> dict[str, Column]:
-    """`p_<name>` for each name and `predicted`, the most probable one; NULL where `usable` fails or no class was fitted."""
+def add_class_probabilities(df: DataFrame, classes: Sequence[NormalClass], names: Sequence[str], features: Sequence[str],
+                            usable: Column, predicted: str = "predicted") -> DataFrame:
+    """Add `predicted`, the most probable class, and `p_<name>` for each name; NULL where `usable` fails or no class was fitted.
+
+    Likelihoods and their maximum are columns of their own, so that each is computed once a row.
+    """
     if not classes:
-        return {"predicted": F.lit(None).cast("string"), **{f"p_{n}": F.lit(None).cast("double") for n in names}}
-    scores = {c.name: c.log_likelihood(features) for c in classes}
-    best = F.greatest(*scores.values(), F.lit(LEAST))
-    weights = {name: F.exp(score - best) for name, score in scores.items()}
-    total = reduce(lambda a, b: a + b, weights.values())
-    likeliest = F.greatest(*[F.struct(score.alias("s"), F.lit(name).alias("name")) for name, score in scores.items()],
-                           F.struct(F.lit(LEAST).alias("s"), F.lit("").alias("name")))
-    return {"predicted": F.when(usable, likeliest["name"]),
-            **{f"p_{n}": F.when(usable, weights[n] / total if n in weights else F.lit(0.0)) for n in names}}
+        return df.withColumns({predicted: F.lit(None).cast("string"), **{f"p_{n}": F.lit(None).cast("double") for n in names}})
+    scores = {c.name: f"__score_{i}" for i, c in enumerate(classes)}
+    scored = df.withColumns({scores[c.name]: c.log_likelihood(features) for c in classes})
+    best = F.array_max(F.array(*[F.struct(F.col(score).alias("score"), F.lit(name).alias("name"))
+                                 for name, score in scores.items()]))
+    weighed = scored.withColumn("__best", best)
+    weighed = weighed.withColumns({score: F.exp(F.col(score) - F.col("__best.score")) for score in scores.values()})
+    total = reduce(lambda a, b: a + b, map(F.col, scores.values()))
+    return weighed.withColumns({
+        predicted: F.when(usable, F.col("__best.name")),
+        **{f"p_{n}": F.when(usable, F.col(scores[n]) / total if n in scores else F.lit(0.0)) for n in names},
+    }).drop("__best", *scores.values())

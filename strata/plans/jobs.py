@@ -460,8 +460,8 @@ def species_model(rows: DataFrame) -> list[discriminant.NormalClass]:
     training = rows.filter(~held_out)
     first = discriminant.fit_classes(training, SPEC.label, MEASURES)
     model = discriminant.fit_classes(discriminant.without_far_rows(training, SPEC.label, MEASURES, first), SPEC.label, MEASURES)
-    predicted = discriminant.class_probabilities(model, SPEC.species, MEASURES, F.lit(True))["predicted"]
-    checked = rows.filter(held_out).agg(F.count(F.lit(1)).alias("n"), F.count_if(predicted == F.col(SPEC.label)).alias("right")).first()
+    predicted = discriminant.add_class_probabilities(rows.filter(held_out), model, SPEC.species, MEASURES, F.lit(True))
+    checked = predicted.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("predicted") == F.col(SPEC.label)).alias("right")).first()
     log.info("species model: %s of %s held-out readings predicted", checked["right"], checked["n"])
     if checked["n"] >= LEAST_HELD_OUT and checked["right"] < LEAST_AGREEMENT * checked["n"]:
         raise ValueError(f"the species model predicts only {checked['right']} of {checked['n']} held-out readings")
@@ -476,9 +476,9 @@ def predict_unknown_species(spark: SparkSession, folder: str) -> DataFrame:
     """
     model = species_model(stored_measures(spark, folder).filter(models.all_finite(MEASURES)))
     unknown = readings(spark, folder).filter(F.col(SPEC.code).isNull() | ~F.col(SPEC.code).isin(KNOWN_CODES))
-    found = discriminant.class_probabilities(model, SPEC.species, MEASURES, models.all_finite(MEASURES))
-    return unknown.select("reading_id", *MEASURES, SPEC.code, "species_label", found.pop("predicted").alias("predicted_species"),
-                          *[p.alias(name) for name, p in found.items()])
+    return discriminant.add_class_probabilities(
+        unknown.select("reading_id", *MEASURES, SPEC.code, "species_label"), model, SPEC.species, MEASURES,
+        models.all_finite(MEASURES), "predicted_species")
 
 
 def principal_components(spark: SparkSession, folder: str) -> DataFrame:
