@@ -4,8 +4,8 @@
 
 reads `documents` and `labels` from the folder.  Every stage takes (spark, docs, folder),
 works on all documents the stage before it kept, and returns documents with the same
-columns; the last one returns the packed sequences.  A document without id is treated like
-any other; all without id share one verdict.
+columns; the last one returns the packed sequences.  A verdict belongs to an id and a text, so
+documents without id, or with a repeated one, are judged each by its own text.
 """
 
 from __future__ import annotations
@@ -23,11 +23,19 @@ from strata.llm.tokenizing import tokenizer_file
 from strata.sources.paths import new_folder, read_source
 
 
+def of_same_text(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
+    """Join documents with the verdicts on their own id and text, also where the id is missing."""
+    found = verdicts.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash")), how)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that fail the quality rules."""
     verdicts = judge_quality(docs, read_source(spark, folder, "labels"))
-    good = verdicts.where("kept").select(F.col("doc_id").alias("good_id"))
-    return docs.join(good, F.expr("doc_id <=> good_id"), "left_semi")
+    # Equal texts may differ in language, and so in their cutoffs; one that fails fails for all.
+    good = verdicts.groupBy("doc_id", "text_hash").agg(F.min("kept").alias("kept")).where("kept")
+    return of_same_text(docs, good, "left_semi")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,9 +57,8 @@ def hide_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out or repeat documents so that the domains reach their target shares."""
     rates = mix_documents(docs, jobs.labelled_domains(spark, folder), jobs.MIXTURE, tokenizer_file("word_bpe_49k.json"))
-    copies = rates.where("copies > 0").groupBy(F.col("doc_id").alias("used_id")).agg(
-        F.max("copies").alias("copies"))
-    return (docs.join(copies, F.expr("doc_id <=> used_id"))
+    copies = rates.where("copies > 0").groupBy("doc_id", "text_hash").agg(F.max("copies").alias("copies"))
+    return (of_same_text(docs, copies, "inner")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns))
 
 

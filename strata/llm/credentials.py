@@ -133,6 +133,16 @@ def find_credentials(docs: DataFrame, scope: int = 300, id_column: str = "doc_id
                                  ",").alias("spans"), "findings", "text_hash"))
 
 
+def cover(text: str, findings: list[dict], mark: str) -> str:
+    """The text with a mark in place of its findings, which are in order; overlapping ones share a mark."""
+    pieces, end = [], 0
+    for span in findings:
+        if span["start"] >= end:
+            pieces += [text[end:span["start"]], mark]
+        end = max(end, span["end"])
+    return "".join(pieces) + text[end:]
+
+
 def redact(docs: DataFrame, credentials: DataFrame, mark: str = "[credential]", id_column: str = "doc_id",
            text_column: str = "text") -> DataFrame:
     """Replace every found credential in the texts by `mark`; all rows and columns stay.
@@ -140,19 +150,15 @@ def redact(docs: DataFrame, credentials: DataFrame, mark: str = "[credential]",
     `credentials` comes from `find_credentials` over the same documents.  Overlapping findings
     get one mark.  Rows without findings, and null texts, are unchanged.
     """
-    def cut(acc, span):
-        fresh = span["start"] >= acc["end"]
-        return F.struct(
-            F.when(fresh, F.concat(acc["text"], F.substring(text_column, acc["end"] + 1, span["start"] - acc["end"]),
-                                   F.lit(mark))).otherwise(acc["text"]).alias("text"),
-            F.greatest(acc["end"], span["end"]).alias("end"))
+    @F.arrow_udf("string")
+    def covered(texts: pa.Array, findings: pa.Array) -> pa.Array:
+        return pa.array([cover(text.as_py(), found.as_py(), mark) if found.is_valid else None
+                         for text, found in zip(texts, findings)], pa.string())
 
     spans = credentials.where(F.size("findings") > 0).groupBy(
         F.col(id_column).alias("_id"), F.col("text_hash").alias("_hash")).agg(F.first("findings").alias("_findings"))
-    redacted = F.aggregate(
-        "_findings", F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), cut,
-        lambda acc: F.concat(acc["text"], F.substring(text_column, acc["end"] + 1, F.length(text_column))))
     same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(text_column, F.lit(""))) == F.col("_hash"))
+    # Only texts with findings travel to the Python workers.
+    redacted = covered(F.when(F.col("_findings").isNotNull(), F.col(text_column)), F.col("_findings"))
     return docs.join(spans, same, "left").select(*[
-        F.when(F.col("_findings").isNull(), F.col(c)).otherwise(redacted).alias(c) if c == text_column else F.col(f"`{c}`")
-        for c in docs.columns])
+        F.coalesce(redacted, F.col(c)).alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns])

@@ -50,6 +50,8 @@ KINDS = (
 )
 REPORTED = 0.5
 CONTEXT_CHARS = 40
+# Appending copies an array, so findings are gathered in blocks of this many.
+BLOCK = 256
 
 
 def digits_of(match: Column) -> Column:
@@ -105,13 +107,24 @@ def located(text: Column, matches: Column, pattern: str) -> Column:
                 start.alias("start"), end.alias("end"), item["match"].alias("match"),
                 F.lower(before).alias("before"))).alias("spans"))
 
-    none = F.array().cast("array<struct<start: int, end: int, match: string, before: string>>")
+    def place_block(acc: Column, block: Column) -> Column:
+        return F.aggregate(
+            block, F.struct(acc["end"].alias("end"), acc["last"].alias("last"), none.alias("spans")),
+            # The gap after the last match has no match of its own.
+            lambda state, item: F.when(item["match"].isNull(), state).otherwise(place(state, item)),
+            lambda state: F.struct(state["end"].alias("end"), state["last"].alias("last"),
+                                   F.array_append(acc["blocks"], state["spans"]).alias("blocks")))
+
+    span = "struct<start: int, end: int, match: string, before: string>"
+    none = F.array().cast(f"array<{span}>")
+    items = F.zip_with(matches, gaps, lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
+    # As the element of an array, the items are computed once and not anew for each block.
+    blocks = F.flatten(F.transform(F.array(items), lambda found: F.transform(
+        F.sequence(F.lit(1), F.size(found), F.lit(BLOCK)), lambda first: F.slice(found, first, F.lit(BLOCK)))))
     return F.aggregate(
-        F.zip_with(matches, gaps, lambda m, g: F.struct(m.alias("match"), g.alias("gap"))),
-        F.struct(F.lit(0).alias("end"), F.lit("").alias("last"), none.alias("spans")),
-        # The gap after the last match has no match of its own.
-        lambda acc, item: F.when(item["match"].isNull(), acc).otherwise(place(acc, item)),
-        lambda acc: acc["spans"])
+        blocks, F.struct(F.lit(0).alias("end"), F.lit("").alias("last"),
+                         F.array().cast(f"array<array<{span}>>").alias("blocks")),
+        place_block, lambda acc: F.flatten(acc["blocks"]))
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -56,7 +56,7 @@ def measure_texts(docs: DataFrame, id_column: str, text_column: str, stratum_col
     text = F.coalesce(F.col(text_column), F.lit(""))
     measured = docs.select(
         F.col(id_column).alias("id"), F.coalesce(F.col(stratum_column).cast("string"), F.lit("")).alias("stratum"),
-        text_words(text).alias("words"),
+        F.xxhash64(text).alias("text_hash"), text_words(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "").alias("lines"),
         F.regexp_count(text, F.lit("\\p{Lu}")).alias("n_capitals"),
         F.regexp_count(text, F.lit("[!?.,;:]")).alias("n_punctuation"),
@@ -66,7 +66,7 @@ def measure_texts(docs: DataFrame, id_column: str, text_column: str, stratum_col
         lambda i: F.struct(F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)).alias("hash"),
                            i.alias("at"))))
     counted = measured.select(
-        "id", "stratum", "n_capitals", "n_punctuation", "n_symbols",
+        "id", "stratum", "text_hash", "n_capitals", "n_punctuation", "n_symbols",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.size("lines").cast("long").alias("n_lines"),
@@ -139,7 +139,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, risk: Risk = Risk(), id_co
 
     `labels` names good documents by `good_column` = 1.  Returns one row per document: the id
     column, `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`, `n_repeat_words`,
-    `base_failed`, `kept` and `failed_rules`, the names of the learned rules it fails.
+    `base_failed`, `kept`, `failed_rules`, the names of the learned rules it fails, and `text_hash`,
+    telling which version of a text was judged.
 
     A null text has no words and fails the base rules; a null stratum is a stratum of its own;
     strata with too few labels to prove a cutoff keep what passes the base rules; repeated
@@ -160,4 +161,5 @@ def judge_quality(docs: DataFrame, labels: DataFrame, risk: Risk = Risk(), id_co
             .withColumn("failed_rules", failed)
             .select(F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                     "n_repeat_words", "base_failed",
-                    (~F.col("base_failed") & (F.size("failed_rules") == 0)).alias("kept"), "failed_rules"))
+                    (~F.col("base_failed") & (F.size("failed_rules") == 0)).alias("kept"), "failed_rules",
+                    "text_hash"))
