@@ -1,7 +1,7 @@
 """Passages that repeat, exactly or with small changes, in several documents.
 
-Runs of words that documents share are seeds; seeds that lie in the same order in two
-documents are chained; the text around a chain is aligned word by word.
+Pairs of short word runs that documents share are seeds; seeds that lie in the same order in
+two documents are chained; the text around a chain is aligned word by word.
 """
 
 from __future__ import annotations
@@ -12,63 +12,80 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.hashing import FACTOR, WORDS, run_hashes
-from strata.llm.quality import text_words
-from strata.sources.paths import materialize
+from strata.llm.hashing import FACTOR, WORDS, mix, run_hashes
+from strata.sources.paths import new_folder
 
-SEED_WORDS = 8
-# Of every 16 neighbouring runs one is a seed, so texts sharing 23 words in a row share a seed.
+# A seed is two runs of three words that start 20 to 40 words apart.  Words between them may
+# differ, and a document that has both runs mostly has the text between them too.
+RUN = 3
+NEAREST, FARTHEST = 20, 40
+# Of 16 neighbouring places one is a seed, so texts with 58 words in a row in common share one.
 WINDOW = 16
-# A chain gains a word per seed word and loses this much per word it skips in either document.
-SKIP_COST = 0.1
+# Of all pairs this share are seeds wherever they stand, which finds passages with many changes.
+SAMPLED = np.uint64(2**64 // 100)
+# A chain gains a word per word of a run and loses this much per word it skips in either document.
+SKIP_COST = 0.03
+# Runs this far apart in a chain belong to different passages.
+MAX_GAP = FARTHEST + RUN
 MARGIN = 48
 MIN_SIMILARITY = 0.8
 
 
-def text_seeds(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Word positions and hashes of the text's seeds: the smallest run hash of every window."""
-    runs = run_hashes(WORDS.of(text.encode().split()), SEED_WORDS)
-    if len(runs) <= WINDOW:
-        at = np.array([np.argmin(runs)] if len(runs) else [], dtype=np.int64)
-    else:
-        windows = np.lib.stride_tricks.sliding_window_view(runs, WINDOW)
+def text_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the seeds of a text given as word hashes, their first words, and the distance of their runs."""
+    runs = run_hashes(words, RUN)
+    places = max(len(runs) - NEAREST, 0)
+    lowest, lowest_gap = np.full(places, np.iinfo(np.uint64).max), np.full(places, NEAREST)
+    found = []
+    for gap in range(NEAREST, min(FARTHEST + 1, len(runs))):
+        pairs = mix(runs[:-gap] * FACTOR + runs[gap:])
+        at = np.flatnonzero(pairs < SAMPLED)
+        found.append((pairs[at], at, np.full(len(at), gap)))
+        lower = np.flatnonzero(pairs < lowest[:len(pairs)])
+        lowest[lower], lowest_gap[lower] = pairs[lower], gap
+    if places >= WINDOW:
+        windows = np.lib.stride_tricks.sliding_window_view(lowest, WINDOW)
         at = np.unique(np.argmin(windows, axis=1) + np.arange(len(windows)))
-        # Text that repeats a few words over and over has the same seed everywhere; one per block is enough.
-        blocks = runs[at] + (at // MARGIN).astype(np.uint64) * FACTOR
-        at = at[np.sort(np.unique(blocks, return_index=True)[1])]
-    return at, runs[at].view(np.int64)
+        found.append((lowest[at], at, lowest_gap[at]))
+    if not found:
+        return (np.array([], dtype=np.int64),) * 3
+    hashes, at, gaps = map(np.concatenate, zip(*found))
+    # Text that repeats a few words over and over has the same seed everywhere; one per block is enough.
+    once = np.unique(hashes + (at // MARGIN).astype(np.uint64) * FACTOR, return_index=True)[1]
+    return hashes[once].view(np.int64), at[once], gaps[once]
 
 
 def find_seeds(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One row per seed: `hash`, `id`, `at` (number of its first word)."""
+    """One row per document: its number `row`, `id`, `words` (32-bit hashes in a row) and its seeds as arrays."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places, hashes = [], [], []
-            for row, text in enumerate(batch.column(1)):
-                at, found = text_seeds(text.as_py())
-                rows.append(np.full(len(at), row))
-                places.append(at)
-                hashes.append(found)
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(hashes), pa.int64()), batch.column(0).take(pa.array(np.concatenate(rows))),
-                     pa.array(np.concatenate(places), pa.int32())], names=["hash", "id", "at"])
+            texts, seeds = [], []
+            for text in batch.column(2):
+                words = WORDS.of(text.as_py().encode().split())
+                texts.append(words.astype(np.uint32).tobytes())
+                seeds.append(text_seeds(words))
+            ends = pa.array(np.cumsum([0] + [len(hashes) for hashes, _, _ in seeds]), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(part) if part else [], kind))
+                     for part, kind in zip(zip(*seeds) if seeds else [[]] * 3, (pa.int64(), pa.int32(), pa.int32()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.binary()), *lists],
+                                             names=["row", "id", "words", "hash", "at", "gap"])
 
-    texts = docs.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull()).select(
-        F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return texts.mapInArrow(compute, f"hash bigint, id {texts.schema['id'].dataType.simpleString()}, at int")
+    texts = docs.where(F.col(text_column).isNotNull()).select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    return texts.mapInArrow(compute, f"row bigint, id {texts.schema['id'].dataType.simpleString()}, words binary, "
+                                     "hash array<bigint>, at array<int>, gap array<int>")
 
 
-def best_chains(points: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
-    """Chains of matches (position here, position there) that increase in both documents.
+def best_chains(points: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
+    """Chains of matched runs (position here, position there) that increase in both documents.
 
     Matches are taken by their position here; a Fenwick tree over the positions there holds the
     best chain end up to each position.  With a cost per skipped word, the value of a
     predecessor does not depend on its successor, so one look-up finds the best one.
-    Returns (first here, last here, first there, last there) per chain, best first.
+    Returns the runs of each chain in order, best chain first.
     """
     points = sorted(set(points))
     there = sorted({y for _, y in points})
@@ -90,65 +107,96 @@ def best_chains(points: list[tuple[int, int]]) -> list[tuple[int, int, int, int]
         gain = best[0] - SKIP_COST * (x + y)
         if best[1] >= 0:
             px, py = points[best[1]]
-            gain += min(SEED_WORDS, x - px, y - py)
-        if best[1] >= 0 and gain > SEED_WORDS:
+            gain += min(RUN, x - px, y - py)
+        if best[1] >= 0 and gain > RUN:
             score.append(gain)
             before.append(best[1])
         else:
-            score.append(float(SEED_WORDS))
+            score.append(float(RUN))
             before.append(-1)
         late.append(i)
     chains, used = [], set()
     for end in sorted(range(len(points)), key=lambda i: -score[i]):
         if end in used:
             continue
-        first = end
-        used.add(first)
-        while before[first] >= 0 and before[first] not in used:
-            first = before[first]
-            used.add(first)
-        chains.append((points[first][0], points[end][0], points[first][1], points[end][1]))
+        chain, at = [], end
+        while at >= 0 and at not in used:
+            used.add(at)
+            chain.append(points[at])
+            at = before[at]
+        chains.append(chain[::-1])
     return chains
 
 
+def split_chain(chain: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, int]]:
+    """The parts of a chain without large gaps: first and last run here, first and last there."""
+    start = 0
+    for i in range(1, len(chain) + 1):
+        if i == len(chain) or max(chain[i][0] - chain[i - 1][0], chain[i][1] - chain[i - 1][1]) > MAX_GAP:
+            yield chain[start][0], chain[i - 1][0], chain[start][1], chain[i - 1][1]
+            start = i
+
+
 def chain_documents(matches: DataFrame) -> DataFrame:
-    """Chains per document and source from a table with one row per document and its `matches`."""
+    """Regions to align, from a table with one row per document, its `words` and its `matches`.
+
+    `start` and `source_start` number the first word of a region in both documents; `lead` and
+    `core` count the words before the chain and those it spans.
+    """
+    names = ["id", "start", "lead", "core", "region", "source", "source_start", "source_lead", "source_core"]
+    types = [*[pa.int32()] * 4, pa.binary(), pa.int64(), *[pa.int32()] * 3]
     id_type = matches.schema["id"].dataType.simpleString()
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
-            for id_, found in zip(batch.column(0).to_pylist(), batch.column(1)):
-                by_source = defaultdict(list)
-                for match in found.as_py():
-                    by_source[match["source"]].append((match["at"], match["source_at"]))
-                rows += [(id_, source, *chain) for source, points in by_source.items() for chain in best_chains(points)]
-            columns = zip(*rows) if rows else [[]] * 6
-            types = [batch.column(0).type] * 2 + [pa.int32()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                             names=["id", "source", "first", "last", "source_first", "source_last"])
-
-    return matches.mapInArrow(chain, f"id {id_type}, source {id_type}, first int, last int, "
-                                     "source_first int, source_last int")
-
-
-def extend(a: list[str], b: list[str]) -> int:
-    """How many leading words of both lists belong together, a few changed ones included."""
-    best = score = length = 0
-    for i, (x, y) in enumerate(zip(a, b), 1):
-        score += 1 if x == y else -2
-        if score > best:
-            best, length = score, i
-        elif score < best - 6:
-            break
-    return length
-
-
-def common_words(a: list[str], b: list[str]) -> int:
+            for row, (words, found) in enumerate(zip(batch.column("words"), batch.column("matches"))):
+                by_source, words = defaultdict(list), words.as_py()
+                for m in found.as_py():
+                    by_source[m["source"]] += [(m["at"], m["source_at"]),
+                                               (m["at"] + m["gap"], m["source_at"] + m["source_gap"])]
+                for source, points in by_source.items():
+                    for part in (part for whole in best_chains(points) for part in split_chain(whole)):
+                        first, last, source_first, source_last = part
+                        # A single run says too little.
+                        if first == last:
+                            continue
+                        start, source_start = max(first - MARGIN, 0), max(source_first - MARGIN, 0)
+                        rows.append((row, start, first - start, last - first + RUN,
+                                     words[4 * start:4 * (last + RUN + MARGIN)], source, source_start,
+                                     source_first - source_start, source_last - source_first + RUN))
+            taken, *columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * len(names), types)]
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(taken), *columns], names=names)
+
+    return matches.mapInArrow(chain, f"id {id_type}, start int, lead int, core int, region binary, source bigint, "
+                                     "source_start int, source_lead int, source_core int")
+
+
+def extend(a: list[int], b: list[int]) -> tuple[int, int]:
+    """How many leading words of both lists belong together, a few changed, added or missing ones included."""
+    x = y = 0
+    while True:
+        best = score = length = 0
+        for i, (v, w) in enumerate(zip(a[x:], b[y:]), 1):
+            score += 1 if v == w else -2
+            if score > best:
+                best, length = score, i
+            elif score < best - 10:
+                break
+        x, y = x + length, y + length
+        for i, j in ((1, 0), (0, 1), (2, 0), (0, 2), (2, 1), (1, 2)):
+            if len(a) - x - i >= RUN and a[x + i:x + i + RUN] == b[y + j:y + j + RUN]:
+                x, y = x + i, y + j
+                break
+        else:
+            return x, y
+
+
+def common_words(a: list[int], b: list[int]) -> int:
     """Length of the longest common subsequence of two word lists, a row at a time as bits."""
     if a == b:
         return len(a)
-    where: dict[str, int] = defaultdict(int)
+    where: dict[int, int] = defaultdict(int)
     for i, word in enumerate(a):
         where[word] |= 1 << i
     row = every = (1 << len(a)) - 1
@@ -162,63 +210,65 @@ def find_passages(docs: DataFrame, min_words: int = 50, id_column: str = "doc_id
                   text_column: str = "text") -> DataFrame:
     """Passages of at least `min_words` words that a document shares with an earlier one.
 
-    Each seed is matched with its first occurrence (smallest id, then position) only, so a
-    passage that very many documents share costs one match per document and seed.  A passage
-    counts if its longest common subsequence covers 80 % of the words on both sides.
+    Each seed is matched with its first occurrence only, so a passage that very many documents
+    share costs one match per document and seed.  As a seed spans 23 to 43 words, that occurrence
+    mostly holds the passage and not just a phrase of it.  A passage counts if its longest common
+    subsequence covers 80 % of the words on both sides.
 
     Returns one row per passage: the id column, `start_word` and `end_word` (exclusive),
     `source_id`, `source_start`, `source_end` and `similarity`.  A document may repeat its own
     text; then `source_id` is its own id.  Words are runs of characters other than ASCII white
-    space.  Null texts and rows without id have no passages; repeated rows count once; an
-    empty table gives an empty result; other columns are ignored.
+    space.  Null texts have no passages; rows without id and repeated rows are documents like any
+    other; an empty table gives an empty result; other columns are ignored.
     """
-    seeds = find_seeds(docs, id_column, text_column)
-    firsts = seeds.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("id", "at")).alias("f")).where(
-        "n > 1").select("hash", F.col("f.id").alias("source"), F.col("f.at").alias("source_at"))
-    matches = seeds.join(firsts, "hash").where("source <> id or source_at <> at")
+    path = new_folder(docs.sparkSession, "passage-seeds")
+    find_seeds(docs, id_column, text_column).write.parquet(path)
+    texts = docs.sparkSession.read.parquet(path)
+    seeds = texts.select("row", F.inline(F.arrays_zip("hash", "at", "gap")))
+    # A document has each seed once per block, so no seed has more than a small part of all rows.
+    first = F.min(F.struct("row", "at", "gap")).over(Window.partitionBy("hash"))
+    matches = seeds.withColumn("first", first).where("first.row <> row or first.at <> at").select(
+        "row", "at", "gap", F.col("first.row").alias("source"), F.col("first.at").alias("source_at"),
+        F.col("first.gap").alias("source_gap"))
     # A document's matches are no more than its own seeds.
-    per_document = matches.groupBy("id").agg(F.collect_list(F.struct("source", "source_at", "at")).alias("matches"))
-    chains = materialize(chain_documents(per_document).withColumn("chain", F.monotonically_increasing_id()))
-
-    def side(name: str, first: str, last: str, here: bool) -> DataFrame:
-        start = F.greatest(F.col(first) - MARGIN, F.lit(0))
-        return chains.select("chain", F.lit(here).alias("here"), F.col(name).alias("id"), start.alias("start"),
-                             (F.col(first) - start).alias("lead"), (F.col(last) - F.col(first) + SEED_WORDS).alias("core"))
-
-    regions = side("id", "first", "last", True).union(side("source", "source_first", "source_last", False))
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    cut = regions.join(texts, "id").select(
-        "chain", "here", "id", "start", "lead", "core",
-        F.array_join(F.slice(text_words(F.col("text")), F.col("start") + 1,
-                             F.col("lead") + F.col("core") + MARGIN), " ").alias("words"))
-    region = F.struct("id", "start", "lead", "core", "words")
-    pairs = cut.groupBy("chain").agg(F.max(F.when(F.col("here"), region)).alias("a"),
-                                     F.max(F.when(~F.col("here"), region)).alias("b"))
+    per_document = matches.groupBy("row").agg(
+        F.collect_list(F.struct("source", "source_at", "source_gap", "at", "gap")).alias("matches"))
+    # Both joins read the same columns by the same key, so Spark shuffles the words once.
+    words = texts.select("row", "id", "words")
+    regions = chain_documents(per_document.join(words, "row")).alias("r")
+    length = F.col("source_lead") + F.col("source_core") + MARGIN
+    pairs = regions.join(words.alias("s"), F.col("r.source") == F.col("s.row")).select(
+        "r.id", "start", "lead", "core", "region", F.col("s.id").alias("source_id"), "source_start", "source_lead",
+        "source_core", F.substring("s.words", 4 * F.col("source_start") + 1, 4 * length).alias("source_region"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for a, b in zip(batch.column("a"), batch.column("b")):
-                a, b = a.as_py(), b.as_py()
-                x, y = a["words"].split(" "), b["words"].split(" ")
-                back = extend(x[:a["lead"]][::-1], y[:b["lead"]][::-1])
-                ahead = extend(x[a["lead"] + a["core"]:], y[b["lead"] + b["core"]:])
-                x0, x1 = a["lead"] - back, a["lead"] + a["core"] + ahead
-                y0, y1 = b["lead"] - back, b["lead"] + b["core"] + ahead
+            kept, spans = [], []
+            places = zip(*[batch.column(c).to_pylist() for c in (
+                "start", "lead", "core", "source_start", "source_lead", "source_core")])
+            for i, (start, lead, core, source_start, source_lead, source_core) in enumerate(places):
+                x, y = (np.frombuffer(batch.column(c)[i].as_py(), dtype=np.uint32).tolist()
+                        for c in ("region", "source_region"))
+                back, source_back = extend(x[:lead][::-1], y[:source_lead][::-1])
+                ahead, source_ahead = extend(x[lead + core:], y[source_lead + source_core:])
+                x0, x1 = lead - back, lead + core + ahead
+                y0, y1 = source_lead - source_back, source_lead + source_core + source_ahead
                 if min(x1 - x0, y1 - y0) < min_words:
                     continue
                 alike = common_words(x[x0:x1], y[y0:y1]) / max(x1 - x0, y1 - y0)
                 if alike >= MIN_SIMILARITY:
-                    rows.append((a["id"], a["start"] + x0, a["start"] + x1, b["id"], b["start"] + y0, b["start"] + y1,
-                                 alike))
-            columns = zip(*rows) if rows else [[]] * 7
-            id_ = batch.schema.field("a").type.field("id").type
-            types = [id_, pa.int32(), pa.int32(), id_, pa.int32(), pa.int32(), pa.float64()]
+                    kept.append(i)
+                    spans.append((start + x0, start + x1, source_start + y0, source_start + y1, alike))
+            start, end, source_start, source_end, alike = zip(*spans) if spans else [[]] * 5
+            taken = batch.take(pa.array(kept, pa.int32()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)],
+                [taken.column("id"), pa.array(start, pa.int32()), pa.array(end, pa.int32()), taken.column("source_id"),
+                 pa.array(source_start, pa.int32()), pa.array(source_end, pa.int32()), pa.array(alike, pa.float64())],
                 names=["id", "start_word", "end_word", "source_id", "source_start", "source_end", "similarity"])
 
     id_type = texts.schema["id"].dataType.simpleString()
-    return pairs.select("a", "b").mapInArrow(
+    passages = pairs.mapInArrow(
         align, f"id {id_type}, start_word int, end_word int, source_id {id_type}, source_start int, source_end int, "
-               "similarity double").withColumnRenamed("id", id_column)
+               "similarity double")
+    # Parts of one passage may each have been extended to the whole.
+    return passages.distinct().withColumnRenamed("id", id_column)

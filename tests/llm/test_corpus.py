@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import Counter
 from datetime import datetime
@@ -121,15 +122,46 @@ def test_repeated_passages_are_found_and_clean_documents_are_not(spark):
             text[at:at] = passage
             planted.add(i)
         rows.append((i, " \n ".join([" ".join(text[:9]), " ".join(text[9:])])))
-    rows += [(400, None), (401, ""), (None, rows[0][1]), (402, "same " * 5000)]
+    copied = next(i for i, text in rows if i not in planted and len(text.split()) >= 50)
+    rows += [(400, None), (401, ""), (None, rows[copied][1]), (402, "same " * 5000)]
     found = find_passages(spark.createDataFrame(rows, DOCS)).collect()
-    assert {r.doc_id for r in found} | {r.source_id for r in found} == planted | {402}
+    assert {r.doc_id for r in found} | {r.source_id for r in found} == planted | {402, None, copied}
     assert all(r.end_word - r.start_word >= 50 for r in found)
     assert find_passages(spark.createDataFrame([], DOCS)).count() == 0
 
 
 def test_chains_follow_order_in_both_texts():
-    assert best_chains([(0, 100), (10, 110), (20, 120), (15, 5)])[0] == (0, 20, 100, 120)
+    assert best_chains([(0, 100), (10, 110), (20, 120), (15, 5)])[0] == [(0, 100), (10, 110), (20, 120)]
+
+
+def test_edited_passages_are_found(spark):
+    rng = random.Random(11)
+    rows, pairs = [], []
+    for length, one_in in itertools.product((60, 100, 200), (8, 6)):
+        for _ in range(60):
+            passage = words(rng, length)
+            changed = list(passage)
+            for at in rng.sample(range(length), length // one_in):
+                changed[at] = words(rng, 1)[0]
+            pairs.append((len(rows), len(rows) + 1))
+            for text in (passage, changed):
+                rows.append((len(rows), " ".join(words(rng, 80) + text + words(rng, 80))))
+    found = {tuple(sorted((r.doc_id, r.source_id))) for r in find_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found <= set(pairs)
+    for first in range(0, len(pairs), 60):
+        assert len(found & set(pairs[first:first + 60])) >= 54
+
+
+def test_passage_whose_parts_stand_in_earlier_documents_is_found(spark):
+    rng = random.Random(12)
+    rows, pairs = [], set()
+    for n in range(0, 200, 4):
+        halves = words(rng, 40), words(rng, 40)
+        pairs.add((n + 2, n + 3))
+        for text in (*halves, halves[0] + halves[1], halves[0] + halves[1]):
+            rows.append((len(rows), " ".join(words(rng, 60) + text + words(rng, 60))))
+    found = {tuple(sorted((r.doc_id, r.source_id))) for r in find_passages(spark.createDataFrame(rows, DOCS).coalesce(1)).collect()}
+    assert found == pairs
 
 
 def test_top_k_equals_brute_force(spark):
