@@ -15,47 +15,61 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.hashing import FACTOR, WORDS, mix, run_hashes
+from strata.llm.hashing import FACTOR, WORDS, run_hashes
 from strata.sources.paths import new_folder
 
-# A seed is two runs of three words that start 20 to 40 words apart.  Words between them may
+# A seed is two runs of three words that start 12 to 40 words apart.  Words between them may
 # differ, and a document that has both runs mostly has the text between them too.
 RUN = 3
-NEAREST, FARTHEST = 20, 40
-# Of 16 neighbouring places one is a seed, so texts with 58 words in a row in common share one.
-WINDOW = 16
+NEAREST, FARTHEST = 12, 40
+GAPS = FARTHEST - NEAREST + 1
+# Of 24 neighbouring places one is a seed, so texts with 66 words in a row in common share one.
+WINDOW = 24
 # Of all pairs this share are seeds wherever they stand, which finds passages with many changes.
-SAMPLED = np.uint64(2**64 // 100)
+SAMPLED = np.uint64(2**64 // 80)
 # A chain gains a word per word of a run and loses this much per word it skips in either document.
 SKIP_COST = 0.03
 # Runs this far apart in a chain belong to different passages.
 MAX_GAP = FARTHEST + RUN
 MARGIN = 48
+# Places are taken in blocks, so that very long texts need little memory.
+BLOCK = 8192
 MIN_SIMILARITY = 0.8
 
 
-def text_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the seeds of a text given as word hashes, their first words, and the distance of their runs."""
+def text_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the seeds of a text given as word hashes, and their places: 64 x first word + distance of the runs."""
     runs = run_hashes(words, RUN)
-    places = max(len(runs) - NEAREST, 0)
-    lowest, lowest_gap = np.full(places, np.iinfo(np.uint64).max), np.full(places, NEAREST)
-    found = []
-    for gap in range(NEAREST, min(FARTHEST + 1, len(runs))):
-        pairs = mix(runs[:-gap] * FACTOR + runs[gap:])
-        at = np.flatnonzero(pairs < SAMPLED)
-        found.append((pairs[at], at, np.full(len(at), gap)))
-        lower = np.flatnonzero(pairs < lowest[:len(pairs)])
-        lowest[lower], lowest_gap[lower] = pairs[lower], gap
-    if places >= WINDOW:
+    count = len(runs) - NEAREST
+    if count <= 0:
+        return np.array([], dtype=np.int64), np.array([], dtype=np.int64)
+    # Row i holds the runs that may follow run i in a seed.
+    later = np.lib.stride_tricks.sliding_window_view(
+        np.concatenate([runs[NEAREST:], np.zeros(GAPS - 1, dtype=np.uint64)]), GAPS)
+    hashes, places, lowest, nearest = [], [], [], []
+    for start in range(0, count, BLOCK):
+        at = np.arange(start, min(start + BLOCK, count))
+        pairs = runs[at, None] * FACTOR + later[at]
+        # Near the end of the text some runs have no partner at every distance.
+        for i in range(max(count - GAPS + 1, start), at[-1] + 1):
+            pairs[i - start, count - i:] = np.iinfo(np.uint64).max
+        best = np.argmin(pairs, axis=1)
+        lowest.append(pairs[at - start, best])
+        nearest.append(64 * at + best + NEAREST)
+        row, gap = np.divmod(np.flatnonzero(pairs < SAMPLED), GAPS)
+        hashes.append(pairs[row, gap])
+        places.append(64 * (row + start) + gap + NEAREST)
+    if count >= WINDOW:
+        lowest, nearest = np.concatenate(lowest), np.concatenate(nearest)
         windows = np.lib.stride_tricks.sliding_window_view(lowest, WINDOW)
         at = np.unique(np.argmin(windows, axis=1) + np.arange(len(windows)))
-        found.append((lowest[at], at, lowest_gap[at]))
-    if not found:
-        return (np.array([], dtype=np.int64),) * 3
-    hashes, at, gaps = map(np.concatenate, zip(*found))
+        hashes.append(lowest[at])
+        places.append(nearest[at])
+    hashes, places = np.concatenate(hashes), np.concatenate(places)
     # Text that repeats a few words over and over has the same seed everywhere; one per block is enough.
-    once = np.unique(hashes + (at // MARGIN).astype(np.uint64) * FACTOR, return_index=True)[1]
-    return hashes[once].view(np.int64), at[once], gaps[once]
+    blocks = hashes + (places // (64 * MARGIN)).astype(np.uint64) * FACTOR
+    once = np.sort(np.unique(blocks, return_index=True)[1])
+    return hashes[once].view(np.int64), places[once]
 
 
 def find_seeds(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -67,16 +81,16 @@ def find_seeds(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                 words = WORDS.of(text.as_py().encode().split())
                 texts.append(words.astype(np.uint32).tobytes())
                 seeds.append(text_seeds(words))
-            ends = pa.array(np.cumsum([0] + [len(hashes) for hashes, _, _ in seeds]), pa.int32())
-            lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(part) if part else [], kind))
-                     for part, kind in zip(zip(*seeds) if seeds else [[]] * 3, (pa.int64(), pa.int32(), pa.int32()))]
+            ends = pa.array(np.cumsum([0] + [len(hashes) for hashes, _ in seeds]), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(part) if part else [], pa.int64()))
+                     for part in (zip(*seeds) if seeds else [[]] * 2)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.binary()), *lists],
-                                             names=["row", "id", "words", "hash", "at", "gap"])
+                                             names=["row", "id", "words", "hash", "place"])
 
     texts = docs.where(F.col(text_column).isNotNull()).select(
         F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return texts.mapInArrow(compute, f"row bigint, id {texts.schema['id'].dataType.simpleString()}, words binary, "
-                                     "hash array<bigint>, at array<int>, gap array<int>")
+                                     "hash array<bigint>, place array<bigint>")
 
 
 def best_chains(points: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -153,8 +167,8 @@ def chain_documents(matches: DataFrame) -> DataFrame:
             for row, (words, found) in enumerate(zip(batch.column("words"), batch.column("matches"))):
                 by_source, words = defaultdict(list), words.as_py()
                 for m in found.as_py():
-                    by_source[m["source"]] += [(m["at"], m["source_at"]),
-                                               (m["at"] + m["gap"], m["source_at"] + m["source_gap"])]
+                    (at, gap), (source_at, source_gap) = divmod(m["place"], 64), divmod(m["source_place"], 64)
+                    by_source[m["source"]] += [(at, source_at), (at + gap, source_at + source_gap)]
                 for source, points in by_source.items():
                     for part in (part for whole in best_chains(points) for part in split_chain(whole)):
                         first, last, source_first, source_last = part
@@ -178,7 +192,7 @@ def extend(a: list[int], b: list[int]) -> tuple[int, int]:
     while True:
         best = score = length = 0
         for i, (v, w) in enumerate(zip(a[x:], b[y:]), 1):
-            score += 1 if v == w else -2
+            score += 1 if v == w else -1
             if score > best:
                 best, length = score, i
             elif score < best - 10:
@@ -211,7 +225,7 @@ def find_passages(docs: DataFrame, min_words: int = 50, id_column: str = "doc_id
     """Passages of at least `min_words` words that a document shares with an earlier one.
 
     Each seed is matched with its first occurrence only, so a passage that very many documents
-    share costs one match per document and seed.  As a seed spans 23 to 43 words, that occurrence
+    share costs one match per document and seed.  As a seed spans 15 to 43 words, that occurrence
     mostly holds the passage and not just a phrase of it.  A passage counts if its longest common
     subsequence covers 80 % of the words on both sides.
 
@@ -222,17 +236,16 @@ def find_passages(docs: DataFrame, min_words: int = 50, id_column: str = "doc_id
     other; an empty table gives an empty result; other columns are ignored.
     """
     path = new_folder(docs.sparkSession, "passage-seeds")
-    find_seeds(docs, id_column, text_column).write.parquet(path)
+    find_seeds(docs, id_column, text_column).write.parquet(path, compression="zstd")
     texts = docs.sparkSession.read.parquet(path)
-    seeds = texts.select("row", F.inline(F.arrays_zip("hash", "at", "gap")))
+    seeds = texts.select("row", F.inline(F.arrays_zip("hash", "place")))
     # A document has each seed once per block, so no seed has more than a small part of all rows.
-    first = F.min(F.struct("row", "at", "gap")).over(Window.partitionBy("hash"))
-    matches = seeds.withColumn("first", first).where("first.row <> row or first.at <> at").select(
-        "row", "at", "gap", F.col("first.row").alias("source"), F.col("first.at").alias("source_at"),
-        F.col("first.gap").alias("source_gap"))
+    first = F.min(F.struct("row", "place")).over(Window.partitionBy("hash"))
+    matches = seeds.withColumn("first", first).where("first.row <> row or first.place <> place").select(
+        "row", "place", F.col("first.row").alias("source"), F.col("first.place").alias("source_place"))
     # A document's matches are no more than its own seeds.
     per_document = matches.groupBy("row").agg(
-        F.collect_list(F.struct("source", "source_at", "source_gap", "at", "gap")).alias("matches"))
+        F.collect_list(F.struct("source", "source_place", "place")).alias("matches"))
     # Both joins read the same columns by the same key, so Spark shuffles the words once.
     words = texts.select("row", "id", "words")
     regions = chain_documents(per_document.join(words, "row")).alias("r")
