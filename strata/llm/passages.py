@@ -23,10 +23,10 @@ from strata.sources.paths import new_folder
 RUN = 3
 NEAREST, FARTHEST = 12, 40
 GAPS = FARTHEST - NEAREST + 1
-# Of 24 neighbouring places one is a seed, so texts with 66 words in a row in common share one.
-WINDOW = 24
+# Of 48 neighbouring places one is a seed, so texts of few different words have seeds too.
+WINDOW = 48
 # Of all pairs this share are seeds wherever they stand, which finds passages with many changes.
-SAMPLED = np.uint64(2**64 // 80)
+SAMPLED = np.uint64(2**64 // 100)
 # A chain gains a word per word of a run and loses this much per word it skips in either document.
 SKIP_COST = 0.03
 # Runs this far apart in a chain belong to different passages.
@@ -72,25 +72,32 @@ def text_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes[once].view(np.int64), places[once]
 
 
-def find_seeds(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One row per document: its number `row`, `id`, `words` (32-bit hashes in a row) and its seeds as arrays."""
+def hash_words(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """One row per text: its number `row`, `id` and `words`, a 32-bit hash for each word."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, seeds = [], []
-            for text in batch.column(2):
-                words = WORDS.of(text.as_py().encode().split())
-                texts.append(words.astype(np.uint32).tobytes())
-                seeds.append(text_seeds(words))
-            ends = pa.array(np.cumsum([0] + [len(hashes) for hashes, _ in seeds]), pa.int32())
-            lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(part) if part else [], pa.int64()))
-                     for part in (zip(*seeds) if seeds else [[]] * 2)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.binary()), *lists],
-                                             names=["row", "id", "words", "hash", "place"])
+            words = [WORDS.of(text.as_py().encode().split()).astype(np.uint32).tobytes() for text in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(words, pa.binary())],
+                                             names=["row", "id", "words"])
 
     texts = docs.where(F.col(text_column).isNotNull()).select(
         F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return texts.mapInArrow(compute, f"row bigint, id {texts.schema['id'].dataType.simpleString()}, words binary, "
-                                     "hash array<bigint>, place array<bigint>")
+    return texts.mapInArrow(compute, f"row bigint, id {texts.schema['id'].dataType.simpleString()}, words binary")
+
+
+def find_seeds(texts: DataFrame) -> DataFrame:
+    """One row per seed of the texts: `row`, `hash` and `place`."""
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [text_seeds(np.frombuffer(words.as_py(), dtype=np.uint32).astype(np.uint64))
+                     for words in batch.column("words")]
+            if found:
+                hashes, places = map(np.concatenate, zip(*found))
+                rows = np.repeat(np.array(batch.column("row")), [len(h) for h, _ in found])
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (rows, hashes, places)],
+                                                 names=["row", "hash", "place"])
+
+    return texts.select("row", "words").mapInArrow(compute, "row bigint, hash bigint, place bigint")
 
 
 def best_chains(points: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -235,22 +242,20 @@ def find_passages(docs: DataFrame, min_words: int = 50, id_column: str = "doc_id
     space.  Null texts have no passages; rows without id and repeated rows are documents like any
     other; an empty table gives an empty result; other columns are ignored.
     """
-    path = new_folder(docs.sparkSession, "passage-seeds")
-    find_seeds(docs, id_column, text_column).write.parquet(path, compression="zstd")
+    path = new_folder(docs.sparkSession, "passage-words")
+    hash_words(docs, id_column, text_column).write.parquet(path, compression="zstd")
     texts = docs.sparkSession.read.parquet(path)
-    seeds = texts.select("row", F.inline(F.arrays_zip("hash", "place")))
     # A document has each seed once per block, so no seed has more than a small part of all rows.
     first = F.min(F.struct("row", "place")).over(Window.partitionBy("hash"))
-    matches = seeds.withColumn("first", first).where("first.row <> row or first.place <> place").select(
+    matches = find_seeds(texts).withColumn("first", first).where("first.row <> row or first.place <> place").select(
         "row", "place", F.col("first.row").alias("source"), F.col("first.place").alias("source_place"))
     # A document's matches are no more than its own seeds.
     per_document = matches.groupBy("row").agg(
         F.collect_list(F.struct("source", "source_place", "place")).alias("matches"))
     # Both joins read the same columns by the same key, so Spark shuffles the words once.
-    words = texts.select("row", "id", "words")
-    regions = chain_documents(per_document.join(words, "row")).alias("r")
+    regions = chain_documents(per_document.join(texts, "row")).alias("r")
     length = F.col("source_lead") + F.col("source_core") + MARGIN
-    pairs = regions.join(words.alias("s"), F.col("r.source") == F.col("s.row")).select(
+    pairs = regions.join(texts.alias("s"), F.col("r.source") == F.col("s.row")).select(
         "r.id", "start", "lead", "core", "region", F.col("s.id").alias("source_id"), "source_start", "source_lead",
         "source_core", F.substring("s.words", 4 * F.col("source_start") + 1, 4 * length).alias("source_region"))
 
