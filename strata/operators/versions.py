@@ -34,8 +34,16 @@ def latest_row(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
 
 def exact_copies(df: DataFrame, keep: Sequence[str], copies: str = "copies") -> DataFrame:
-    """Rows delivered at least twice with identical values in every column (NULL = NULL, NaN = NaN)."""
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
+    """Rows delivered at least twice with identical values in every column (NULL = NULL, NaN = NaN).
+
+    Tasks count hashes and compare whole rows only where a hash repeats, so they hold few bytes for a row
+    that has no copy.
+    """
+    hashed = df.withColumn("__hash", F.xxhash64(*df.columns))
+    repeated = hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("__n")).where("__n >= 2").select("__hash")
+    # Hash join: sorting would hold the whole rows again.
+    counted = (hashed.join(repeated.hint("shuffle_hash"), "__hash", "left_semi")
+               .groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies)))
     return counted.filter(F.col(copies) >= 2).select(*keep, F.col(copies).cast("bigint"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from strata.operators.versions import exact_copies
 from strata.plans import jobs
 
 CORE = ["species_summary", "deduplicate_measurements", "latest_reading_version", "corrections_merge",
@@ -54,3 +55,15 @@ def test_summary_filters_at_the_scan_and_reads_only_its_columns(spark, small, ca
 def test_merge_shuffles_no_unused_column(spark, small, capsys):
     plan = plan_of(jobs.corrections_merge(spark, small), capsys)
     assert "notes" not in plan and "source_version" not in plan
+
+
+def test_copies_are_found_by_hash_before_whole_rows_are_held(spark, small, capsys):
+    plan = plan_of(jobs.exact_duplicate_report(spark, small), capsys)
+    assert "LeftSemi" in plan and "Keys [1]: [__hash" in plan
+    assert "SortMergeJoin" not in plan
+
+
+def test_equal_rows_count_as_copies_whatever_their_nan_or_zero(spark):
+    rows = [(1, float("nan"), None), (1, float("nan"), None), (2, 0.0, "a"), (2, -0.0, "a"), (3, 1.0, None), (3, None, "1.0")]
+    copies = exact_copies(spark.createDataFrame(rows, "id long, x double, note string"), ["id"])
+    assert sorted(map(tuple, copies.collect())) == [(1, 2), (2, 2)]
