@@ -13,9 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.llm.tokenizing import encoded_texts
 from strata.sources.paths import materialize
@@ -52,6 +53,15 @@ def text_terms(ids: bytes) -> np.ndarray:
     return np.unique(np.frombuffer(ids, dtype="<u4") % FEATURES)
 
 
+def sparse_vectors(terms: Sequence[np.ndarray]) -> pa.StructArray:
+    """Feature vectors of length 1, as Spark stores sparse vectors: each text's terms weigh the same."""
+    weights = [np.full(len(own), max(len(own), 1) ** -0.5) for own in terms]
+    return pa.StructArray.from_arrays(
+        [pa.array(np.zeros(len(terms), dtype=np.int8)), pa.array(np.full(len(terms), FEATURES, dtype=np.int32)),
+         pa.array(terms, pa.list_(pa.int32())), pa.array(weights, pa.list_(pa.float64()))],
+        names=["type", "size", "indices", "values"])
+
+
 def fit_classifier(docs: DataFrame, labelled: DataFrame, domains: Sequence[str], tokenizer: str, id_column: str,
                    text_column: str) -> tuple[np.ndarray, np.ndarray]:
     """Weights (features by domains) and offsets of a model of the domain given a text's tokens.
@@ -61,22 +71,18 @@ def fit_classifier(docs: DataFrame, labelled: DataFrame, domains: Sequence[str],
     every domain is equally likely; a domain without examples before the last one has few,
     one after it has none.
     """
-    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [text_terms(ids) for ids in encoded_texts(tokenizer, batch.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))],
-                                             names=["label", "terms"])
+            terms = [text_terms(ids) for ids in encoded_texts(tokenizer, batch.column(1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), sparse_vectors(terms)], names=["label", "features"])
 
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
     sample = (labelled.select(F.col(id_column).alias("id"), number.cast("double").alias("label"))
               .where("label >= 0").dropDuplicates(["id"]).orderBy(F.xxhash64("id")).limit(TRAINING_ROWS))
-    as_vector = F.udf(lambda places: Vectors.sparse(FEATURES, places, [max(len(places), 1) ** -0.5] * len(places)),
-                      VectorUDT())
     # Broadcast: the sample is limited to TRAINING_ROWS ids.
     training = materialize(
         docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(sample), "id")
-        .select("label", "text").mapInArrow(terms, "label double, terms array<int>")
-        .select("label", as_vector("terms").alias("features")))
+        .select("label", "text").mapInArrow(features, StructType().add("label", "double").add("features", VectorUDT())))
     weights, offsets = np.zeros((FEATURES, len(domains))), np.zeros(len(domains))
     if not training.isEmpty():
         model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=50).fit(training)
