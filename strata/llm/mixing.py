@@ -50,7 +50,9 @@ TOLERANCE = 1e-3
 
 def text_terms(ids: bytes) -> np.ndarray:
     """Places in the feature vector of the distinct tokens of a text."""
-    return np.unique(np.frombuffer(ids, dtype="<u4") % FEATURES)
+    found = np.zeros(FEATURES, dtype=bool)
+    found[np.frombuffer(ids, dtype="<u4") % FEATURES] = True
+    return np.flatnonzero(found)
 
 
 def sparse_vectors(terms: Sequence[np.ndarray]) -> pa.StructArray:

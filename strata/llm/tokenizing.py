@@ -17,12 +17,16 @@ from functools import lru_cache
 from itertools import chain
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
+
 # Before a space that follows a character which is no white space, every byte-level
 # split pattern ends one token and starts the next.
 SAFE_BOUNDARY = re.compile(r"(?<=\S)(?= )")
 SPACE_AFTER_SPACE = re.compile(r"\s ")
 
 ENCODE_BATCH_CHARS = 250_000
+ENCODE_LINE_CHARS = 1_000
 REMEMBERED_CHARS = 2_000_000
 
 
@@ -95,6 +99,12 @@ UNUSUAL = re.compile(r"[^\x00-\x7FÀ-ÖØ-öø-ÿ]|<\|")
 # What a lower-casing word tokenizer separates: English endings, words, numbers and marks.
 PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]+|[^\t-\r a-zß-öø-ÿ0-9]+")
 
+# The same on the bytes of lower-case texts without unusual characters: white space, letters, digits and marks
+# are kinds of their own, and an apostrophe that follows no mark joins an English ending.
+CHAR_KINDS = np.array([0 if b in b"\t\n\v\f\r " else 2 if b in b"0123456789" else 1 if b > 127 or b in range(97, 123) else 3
+                       for b in range(256)], dtype=np.uint8)
+ENDINGS = re.compile(rb"'(?<![^\t-\r a-z0-9\x80-\xff]')(?:s|t|re|ve|m|ll|d)")
+
 
 def word_parts(text: str) -> list[str]:
     """Parts of a text that a lower-casing word tokenizer encodes on their own, the same whatever the case.
@@ -120,7 +130,7 @@ class WordEncoder(PieceEncoder):
         super().__init__(path, id_bytes)
         self.before: dict[str, bytes] = {}
 
-    def learn(self, texts: list[list[str]]) -> dict[str, bytes]:
+    def learn(self, texts: Iterable[Iterable[str]]) -> dict[str, bytes]:
         if self.chars > self.limit:
             self.before, self.known, self.chars = self.known, {}, 0
         known, before = self.known, self.before
@@ -128,9 +138,16 @@ class WordEncoder(PieceEncoder):
         self.chars += sum(map(len, new))
         seen = new.intersection(before)
         known.update(zip(seen, map(before.__getitem__, seen)))
-        for batch in balanced_batches(new - seen):
+        words = {part for part in new - seen if part.isalpha() and not UNUSUAL.search(part)}
+        for batch in balanced_batches(new - seen - words):
             encodings = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
             known.update(zip(batch, map(id_bytes, encodings)))
+        # Many words in one text take half the time of as many texts.
+        for batch in balanced_batches(words, ENCODE_LINE_CHARS):
+            line = self.tokenizer.encode(" ".join(batch), add_special_tokens=False)
+            ids = id_bytes(line)
+            starts = [0, *(4 * (np.flatnonzero(np.diff(line.word_ids)) + 1)).tolist(), len(ids)]
+            known.update(zip(batch, map(ids.__getitem__, map(slice, starts, starts[1:])), strict=True))
         return known
 
 
@@ -146,11 +163,43 @@ def text_groups(texts: list[str], size: int = 1_000_000) -> Iterator[list[str]]:
     return balanced_batches(texts, size)
 
 
+def usual_parts(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct `word_parts` of texts without unusual characters, the number of each part in order, and how
+    many parts come before the end of each text."""
+    encoded = [text.lower().encode() for text in texts]
+    data = b"\n".join(encoded)
+    chars = np.frombuffer(data, dtype=np.uint8)
+    kinds = CHAR_KINDS[chars]
+    first = np.ones(len(chars) + 1, dtype=bool)
+    np.not_equal(kinds[1:], kinds[:-1], out=first[1:-1])
+    for ending in ENDINGS.finditer(data):
+        first[ending.start() + 1], first[ending.end()] = False, True
+    inside = kinds != 0
+    starts = np.flatnonzero(first[:-1] & inside)
+    offsets = np.append(np.flatnonzero(first[:-1][inside]), np.count_nonzero(inside))
+    parts = pa.Array.from_buffers(pa.large_string(), len(starts),
+                                  [None, pa.py_buffer(offsets), pa.py_buffer(chars[inside])]).dictionary_encode()
+    ends = np.searchsorted(starts, np.cumsum([len(own) + 1 for own in encoded]))
+    return parts.dictionary.to_pylist(), parts.indices.to_numpy(), ends
+
+
 def encoded_texts(path: str, texts: list[str]) -> Iterator[bytes]:
     """The token ids of each text, as `id_bytes` gives them, by a tokenizer that `WordEncoder` can use."""
     encoder = piece_encoder(path)
     for group in text_groups(texts):
-        parts = [word_parts(text) for text in group]
-        known = encoder.learn(parts)
-        for own in parts:
-            yield b"".join(map(known.__getitem__, own))
+        unusual = [UNUSUAL.search(text) is not None for text in group]
+        distinct, numbers, ends = usual_parts(["" if odd else text for text, odd in zip(group, unusual)])
+        own = list(map(encoder.learn([distinct]).__getitem__, distinct))
+        ids = np.frombuffer(b"".join(own), dtype="<u4")
+        lengths = np.fromiter(map(len, own), np.int64, len(own)) // 4
+        # Every part in order takes its tokens from those of the distinct parts.
+        counts = lengths[numbers]
+        after = np.cumsum(counts)
+        ids = ids[np.arange(counts.sum()) + np.repeat((np.cumsum(lengths) - lengths)[numbers] - after + counts, counts)]
+        cuts = np.append(0, after)[np.append(0, ends)].tolist()
+        for text, odd, start, end in zip(group, unusual, cuts, cuts[1:]):
+            if odd:
+                parts = word_parts(text)
+                yield b"".join(map(encoder.learn([parts]).__getitem__, parts))
+            else:
+                yield ids[start:end].tobytes()
