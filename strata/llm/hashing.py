@@ -32,6 +32,24 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+CHAR_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
+
+
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word, for words without spaces, computed for all their characters at once.
+
+    It differs from `WordHashes` and suits texts with many rare words.
+    """
+    chars = np.frombuffer(b" ".join([*words, b""]), dtype=np.uint8)
+    ends = np.flatnonzero(chars == 32)
+    # Every character counts by a power of FACTOR for its place; dividing by that of a word's start leaves the word.
+    powers = np.cumprod(np.full(len(chars), FACTOR))
+    sums = np.cumsum(CHAR_HASHES[chars] * powers)[ends]
+    sums[1:] -= sums[:-1].copy()
+    inverse = np.cumprod(np.full(len(chars), pow(int(FACTOR), -1, 1 << 64), dtype=np.uint64))
+    return sums * inverse[np.append(0, ends[:-1] + 1)]
+
+
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of `size` words; a shorter text is one run, an empty one has none."""
     size = min(size, len(words))

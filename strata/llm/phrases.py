@@ -1,24 +1,26 @@
 """Phrases whose words occur together more often than apart, counted over a whole corpus.
 
-Tasks count phrases in a trie: hash tables under the leading words, each split by a further word
-once it holds many phrases.  A full trie is written out subtree by subtree as sorted runs, and the
-runs of all tasks are merged in ranges of leading words.  Longer phrases are counted in a second
-pass, and only where each pair of neighbouring words is frequent enough for the phrase to be.
+Most phrases are rare, so they are first counted by a 64-bit hash: words and pairs of neighbouring words,
+then longer phrases whose pairs are all frequent.  A last pass counts the words and phrases themselves,
+where their hashes are frequent enough.  Tasks count them in a trie: hash tables under the leading words, each split by a
+further word once it holds many phrases.  A full trie is written out subtree by subtree as sorted
+runs, and the runs of all tasks are merged in ranges of leading words.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.hashing import FACTOR, WORDS, mix
+from strata.llm.hashing import FACTOR, WORDS, mix, word_hashes
 from strata.llm.tokenizing import balanced_batches
 from strata.operators.ranking import top_k_per_group
 from strata.sources.paths import materialize, new_folder
@@ -31,7 +33,7 @@ READ_BYTES = 1_000_000
 # Words counted before the trie's size is looked at again, far fewer than there are word numbers.
 READ_WORDS = 500_000
 RUN_ROWS = 100_000
-# Bits that tell which pairs of words are frequent.  Further pairs only make them less telling.
+# Bits that tell which phrases are frequent.  Further ones only make them less telling.
 PAIR_BITS = 27
 CHUNK_BITS = 15
 
@@ -39,9 +41,6 @@ CHUNK_BITS = 15
 END = b"."
 PHRASE_BYTES = bytes(ord(END) if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b for b in range(256)).lower()
 
-# Gives the phrases to count that start at the first so many words of a text in some language, as
-# `PhraseTrie.add` takes them.
-Phrases = Callable[["PhraseTrie", str, list[bytes], int], tuple[Iterable[int], Iterable[int]]]
 # A word's number takes so many bits, so that three numbers fit one whole number.
 WORD_BITS = 21
 WORD_MASK = (1 << WORD_BITS) - 1
@@ -120,87 +119,157 @@ def words_and_pairs(trie: PhraseTrie, lang: str, words: list[bytes], starts: int
     return numbers[:starts], numbers[1:] + [0]
 
 
-def pair_places(lang: str, words: np.ndarray) -> np.ndarray:
-    """The bit that stands for each pair of neighbouring words of a language, given the words' hashes."""
-    return mix((words[:-1] * FACTOR + words[1:]) ^ np.uint64(WORDS[lang])) >> np.uint64(64 - PAIR_BITS)
-
-
-def longer_phrases(frequent: Callable[[], np.ndarray]) -> Phrases:
-    """The phrases of three and four words whose pairs all seem frequent, the longest from each word."""
-    def phrases(trie: PhraseTrie, lang: str, words: list[bytes], starts: int) -> tuple[Iterable[int], Iterable[int]]:
-        hashes = WORDS.of(words)
-        inside = hashes != np.uint64(WORDS[END])
-        places = pair_places(lang, hashes)
-        bits = frequent()
-        pair = (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-        pair = np.append(pair & inside[:-1] & inside[1:], [False, False])
-        three = np.flatnonzero((pair[:-2] & pair[1:-1])[:starts])
-        four = pair[three + 2]
-        used = np.unique(np.concatenate([three, three + 1, three + 2, three[four] + 3]))
-        numbers = np.zeros(len(words) + 1, dtype=np.int64)
-        numbers[used] = [trie.numbers[words[i]] for i in used.tolist()]
-        rests = numbers[three + 1] | numbers[three + 2] << WORD_BITS | np.where(four, numbers[three + 3], 0) << 2 * WORD_BITS
-        return numbers[three].tolist(), rests.tolist()
-    return phrases
-
-
-def count_phrases(texts: DataFrame, sizes: tuple[int, ...], least: int,
-                  phrases: Phrases) -> tuple[DataFrame, DataFrame]:
-    """The phrases with at least `least` occurrences (`lang`, `phrase`, `size`, `n`), and the runs they come from."""
+def seem_frequent(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether the bit of each hash is set."""
+    places = hashes >> np.uint64(64 - PAIR_BITS)
+    return (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def phrase_hashes(lang: str, words: list[bytes], starts: int, bits: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For phrases of one word, two and so on: where they start and their hashes.
+
+    With `bits`, only phrases whose words and pairs all seem frequent.
+    """
+    hashes = word_hashes(words)
+    own, inside = np.uint64(WORDS[lang]), hashes != word_hashes([END])
+    pairs = mix((hashes[:-1] * FACTOR + hashes[1:]) ^ own)
+    single = mix(hashes ^ own)
+    paired = inside[:-1] & inside[1:]
+    if bits is not None:
+        inside &= seem_frequent(single, bits)
+        paired &= seem_frequent(pairs, bits)
+    at = np.flatnonzero(inside[:starts])
+    yield at, single[at]
+    paired = np.append(paired, np.zeros(LONGEST, dtype=bool))
+    at = at[paired[at]]
+    total = pairs[at]
+    yield at, total
+    for size in range(3, LONGEST + 1):
+        going_on = paired[at + size - 2]
+        at, total = at[going_on], total[going_on]
+        total = mix(total * FACTOR + hashes[at + size - 1])
+        yield at, total
+
+
+def frequent_phrases(trie: PhraseTrie, lang: str, words: list[bytes], starts: int, short: np.ndarray,
+                     longer: np.ndarray) -> tuple[Iterable[int], Iterable[int]]:
+    """The longest phrase from every word that seems frequent, given the bits of short and of longer phrases."""
+    sizes = np.zeros(len(words), dtype=np.int8)
+    for size, (at, hashes) in enumerate(phrase_hashes(lang, words, starts, short), 1):
+        if size > 2:
+            at = at[seem_frequent(hashes, longer) & (sizes[at] == size - 1)]
+        sizes[at] = size
+    # Rare words stand in no frequent phrase and end a piece as well.
+    used = np.flatnonzero(sizes)
+    known = sizes > 0
+    for i in range(1, LONGEST):
+        known[used[sizes[used] > i] + i] = True
+    firsts, following = words_and_pairs(trie, lang, [word if own else END for word, own in zip(words, known.tolist())], starts)
+    numbers = np.append(following, np.zeros(LONGEST, dtype=np.int64))
+    firsts = np.array(firsts, dtype=np.int64)[used]
+    rests = np.zeros(len(used), dtype=np.int64)
+    for i in range(LONGEST - 1):
+        rests |= np.where(sizes[used] > i + 1, numbers[used + i], 0) << i * WORD_BITS
+    # Phrases of one word together find its table in the processor's cache.
+    order = np.argsort(firsts)
+    return firsts[order].tolist(), rests[order].tolist()
+
+
+def word_groups(batches: Iterable[pa.RecordBatch], size: int, starts: int) -> Iterator[tuple[str, list[bytes]]]:
+    """The words of texts by language, read in groups of about `size` bytes: `starts` words at a time and
+    those that phrases from the last ones go on with."""
+    for batch in batches:
+        by_lang = defaultdict(list)
+        for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
+            by_lang[lang].append(text)
+        for lang, own in by_lang.items():
+            for group in balanced_batches(own, size):
+                words = words_of(END.join(group))
+                for start in range(0, len(words), starts):
+                    yield lang, words[start:start + starts + LONGEST - 1]
+
+
+def frequent_bits(texts: DataFrame, least: int, short: Broadcast | None = None) -> Broadcast:
+    """A bit for every word and pair of words with at least `least` occurrences, or, given those, for every longer phrase.
+
+    Phrases with equal hashes or bits count as frequent together, so no frequent one is missed.
+    """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tries: dict[str, PhraseTrie] = defaultdict(PhraseTrie)
-        for batch in batches:
-            by_lang = defaultdict(list)
-            for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
-                by_lang[lang].append(text)
-            for lang, own in by_lang.items():
-                for group in balanced_batches(own, READ_BYTES):
-                    words = words_of(END.join(group))
-                    for start in range(0, len(words), READ_WORDS):
-                        part = words[start:start + READ_WORDS + LONGEST - 1]
-                        tries[lang].add(*phrases(tries[lang], lang, part, READ_WORDS))
-                        if sum(trie.size for trie in tries.values()) > HELD_PHRASES:
-                            yield from written(tries, sizes)
-                            tries.clear()
-        yield from written(tries, sizes)
+        held, size = [], 0
+        for lang, words in word_groups(batches, READ_BYTES, READ_WORDS):
+            found = [hashes for _, hashes in phrase_hashes(lang, words, READ_WORDS, short.value if short else None)]
+            held += found[2:] if short else found[:2]
+            size += sum(map(len, held[-2:]))
+            if size > HELD_PHRASES:
+                yield chunked(held)
+                held, size = [], 0
+        if size:
+            yield chunked(held)
+
+    def chunked(held: list[np.ndarray]) -> pa.RecordBatch:
+        hashes, counts = np.unique(np.concatenate(held), return_counts=True)
+        chunks, starts = np.unique(hashes >> np.uint64(64 - PAIR_BITS + CHUNK_BITS), return_index=True)
+        cut = lambda values: pa.array([part.tobytes() for part in np.split(values, starts[1:])], pa.binary())
+        return pa.record_batch({"chunk": chunks.astype(np.int32), "hashes": cut(hashes), "counts": cut(counts.astype(np.uint32))})
+
+    def add(chunk: pa.Table) -> pa.Table:
+        hashes, counts = (np.frombuffer(b"".join(chunk[name].to_pylist()), kind) for name, kind in (("hashes", np.uint64), ("counts", np.uint32)))
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        often = hashes[new][np.add.reduceat(counts[order], new, dtype=np.int64) >= least]
+        bits = np.zeros(1 << CHUNK_BITS, dtype=bool)
+        bits[(often >> np.uint64(64 - PAIR_BITS)) & np.uint64((1 << CHUNK_BITS) - 1)] = True
+        return pa.table({"chunk": chunk["chunk"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    out = np.zeros((1 << PAIR_BITS - CHUNK_BITS, 1 << CHUNK_BITS - 3), dtype=np.uint8)
+    for chunk, bits in (texts.mapInArrow(count, "chunk int, hashes binary, counts binary").groupBy("chunk")
+                        .applyInArrow(add, "chunk int, bits binary").collect()):
+        out[chunk] = np.frombuffer(bits, dtype=np.uint8)
+    return texts.sparkSession.sparkContext.broadcast(out.ravel())
+
 
+def count_phrases(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """The words and phrases with at least `least` occurrences (`lang`, `phrase`, `size`, `n`), and all words of each
+    language (`lang`, `all_words`)."""
     spark = texts.sparkSession
+    short = frequent_bits(texts, least)
+    longer = frequent_bits(texts, least, short)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tries: dict[str, PhraseTrie] = defaultdict(PhraseTrie)
+        all_words: dict[str, int] = defaultdict(int)
+        for lang, words in word_groups(batches, READ_BYTES, READ_WORDS):
+            all_words[lang] += len(words[:READ_WORDS]) - words[:READ_WORDS].count(END)
+            tries[lang].add(*frequent_phrases(tries[lang], lang, words, READ_WORDS, short.value, longer.value))
+            if sum(trie.size for trie in tries.values()) > HELD_PHRASES:
+                yield from written(tries)
+                tries.clear()
+        yield from written(tries)
+        # The words of a language count as occurrences of an empty phrase.
+        yield from pa.table({"lang": pa.array(all_words, pa.string()), "phrase": pa.array([b""] * len(all_words), pa.binary()),
+                             "size": pa.array([0] * len(all_words), pa.int32()),
+                             "n": pa.array(all_words.values(), pa.int64())}).to_batches()
+
     path = new_folder(spark, "phrase-runs")
     texts.mapInArrow(count, "lang string, phrase binary, size int, n bigint").withColumn(
         "phrase", F.col("phrase").cast("string")).write.parquet(path)
     runs = spark.read.parquet(path)
-    merged = (runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    merged = (runs.where("size > 0").repartitionByRange("lang", "phrase").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
               .where(F.col("n") >= least))
-    return materialize(merged), runs
+    return materialize(merged), runs.where("size = 0").groupBy("lang").agg(F.sum("n").alias("all_words"))
 
 
-def written(tries: dict[str, PhraseTrie], sizes: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
+def written(tries: dict[str, PhraseTrie]) -> Iterator[pa.RecordBatch]:
     """The sorted runs of all languages."""
     for lang, trie in tries.items():
-        for size in sizes:
+        for size in range(1, LONGEST + 1):
             phrases, counts = trie.run(size)
             table = pa.table({"lang": pa.repeat(lang, len(phrases)), "phrase": phrases,
                               "size": pa.repeat(pa.scalar(size, pa.int32()), len(phrases)), "n": counts})
             yield from table.to_batches(RUN_ROWS)
 
 
-def frequent_pairs(counts: DataFrame) -> np.ndarray:
-    """A bit for every frequent pair of words, in a fixed number of bytes."""
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = [int(pair_places(lang, WORDS.of(phrase.split(b" ")))[0])
-                      for lang, phrase in zip(*(column.to_pylist() for column in batch.columns))]
-            yield pa.record_batch([pa.array(places, pa.int64())], ["place"])
-
-    chunks = (counts.where("size = 2").select("lang", F.col("phrase").cast("binary")).mapInArrow(place, "place bigint")
-              .groupBy(F.shiftright("place", CHUNK_BITS).alias("chunk"))
-              .agg(F.bitmap_construct_agg(F.col("place").bitwiseAND((1 << CHUNK_BITS) - 1)).alias("bits")).collect())
-    out = np.zeros((1 << PAIR_BITS - CHUNK_BITS, 1 << CHUNK_BITS - 3), dtype=np.uint8)
-    for chunk, bits in chunks:
-        out[chunk] = np.frombuffer(bits, dtype=np.uint8)
-    return out.ravel()
-
-
 def cut_scores(counts: DataFrame) -> DataFrame:
     """Phrases of several words with the cut at which their parts hold together least."""
     words, size, cut = F.split("phrase", " "), F.col("size"), F.col("cut")
@@ -241,11 +310,7 @@ def find_phrases(docs: DataFrame, least: int = 30, covered_share: int = 80, top:
     """
     texts = docs.select(F.coalesce(F.col(lang_column), F.lit("und")).alias("lang"),
                         F.col(text_column).cast("binary").alias("text")).where("text is not null")
-    short, runs = count_phrases(texts, (1, 2), least, words_and_pairs)
-    bits = docs.sparkSession.sparkContext.broadcast(frequent_pairs(short))
-    longer, _ = count_phrases(texts, (3, LONGEST), least, longer_phrases(lambda: bits.value))
-    counts = short.unionByName(longer)
-    sizes = runs.where("size = 1").groupBy("lang").agg(F.sum("n").alias("all_words"))
+    counts, sizes = count_phrases(texts, least)
     scored = cut_scores(counts).join(covered(counts, covered_share), ["lang", "phrase"], "left_anti")
     order = [F.desc("score"), F.desc("a"), F.col("phrase")]
     ranked = top_k_per_group(scored, ["lang"], order, top, salt_cols=["phrase"], position="rank")

@@ -179,6 +179,15 @@ def test_phrases_equal_plain_counts(spark, monkeypatch, held, table):
     assert find_phrases(docs.limit(0)).count() == 0
 
 
+def test_rare_phrases_are_counted_by_hash_only(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(phrases, "new_folder", lambda spark, name: str(tmp_path / name))
+    rng = random.Random(3)
+    rows = [(f"{sentence(rng, 5)}. often said so, said {sentence(rng, 2)}",) for _ in range(40)]
+    find_phrases(spark.createDataFrame(rows, "text string").selectExpr("text", "'en' lang"), least=30).collect()
+    runs = spark.read.parquet(str(tmp_path / "phrase-runs")).where("size > 0")
+    assert {r.phrase for r in runs.collect()} == {"often", "said", "so", "often said", "said so", "often said so"}
+
+
 def test_full_tables_are_split(monkeypatch):
     monkeypatch.setattr(phrases, "TABLE_PHRASES", 3)
     trie = PhraseTrie()
