@@ -138,7 +138,7 @@ class WordEncoder(PieceEncoder):
         self.chars += sum(map(len, new))
         seen = new.intersection(before)
         known.update(zip(seen, map(before.__getitem__, seen)))
-        words = {part for part in new - seen if part.isalpha() and not UNUSUAL.search(part)}
+        words = {part for part in new - seen if part.isalpha() and (part.isascii() or not UNUSUAL.search(part))}
         for batch in balanced_batches(new - seen - words):
             encodings = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
             known.update(zip(batch, map(id_bytes, encodings)))
@@ -180,7 +180,8 @@ def usual_parts(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     parts = pa.Array.from_buffers(pa.large_string(), len(starts),
                                   [None, pa.py_buffer(offsets), pa.py_buffer(chars[inside])]).dictionary_encode()
     ends = np.searchsorted(starts, np.cumsum([len(own) + 1 for own in encoded]))
-    return parts.dictionary.to_pylist(), parts.indices.to_numpy(), ends
+    # By way of numpy, which makes all strings at once.
+    return parts.dictionary.to_numpy(zero_copy_only=False).tolist(), parts.indices.to_numpy(), ends
 
 
 def encoded_texts(path: str, texts: list[str]) -> Iterator[bytes]:
